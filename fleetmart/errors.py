@@ -8,6 +8,10 @@ class FleetmartError(Exception):
     """Base class of every error that the library raises on purpose."""
 
 
+class ConfigError(FleetmartError):
+    """The description of a site, or a setting of the session, is missing something."""
+
+
 class SchemaError(FleetmartError):
     """A table lacks a column, or holds one of another type than expected."""
 

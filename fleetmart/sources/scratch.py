@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.errors import FleetmartError
+from fleetmart.errors import ConfigError
 from fleetmart.session import is_local
 from fleetmart.sources import filesystem
 
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if is_local(spark):
         return tempfile.gettempdir()
-    raise FleetmartError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    raise ConfigError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
 
 
 def new_folder(spark: SparkSession) -> str:

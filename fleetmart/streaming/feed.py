@@ -59,4 +59,12 @@ class Feed:
 def upserting_feed(updates: DataFrame, folder: str, keys: list[str]) -> Feed:
     """A feed that stores the changed rows of a streaming aggregation under their keys."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, keys)
-    return Feed(updates, folder, table, table.upsert)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # Spark saves the aggregation's state only as the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(rows, batch)
+
+    return Feed(updates, folder, table, store)
