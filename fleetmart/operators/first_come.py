@@ -12,11 +12,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmart.functions.logic import present
 from fleetmart.operators.intervals import surrounding_marks
 from fleetmart.operators.joins import lookup_join
 from fleetmart.operators.ordering import PIECE, Ordering
 from fleetmart.sources.scratch import materialize
 
+# A time before every period.
+_ALWAYS = 1 - 2**63
+
 
 def first_come_first_served(periods: DataFrame, key: str) -> DataFrame:
     """The kept periods, from periods with a non-null `key` and whole numbers `start` < `end`.
@@ -29,11 +33,11 @@ def first_come_first_served(periods: DataFrame, key: str) -> DataFrame:
     ordering = Ordering(contenders, [key], ["start"])
     pieces = ordering.pieces()
     if ordering.most_pieces > 1:
-        # One row per piece of a hot key: the ordering bounds their number.
+        # One row per piece of a hot key, and the ordering bounds their number.
         entries = _entry_times(pieces.where(ordering.is_hot), key, ordering.most_pieces)
-        pieces = pieces.join(F.broadcast(entries), [key, PIECE], "left")
-        pieces = pieces.where(~ordering.is_hot | F.col("entry").isNotNull())
-        pieces = pieces.where(F.col("start") >= F.coalesce("entry", "start"))
+        pieces = pieces.join(F.broadcast(entries), [key, PIECE], "left").where(
+            ~ordering.is_hot | (F.col("start") >= F.col("free"))
+        )
     return _sweep(pieces, key)
 
 
@@ -44,7 +48,8 @@ def _sweep(pieces: DataFrame, key: str) -> DataFrame:
         free_from = None
         for batch in batches:
             kept = []
-            for opens, start, end in zip(batch["opens"], batch["start"], batch["end"], strict=True):
+            columns = (batch[name].tolist() for name in ("opens", "start", "end"))
+            for opens, start, end in zip(*columns, strict=True):
                 kept.append(opens or start >= free_from)
                 if kept[-1]:
                     free_from = end
@@ -60,32 +65,33 @@ def _sweep(pieces: DataFrame, key: str) -> DataFrame:
 
 
 def _entry_times(pieces: DataFrame, key: str, most_pieces: int) -> DataFrame:
-    """The start of the first kept period of each piece. A piece that keeps none has no row.
+    """From when the key is `free` as the sweep enters each piece. Skipped pieces have no row.
 
-    Every period is linked to where a sweep that kept it would enter a later piece. The entries are
-    the path along these links from the key's first period, found by pointer doubling: each pass
-    doubles both the known part of the path and the distance that a link spans.
+    Every time at which a sweep could leave a piece is linked to the piece that it would enter, and
+    to when it would leave that one. The true sweep is the path along these links from the start,
+    found by pointer doubling: each pass doubles the known path and the distance that a link spans.
     """
-    leaving = _exit_times(pieces, key).select(key, "start", (F.col("exit") - 1).alias("at"))
-    starts = pieces.select(key, F.col("start").alias("at"))
-    links = surrounding_marks(leaving, starts, [key]).select(
-        key, "start", F.col("after.at").alias("next")
-    )
-    links = links.where(F.col("next").isNotNull())
-    path = pieces.groupBy(key).agg(F.min("start").alias("start"))
-    for _ in range((most_pieces - 1).bit_length()):
-        links = materialize(links)
-        ahead = links.join(path, [key, "start"]).select(key, F.col("next").alias("start"))
+    exits = materialize(_exit_times(pieces, key))
+    path = exits.select(key, F.lit(_ALWAYS).alias("free")).distinct()
+    times = exits.select(key, F.col("exit").alias("free")).distinct().unionByName(path)
+    entered = surrounding_marks(times.withColumn("at", F.col("free") - 1), exits, [key])
+    links = materialize(entered.where(present("after")).select(key, "free", "after.*"))
+
+    jumps = links.select(key, "free", "exit")
+    for remaining in reversed(range((most_pieces - 1).bit_length())):
+        ahead = jumps.join(path, [key, "free"]).select(key, F.col("exit").alias("free"))
         path = materialize(path.unionByName(ahead))
-        onward = links.select(key, F.col("start").alias("next"), F.col("next").alias("beyond"))
-        links = lookup_join(links, onward, [key, "next"], "inner").select(
-            key, "start", F.col("beyond").alias("next")
-        )
-    return pieces.join(path, [key, "start"]).select(key, PIECE, F.col("start").alias("entry"))
+        if remaining:
+            doubled = lookup_join(jumps, jumps.toDF(key, "exit", "beyond"), [key, "exit"], "inner")
+            jumps = materialize(doubled.select(key, "free", F.col("beyond").alias("exit")))
+    return links.join(path, [key, "free"]).select(key, PIECE, "free")
 
 
 def _exit_times(pieces: DataFrame, key: str) -> DataFrame:
-    """For each period, when the last period ends that a sweep from it keeps within its piece."""
+    """When a sweep leaves a piece (`exit`) if it is free at or just before `at`.
+
+    Neighbouring periods mostly lead to the same exit, and then only the last of them is listed.
+    """
 
     def exits(piece: pd.DataFrame) -> pd.DataFrame:
         piece = piece.sort_values("start")
@@ -94,7 +100,7 @@ def _exit_times(pieces: DataFrame, key: str) -> DataFrame:
         last = np.where(following < len(piece), following, np.arange(len(piece)))
         for _ in range(len(piece).bit_length()):
             last = last[last]
-        return piece.assign(end=ends[last])
+        return piece.assign(end=ends[last])[np.diff(last, append=-1) != 0]
 
     exit_times = pieces.groupBy(key, PIECE).applyInPandas(exits, pieces.schema)
-    return exit_times.withColumnRenamed("end", "exit")
+    return exit_times.withColumnsRenamed({"start": "at", "end": "exit"})

@@ -7,7 +7,6 @@ The sample only decides where the cuts fall; any cuts give the same result. With
 plan is a plain window.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,20 +14,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fleetmart.functions.logic import one_if
 from fleetmart.operators.rows import shuffle_partitions
 from fleetmart.sources.scratch import materialize
 
 # Session setting: the average size below which cutting a key costs more than it saves.
 MIN_PIECE_ROWS_SETTING = "spark.fleetmart.minPieceRows"
-_DEFAULT_MIN_PIECE_ROWS = 2000
+_DEFAULT_MIN_PIECE_ROWS = 5000
 
 PIECE = "_piece"
 
-# Bounds the sample, and with it the summaries that are broadcast: at most two per cut.
-_MAX_CUTS = 100_000
-_PIECES_PER_TASK = 16
-# A key is hot from about half the rows that a task would get in an even shuffle.
-_CUTS_OF_A_HOT_KEY = _PIECES_PER_TASK // 2
+# The sample is bounded, and with it the number of pieces, whose summaries are broadcast.
+_MAX_SAMPLES = 200_000
+_SAMPLES_PER_TASK = 32
+# A key is hot from half the rows that a task gets in an even shuffle, and a piece is an eighth.
+_SAMPLES_OF_A_HOT_KEY = 16
+_SAMPLES_PER_PIECE = 4
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -100,28 +101,40 @@ class Ordering:
         self._rows = rows
         self._keys = list(keys)
         self._order = list(order)
-        self._position = F.struct(*keys, *order)
         self._key_hash = F.xxhash64(*keys)
-        sample = self._sample()
-        cuts_per_key = Counter(key for key, _ in sample)
-        self._hot = {key: cuts for key, cuts in cuts_per_key.items() if cuts >= _CUTS_OF_A_HOT_KEY}
-        self._cuts = [position for key, position in sample if key in self._hot]
+        self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
+        self._cuts_by_key = {
+            key: positions[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]
+            for key, positions in self._sample_hot_keys()
+        }
+        self._cuts = [cut for key in sorted(self._cuts_by_key) for cut in self._cuts_by_key[key]]
 
     @property
     def most_pieces(self) -> int:
         """An upper bound on the number of pieces of any one key."""
-        return 1 + max(self._hot.values(), default=0)
+        return 1 + max(map(len, self._cuts_by_key.values()), default=0)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is cut into pieces."""
-        return self._key_hash.isin(*self._hot)
+        return self._key_hash.isin(*self._cuts_by_key)
 
     def pieces(self) -> DataFrame:
-        """The rows with the number of their piece, which never falls along a key's order."""
-        if not self._cuts:
-            return self._rows.withColumn(PIECE, F.lit(0))
-        return self._rows.withColumn(PIECE, F.when(self.is_hot, self._cuts_passed()).otherwise(0))
+        """The rows with the number of their piece, which never falls along a key's order.
+
+        That number counts the cuts at or before the row. The binary search for it takes one
+        projection per step, which Spark compiles; a loop in an expression would be interpreted.
+        """
+        rows = self._rows.withColumns(
+            {PIECE: F.lit(0), "_position": F.when(self.is_hot, self._position)}
+        )
+        layout = ArrayType(rows.schema["_position"].dataType)
+        for power in reversed(range(len(self._cuts).bit_length())):
+            middles = ",".join(self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), layout, _JSON_OPTIONS), PIECE)
+            upper_half = one_if(F.col("_position") >= middle)
+            rows = rows.withColumn(PIECE, F.shiftleft(PIECE, 1).bitwiseOR(upper_half))
+        return rows.drop("_position")
 
     def scan(self, **scans: Scan) -> DataFrame:
         """The rows with one more column per scan."""
@@ -138,29 +151,27 @@ class Ordering:
             .drop(PIECE, "_carried_to", "_carried")
         )
 
-    def _sample(self) -> set[tuple[int, str]]:
-        """The key hash and the position, as JSON, of about one row per wanted piece."""
+    def _sample_hot_keys(self) -> list[tuple[int, list[str]]]:
+        """The hash of each hot key, and the sampled positions of its rows, in order, as JSON."""
         settings = self._rows.sparkSession.conf
         min_piece_rows = int(settings.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
         row_count = self._rows.count()
-        if row_count < min_piece_rows * _CUTS_OF_A_HOT_KEY:
-            return set()
-        wanted = min(_PIECES_PER_TASK * shuffle_partitions(self._rows), _MAX_CUTS)
-        sampled = self._rows.sample(fraction=min(wanted / row_count, 1 / min_piece_rows), seed=0)
-        positions = sampled.select(self._key_hash, F.to_json(self._position, _JSON_OPTIONS))
-        return {tuple(row) for row in positions.collect()}
-
-    def _cuts_passed(self) -> Column:
-        """How many cuts lie at or before a row, found by binary search."""
-        layout = ArrayType(self._rows.select(*self._keys, *self._order).schema)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self._cuts)}]"), layout, _JSON_OPTIONS))
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= self._position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        samples = min(
+            _SAMPLES_PER_TASK * shuffle_partitions(self._rows),
+            _SAMPLES_PER_PIECE * row_count // max(min_piece_rows, _SAMPLES_PER_PIECE),
+            _MAX_SAMPLES,
+        )
+        if samples < _SAMPLES_OF_A_HOT_KEY:
+            return []
+        return (
+            self._rows.select(self._position.alias("position"))
+            .sample(fraction=samples / row_count, seed=0)
+            .groupBy("position._key_hash")
+            .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+            .where(F.size("positions") >= _SAMPLES_OF_A_HOT_KEY)
+            .withColumn("positions", F.transform("positions", lambda p: F.to_json(p, _JSON_OPTIONS)))
+            .collect()
+        )
 
     def _within(self, keys: Sequence[str], scans: dict[str, Scan]) -> dict[str, Column]:
         return {n: scan.within(_window(keys, self._order, scan)) for n, scan in scans.items()}

@@ -18,6 +18,7 @@ from fleetmart.quality.rulebook import (
     previous_schedule,
 )
 from fleetmart.schemas import BOOKKEEPING_COLUMNS
+from fleetmart.sources.scratch import materialize
 
 # Records that agree in all of these describe one flight, whatever their ids.
 _SAME_DEPARTURE = ["aircraftregistration", "scheduleddeparture", "departureairport", "arrivalairport"]
@@ -98,25 +99,25 @@ def duplicate_clusters(flights: DataFrame) -> DataFrame:
     """The records that describe the same flight as another record, with their cluster.
 
     Records are linked by a shared id or a shared departure, and links chain: a flight that was
-    retimed and then renumbered ends in one cluster, named after its lowest `src_seq`. Each record
-    is linked only to the lowest of its group, so links grow with the rows and not with the pairs.
+    retimed and then renumbered ends in one cluster, named after its lowest `src_seq`. No pairs of
+    records are formed. Each group stands in the graph as its lowest record, and only a record that
+    belongs to two groups adds a link.
     """
-    record = F.col("src_seq")
     groups = [(flights.where(F.col("flightid") != ""), ["flightid"]), (flights, _SAME_DEPARTURE)]
-    links = union_all(
-        with_group_least(rows.select("src_seq", *keys), keys, record, min_rows=2)
-        .where(record > F.col("least"))
-        .select(record.alias("node"), F.col("least").alias("parent"))
-        for rows, keys in groups
+    memberships = union_all(
+        with_group_least(rows, keys, F.col("src_seq"), min_rows=2) for rows, keys in groups
     )
-    followers = component_roots(links).select(
-        F.col("node").alias("src_seq"), F.col("parent").alias("cluster_id")
+    records = materialize(
+        memberships.groupBy("src_seq", "flightid").agg(
+            F.max("least").alias("node"), F.min("least").alias("parent")
+        )
     )
-    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = lookup_join(followers, sizes, ["cluster_id"]).unionByName(
-        sizes.withColumn("src_seq", F.col("cluster_id"))
+    roots = component_roots(records.select("node", "parent").where(F.col("node") > F.col("parent")))
+    members = lookup_join(records.drop("parent"), roots, ["node"]).select(
+        "src_seq", "flightid", F.coalesce("parent", "node").alias("cluster_id")
     )
-    return lookup_join(flights.select("src_seq", "flightid"), members, ["src_seq"], "inner").distinct()
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return lookup_join(members, sizes.where(F.col("cluster_size") > 1), ["cluster_id"], "inner")
 
 
 def id_suggestions(interruptions: DataFrame, flights: DataFrame) -> DataFrame:
