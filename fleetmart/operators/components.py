@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, not with the length of its longe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.joins import with_group_least
+from fleetmart.operators.joins import with_group_totals
 from fleetmart.operators.rows import as_rows
 from fleetmart.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours to its lowest neighbour, if that is below it."""
     return (
-        with_group_least(_both_ways(links), ["hub"], F.col("other"))
+        with_group_totals(_both_ways(links), ["hub"], least=F.min("other"))
         .where(F.col("other") > F.col("hub"))
         .select(F.col("other").alias("node"), F.least("hub", "least").alias("parent"))
     )
@@ -41,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Every node keeps its lowest parent and hands its other parents to that one."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return (
-        with_group_least(links, ["node"], F.col("parent"))
+        with_group_totals(links, ["node"], least=F.min("parent"))
         .select(moved.alias("node"), F.col("least").alias("parent"))
         .distinct()
     )

@@ -1,14 +1,16 @@
-"""Many-to-one joins that tolerate hot keys. Nothing here forces a broadcast."""
+"""Many-to-one joins that tolerate hot keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import present
 from fleetmart.operators.rows import shuffle_partitions
+from fleetmart.sources.scratch import materialize
 
-_SALTS_PER_TASK = 4
+_LARGE_GROUPS_PER_TASK = 4
+_MAX_LARGE_GROUPS = 50_000
 
 
 def lookup_join(
@@ -33,22 +35,24 @@ def flag_known(rows: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFram
     return lookup_join(rows, known, [key]).withColumn(flag, F.col(flag).isNotNull())
 
 
-def with_group_least(
-    rows: DataFrame, keys: Sequence[str], member: Column, min_rows: int = 1
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = 1, **totals: Column
 ) -> DataFrame:
-    """Add the `least` member of each row's group. Only groups of at least `min_rows` rows stay.
+    """Add `group_rows` and any other `totals` over each row's group, as a window would.
 
-    Rows with a null key belong to no group. Groups are salted by member: totals are taken per
-    salt, combined over the salts that occur, and joined back by key and salt, so a huge group is
-    spread over all tasks and a small one is not replicated.
+    Only groups of at least `min_rows` rows stay, and rows with a null key belong to none. The rows
+    of large groups are not shuffled at all: their totals are broadcast. A large group holds a
+    fixed share of the rows, which bounds how many there can be. `rows` is read several times and
+    should be a stored table.
     """
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows)
-    salted = rows.where(present(*keys)).withColumn("_salt", F.pmod(F.xxhash64(member), salts))
-    group = Window.partitionBy(*keys)
-    totals = (
-        salted.groupBy(*keys, "_salt")
-        .agg(F.count("*").alias("_rows"), F.min(member).alias("least"))
-        .withColumns({"_rows": F.sum("_rows").over(group), "least": F.min("least").over(group)})
-        .where(F.col("_rows") >= min_rows)
-    )
-    return salted.join(totals, [*keys, "_salt"]).drop("_salt", "_rows")
+    keys = list(keys)
+    keyed = rows.where(present(*keys))
+    named = [total.alias(name) for name, total in {"group_rows": F.count("*"), **totals}.items()]
+    groups = materialize(keyed.groupBy(*keys).agg(*named).where(F.col("group_rows") >= min_rows))
+
+    most_large = min(_LARGE_GROUPS_PER_TASK * shuffle_partitions(rows), _MAX_LARGE_GROUPS)
+    threshold = groups.agg(F.sum("group_rows")).fillna(0).first()[0] // most_large
+    is_large = F.col("group_rows") > threshold
+    large = F.broadcast(groups.where(is_large))
+    others = keyed.join(large, keys, "left_anti").join(groups.where(~is_large), keys)
+    return keyed.join(large, keys).unionByName(others)

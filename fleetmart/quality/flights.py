@@ -7,7 +7,7 @@ from fleetmart.functions import flight_ids
 from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import month_key
 from fleetmart.operators.components import component_roots
-from fleetmart.operators.joins import lookup_join, with_group_least
+from fleetmart.operators.joins import lookup_join, with_group_totals
 from fleetmart.operators.ordering import scan_in_order
 from fleetmart.operators.rows import as_rows, union_all
 from fleetmart.quality.rulebook import (
@@ -83,7 +83,7 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
 
     content = sorted(set(rows.columns) - {key, *BOOKKEEPING_COLUMNS})
     versions = (
-        with_group_least(rows, [key], F.col("src_seq"), min_rows=2)
+        with_group_totals(rows, [key], min_rows=2)
         .groupBy(key, *content)
         .agg(F.count("*").alias("row_count"), F.count_distinct("src_seq").alias("records"))
     )
@@ -105,7 +105,7 @@ def duplicate_clusters(flights: DataFrame) -> DataFrame:
     """
     groups = [(flights.where(F.col("flightid") != ""), ["flightid"]), (flights, _SAME_DEPARTURE)]
     memberships = union_all(
-        with_group_least(rows, keys, F.col("src_seq"), min_rows=2) for rows, keys in groups
+        with_group_totals(rows, keys, min_rows=2, least=F.min("src_seq")) for rows, keys in groups
     )
     records = materialize(
         memberships.groupBy("src_seq", "flightid").agg(
@@ -116,8 +116,9 @@ def duplicate_clusters(flights: DataFrame) -> DataFrame:
     members = lookup_join(records.drop("parent"), roots, ["node"]).select(
         "src_seq", "flightid", F.coalesce("parent", "node").alias("cluster_id")
     )
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup_join(members, sizes.where(F.col("cluster_size") > 1), ["cluster_id"], "inner")
+    return with_group_totals(materialize(members), ["cluster_id"], min_rows=2).select(
+        *members.columns, F.col("group_rows").alias("cluster_size")
+    )
 
 
 def id_suggestions(interruptions: DataFrame, flights: DataFrame) -> DataFrame:

@@ -32,10 +32,12 @@ def listed_aircraft(aircraft_lookup: DataFrame) -> DataFrame:
     )
 
 
-def aircraft(flights: DataFrame, logbook: DataFrame, aircraft_lookup: DataFrame) -> DataFrame:
-    """Every observed aircraft with its model and manufacturer, 'UNK' where the lookup has none."""
-    described = _described(observed_aircraft(flights, logbook), listed_aircraft(aircraft_lookup))
-    return described.fillna(UNKNOWN, ["model", "manufacturer"])
+def aircraft(
+    flights: DataFrame, logbook: DataFrame, lookup: DataFrame, unknown: str | None = UNKNOWN
+) -> DataFrame:
+    """Every observed aircraft with model and manufacturer, `unknown` where the lookup has none."""
+    described = _described(observed_aircraft(flights, logbook), listed_aircraft(lookup))
+    return described if unknown is None else described.fillna(unknown, ["model", "manufacturer"])
 
 
 def reporter_roles(logbook: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reading source tables as streams, and running a stream into stored tables."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,13 @@ from fleetmart.sources.zones import table_path
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 1000
@@ -24,7 +32,8 @@ def read_stream(
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = _GLOB_CHARACTER.sub(r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
+    # By default Spark would pass over a new file whose date is a week behind the others.
+    return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -44,7 +53,8 @@ class Feed:
         """Start, or resume from the checkpoint, with a trigger such as `processingTime`."""
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_on_disk(self.rows.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the stored table."""
@@ -68,3 +78,19 @@ def upserting_feed(updates: DataFrame, folder: str, keys: list[str]) -> Feed:
             table.upsert(rows, batch)
 
     return Feed(updates, folder, table, store)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a starting stream keep its state in RocksDB, unless the session has chosen a store.
+
+    State that never expires would outgrow the executors' heaps in Spark's default store.
+    """
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

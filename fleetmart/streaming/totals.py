@@ -1,10 +1,13 @@
 """Running totals and latest states, as streaming aggregations.
 
-Sources deliver rows months late, and such rows must still count, so there is no watermark: state
-holds one entry per result row. On a cluster, keep it in Spark's RocksDB state store. Every task
-aggregates its own rows before they meet that state, so a hot key costs no more than any other.
+Sources deliver rows months late, and such rows must still count, so there is no watermark and no
+key ever leaves the state. Every task reduces its own rows before they meet that state, so a hot
+key costs no more than any other.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,8 @@ def daily_utilization(flights: DataFrame, events: DataFrame, folder: str) -> Fee
 
 def logbook_counts(logbook: DataFrame, folder: str) -> Feed:
     """The logbook fact, in which a report counts once however often it is delivered."""
-    reports = logbook.dropDuplicates(["src_seq"])
+    delivered = logbook.select("src_seq", "aircraftregistration", "reportingdate", "reporteurid")
+    reports = _without_nearby_copies(delivered).dropDuplicates(["src_seq"])
     return upserting_feed(reporting(reports), folder, REPORTING.key_names)
 
 
@@ -73,3 +77,14 @@ def airport_disruption(flights: DataFrame, folder: str) -> Feed:
         )
     )
     return upserting_feed(periods, folder, ["departureairport", "window_start"])
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each task. On a stream, `dropDuplicates` alone would shuffle them all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

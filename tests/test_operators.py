@@ -126,11 +126,21 @@ def test_null_keys_match_nothing_in_a_lookup(spark):
     assert_rows(joins.lookup_join(rows, keyed, ["key"]), [("a", None), ("", 1), (None, None)])
 
 
-def test_group_least_spans_all_salts(spark):
-    rows = [("hot", n) for n in range(5, 500)] + [("pair", 3), ("pair", 3), ("alone", 1), (None, 0)]
-    table = spark.createDataFrame(rows * 1 + [(None, 1)], "key string, member long")
-    expected = [(key, n, {"hot": 5, "pair": 3}[key]) for key, n in rows if key in ("hot", "pair")]
-    assert_rows(joins.with_group_least(table, ["key"], F.col("member"), min_rows=2), expected)
+def test_group_totals_reach_the_rows_of_large_and_small_groups(spark):
+    rows = [("hot", n) for n in range(5, 500)] + [("pair", 3), ("pair", 3), ("alone", 1)]
+    table = spark.createDataFrame([*rows, (None, 0), (None, 1)], "key string, member long")
+    totals = {"hot": (495, 5), "pair": (2, 3)}
+    assert_rows(
+        joins.with_group_totals(table, ["key"], min_rows=2, least=F.min("member")),
+        [(key, member, *totals[key]) for key, member in rows if key in totals],
+    )
+
+
+def test_identical_rows_of_a_large_group_stay_spread(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    hot = joins.with_group_totals(rows, ["key"]).withColumn("task", F.spark_partition_id())
+    assert hot.where("key = 0").select("task").distinct().count() == 8
 
 
 def test_changes_treat_null_as_a_value(spark):
