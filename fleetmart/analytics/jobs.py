@@ -30,6 +30,12 @@ def dispatch_reliability_monthly(spark: SparkSession, data_dir: str) -> DataFram
     return utilization.dispatch_reliability(_utilization(spark, data_dir))
 
 
+def fleet_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each aircraft type's monthly availability, and its hours and cycles per usable day."""
+    fact, downtime = _utilization(spark, data_dir), days_out_of_service(spark, data_dir)
+    return utilization.availability(fact, downtime, _fleet(spark, data_dir))
+
+
 def rolling_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in each aircraft's idle days, and track its 7-day, 28-day and running use."""
     return utilization.rolling_use(_utilization(spark, data_dir))

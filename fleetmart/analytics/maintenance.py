@@ -93,7 +93,7 @@ def flights_during_events(flights: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def usage_between_checks(flights: DataFrame, events: DataFrame) -> DataFrame:
-    """The cycles and hours that each aircraft flew from the end of a scheduled check to the next."""
+    """The cycles and hours that each aircraft flew between the ends of its scheduled checks."""
     checks = (
         downtimes(events)
         .where(F.col("kind").isin(*SCHEDULED_KINDS))

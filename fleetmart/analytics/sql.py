@@ -45,7 +45,8 @@ FROM ({AIRCRAFT_UTILIZATION_FACT}) GROUP BY aircraftid, monthid
 UTILIZATION_ROLLUP = f"""
 SELECT manufacturer, model, y, monthid, count(DISTINCT aircraftid) AS aircraft,
        sum(COLUMNS(* EXCLUDE (aircraftid, manufacturer, model, y, monthid)))::BIGINT
-FROM (SELECT *, monthid[:4]::INT AS y FROM ({MONTHLY_USE}) JOIN ({AIRCRAFT_TYPES}) USING (aircraftid))
+FROM (SELECT *, monthid[:4]::INT AS y
+      FROM ({MONTHLY_USE}) JOIN ({AIRCRAFT_TYPES}) USING (aircraftid))
 GROUP BY ROLLUP (manufacturer, model), ROLLUP (y, monthid) HAVING count(*) > 0
 """
 
@@ -270,13 +271,28 @@ SELECT aircraftid, strftime(since, '%Y-%m') AS monthid,
 FROM covered GROUP BY ALL
 """
 
+FLEET_AVAILABILITY = f"""
+WITH used AS ({MONTHLY_USE}), months AS (
+    SELECT *, day(last_day((monthid || '-01')::DATE)) AS month_length
+    FROM used FULL JOIN ({DAYS_OUT_OF_SERVICE}) USING (aircraftid, monthid)
+    WHERE aircraftid IN (SELECT aircraftid FROM used)
+)
+SELECT manufacturer, model, monthid, count(*) AS aircraft,
+       sum(month_length - coalesce(total_days, 0)) AS days_in_service,
+       days_in_service / sum(month_length) AS availability,
+       coalesce(sum(flighthours), 0) / nullif(days_in_service, 0) AS hours_per_day,
+       coalesce(sum(flightcycles), 0) / nullif(days_in_service, 0) AS cycles_per_day
+FROM months JOIN ({AIRCRAFT_TYPES}) USING (aircraftid) GROUP BY manufacturer, model, monthid
+"""
+
 MAINTENANCE_PEAK_LOAD = f"""
 WITH timed AS ({TIMED_EVENTS}), loads AS (
     SELECT airport, a.starttime AS moment, count(DISTINCT b.aircraftid) AS present
     FROM timed a JOIN timed b USING (airport)
     WHERE b.starttime <= a.starttime AND a.starttime < b.endtime GROUP BY ALL
 )
-SELECT airport, (SELECT count(DISTINCT aircraftid) FROM timed WHERE airport = l.airport) AS aircraft,
+SELECT airport,
+       (SELECT count(DISTINCT aircraftid) FROM timed WHERE airport = l.airport) AS aircraft,
        max(present) AS peak_aircraft, first(moment ORDER BY present DESC, moment) AS peak_start
 FROM loads l GROUP BY airport
 """

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import is_true, ratio
 from fleetmart.functions.times import month_key, year_of_month
+from fleetmart.operators.daily import fill_missing_days
 from fleetmart.operators.joins import lookup_join
-from fleetmart.operators.rows import sums
+from fleetmart.operators.rows import sums, union_all
 from fleetmart.sources.scratch import materialize
 from fleetmart.star.dimensions import with_aircraft_type
 from fleetmart.star.model import UTILIZATION
@@ -61,33 +62,49 @@ def dispatch_reliability(fact: DataFrame) -> DataFrame:
     return rates.withColumn("previous_delay_rate", F.first("delay_rate").over(month_before))
 
 
+def availability(fact: DataFrame, downtime: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Per aircraft type and month: the share of days in service, and the use made of those days.
+
+    `downtime` is the result of `time_out_of_service`. An aircraft counts in the months in which it
+    has a fact row or is out of service, unless it is not in the fact at all.
+    """
+    use = monthly_use(fact).select("aircraftid", "monthid", "flighthours", "flightcycles")
+    amounts = ["flighthours", "flightcycles", "total_days"]
+    month_length = F.dayofmonth(F.last_day(F.concat("monthid", F.lit("-01")).cast("date")))
+    all_days = F.col("aircraft") * month_length
+    in_service = all_days - F.col("total_days")
+    in_fact = F.count("flightcycles").over(Window.partitionBy("aircraftid")) > 0
+    months = union_all([use, downtime]).withColumn("in_fact", in_fact).where("in_fact").fillna(0)
+    return (
+        with_aircraft_type(months.groupBy("aircraftid", "monthid").agg(*sums(amounts)), fleet)
+        .groupBy("manufacturer", "model", "monthid")
+        .agg(F.count("*").alias("aircraft"), *sums(amounts))
+        .select(
+            "manufacturer",
+            "model",
+            "monthid",
+            "aircraft",
+            in_service.alias("days_in_service"),
+            (in_service / all_days).alias("availability"),
+            ratio(F.col("flighthours"), in_service).alias("hours_per_day"),
+            ratio(F.col("flightcycles"), in_service).alias("cycles_per_day"),
+        )
+    )
+
+
 def rolling_use(fact: DataFrame) -> DataFrame:
     """Every day from an aircraft's first to its last, with its 7-day, 28-day and running use."""
     by_day = Window.partitionBy("aircraftid").orderBy("timeid")
 
-    def on_fact_day(name: str) -> Column:
-        return F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name)
-
     def trailing(name: str, first: int) -> Column:
         return F.sum(name).over(by_day.rowsBetween(first, 0))
 
-    idle_after = F.coalesce(F.datediff(F.lead("timeid").over(by_day), "timeid") - 1, F.lit(0))
-    return (
-        fact.withColumn("idle_after", idle_after)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_after")))
-        .select(
-            "aircraftid",
-            F.date_add("timeid", "offset").alias("timeid"),
-            on_fact_day("flighthours"),
-            on_fact_day("flightcycles"),
-        )
-        .withColumns(
-            {
-                "hours_7d": trailing("flighthours", -6),
-                "hours_28d": trailing("flighthours", -27),
-                "cycles_to_date": trailing("flightcycles", Window.unboundedPreceding),
-            }
-        )
+    return fill_missing_days(fact, "aircraftid", ["flighthours", "flightcycles"]).withColumns(
+        {
+            "hours_7d": trailing("flighthours", -6),
+            "hours_28d": trailing("flighthours", -27),
+            "cycles_to_date": trailing("flightcycles", Window.unboundedPreceding),
+        }
     )
 
 

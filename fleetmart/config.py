@@ -11,9 +11,8 @@ from fleetmart.errors import ConfigError
 from fleetmart.plans.etl import Site
 from fleetmart.plans.warehouses import DatabaseWarehouse, ParquetWarehouse, Warehouse
 from fleetmart.schemas import SOURCE_SCHEMAS
-from fleetmart.sources.deliveries import LOOKUP_FORMATS
 from fleetmart.sources.jdbc import DEFAULT_BATCH_SIZE, Database
-from fleetmart.sources.origins import CsvOrigin, Origin, ParquetOrigin, QueryOrigin, folder_origins
+from fleetmart.sources.origins import Origin, ParquetOrigin, QueryOrigin, csv_origin, folder_origins
 from fleetmart.sources.zones import Staging
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
@@ -41,8 +40,7 @@ def _origin(table: str, spec: Mapping, databases: Mapping[str, Database]) -> Ori
     if "parquet" in spec:
         return ParquetOrigin(spec["parquet"])
     if "csv" in spec:
-        usual = {lookup.table: lookup.delimiter for lookup in LOOKUP_FORMATS}.get(table, ",")
-        return CsvOrigin(spec["csv"], spec.get("delimiter", usual))
+        return csv_origin(table, spec["csv"], spec.get("delimiter"))
     query = spec.get("query", f"SELECT * FROM {table}")
     return QueryOrigin(databases[spec["database"]], query, spec.get("split_by"))
 

@@ -13,6 +13,7 @@ from fleetmart.operators.rows import no_rows
 from fleetmart.records import Tables
 from fleetmart.schemas import ACTIVITY_TABLES, FLIGHTS, LOGBOOK, MAINTENANCE, SOURCE_SCHEMAS
 from fleetmart.session import side_by_side
+from fleetmart.sources import filesystem
 from fleetmart.sources.batch_tables import BatchTable, KeyedTable
 from fleetmart.sources.reject_files import FAILED_KEY
 from fleetmart.sources.scratch import materialize, scratch_scope
@@ -45,11 +46,15 @@ class IncrementalUtilization:
         self._rejected = BatchTable(spark, f"{folder}/rejected", keys.add(FAILED_KEY, "string"))
 
     def merge(self, tables: Tables, increment: int) -> None:
-        """Apply new flights, maintenance and logbook rows. A known `increment` changes nothing."""
-        if self.fact.has(increment):
+        """Apply new flights, maintenance and logbook rows.
+
+        Increments are numbered from 0 without gaps. One that was applied before changes nothing.
+        """
+        due = self.fact.last_batch() + 1
+        if increment < due:
             return
-        if increment < self.fact.last_batch():
-            raise ValueError(f"Increment {increment} comes after a later one.")
+        if increment > due:
+            raise ValueError(f"Increment {due} must be applied before increment {increment}.")
         entries = self._summaries(tables).items()
         side_by_side(
             self._spark,
@@ -128,11 +133,16 @@ def replay_rejects(fact: StarTable, known: Tables, staging: Staging) -> DataFram
     """Check a staged fact's rejects against grown dimensions, and move those that fit into it.
 
     Returns every reject, rounded and capped, with its `first_failed_key` and the `failed_key` that
-    it has now. The verdicts are stored as a report before the reject files are rewritten, and rows
-    that the fact already holds are not added again, so a stopped replay can simply be repeated.
+    it has now. The verdicts are stored before the reject files are rewritten, and the next call
+    finishes a stopped replay from them. Rows that the fact already holds are not added again.
     """
-    rejects = read_rejects(fact, staging).withColumnRenamed(FAILED_KEY, "first_failed_key")
-    verdicts = staging.reports.write(f"{fact.name}_replay", facts.check_keys(rejects, fact, known))
+    spark, folder = staging.spark, f"{staging.reports.folder}/{fact.name}_replays"
+    number = len(filesystem.list_names(spark, f"{folder}/finished"))
+    replays = BatchTable(spark, f"{folder}/verdicts")
+    if not replays.has(number):
+        rejects = read_rejects(fact, staging).withColumnRenamed(FAILED_KEY, "first_failed_key")
+        replays.append(facts.check_keys(rejects, fact, known), number)
+    verdicts = replays.read_batch(number)
     checked = verdicts.drop("first_failed_key")
 
     recovered = facts.fit_measures(facts.accepted(checked), fact)
@@ -140,6 +150,7 @@ def replay_rejects(fact: StarTable, known: Tables, staging: Staging) -> DataFram
     held = staged.join(recovered, fact.key_names, "left_semi")
     staging.transformed.append(fact.name, recovered.join(held, fact.key_names, "left_anti"))
     staging.rejects.write(fact.name, fact.key_names, checked)
+    filesystem.touch(spark, f"{folder}/finished/{number}")
     return facts.fit_measures(verdicts, fact).select(
         *fact.key_names, "first_failed_key", FAILED_KEY, *fact.measure_names
     )

@@ -142,6 +142,6 @@ def personnel_lookup_upsert(
     lookup = PersonnelLookup(spark, f"{work_folder(spark, work_dir)}/personnel")
     lookup.start(personnel)
     lookup.apply(files)
-    return label_changes(lookup.read(at_start=True), lookup.read(), ["reporteurid"]).select(
-        "reporteurid", "airport", F.col("previous.airport").alias("previous_airport"), "merge_action"
-    )
+    merged = label_changes(lookup.read(at_start=True), lookup.read(), ["reporteurid"])
+    previous = F.col("previous.airport").alias("previous_airport")
+    return merged.select("reporteurid", "airport", previous, "merge_action")

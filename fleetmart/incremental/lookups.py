@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 
 from fleetmart.functions.logic import is_true, present
 from fleetmart.operators.dedup import last_per_key
+from fleetmart.operators.joins import lookup_join
 from fleetmart.operators.ordering import min_after, previous_row, scan_in_order
 from fleetmart.operators.rows import no_rows, union_all
 from fleetmart.sources.batch_tables import KeyedTable
 from fleetmart.sources.deliveries import AIRCRAFT_FORMAT, PERSONNEL_FORMAT, delivered_records
-from fleetmart.sources.scratch import materialize, scratch_scope
+from fleetmart.sources.scratch import scratch_scope
 from fleetmart.star.dimensions import UNKNOWN
 
 # Of two records for one key, the one that is greater in these columns is the later.
@@ -24,7 +25,8 @@ class PersonnelLookup:
     """Each person's home airport, as last delivered. Nobody is ever removed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._schema = StructType.fromDDL(f"reporteurid string, airport string, {_DELIVERY_COLUMNS}")
+        person = "reporteurid string, airport string"
+        self._schema = StructType.fromDDL(f"{person}, {_DELIVERY_COLUMNS}")
         self._table = KeyedTable(spark, folder, self._schema, ["reporteurid"], _DELIVERY_ORDER)
 
     def start(self, personnel_lookup: DataFrame) -> None:
@@ -81,13 +83,13 @@ class AircraftHistory:
             .select(F.col("lookup_key").alias("id"), *_TYPE, *_DELIVERY_ORDER)
         )
         batch = self._listings.last_batch() + 1
+        latest = last_per_key(records, self._listings.keys, F.struct(*_DELIVERY_ORDER))
+        self._listings.upsert(latest, batch)
+        # This includes the listings of an earlier call that stopped before its versions.
+        touched = self._listings.changes(after=self._versions.last_batch()).select("id").distinct()
         with scratch_scope(files.sparkSession):
-            latest = last_per_key(records, self._listings.keys, F.struct(*_DELIVERY_ORDER))
-            latest = materialize(latest)
-            self._listings.upsert(latest, batch)
-            touched = latest.select("id").distinct()
-            wanted = _versions_of(self._listings.read().join(touched, "id", "left_semi"))
-            held = self._standing().join(touched, "id", "left_semi")
+            wanted = _versions_of(lookup_join(self._listings.read(), touched, ["id"], "left_semi"))
+            held = lookup_join(self._standing(), touched, ["id"], "left_semi")
             self._versions.upsert(_corrections(held, wanted), batch)
 
     def read(self) -> DataFrame:

@@ -31,7 +31,9 @@ _CLUSTERING_MAX_STEPS = 200
 _MIN_SPREAD = 1e-12
 
 
-def weekly_risk(flights: DataFrame, events: DataFrame, logbook: DataFrame, cutoff: date) -> DataFrame:
+def weekly_risk(
+    flights: DataFrame, events: DataFrame, logbook: DataFrame, cutoff: date
+) -> DataFrame:
     """The risk of a serious event in each week from `cutoff`, for aircraft active the week before.
 
     A logistic model learns from the earlier weeks. It sees an aircraft's flights, serious events,
@@ -100,7 +102,7 @@ def usage_profiles(flights: DataFrame, profiles: int = 4, min_flights: int = 20)
         return aircraft.withColumn("profile", F.lit(0))
     points = aircraft.withColumn("features", array_to_vector(F.array(*scaled)))
     starts = [
-        KMeans(k=profiles, predictionCol="profile", tol=0, maxIter=_CLUSTERING_MAX_STEPS, seed=seed)
+        KMeans(k=profiles, predictionCol="profile", maxIter=_CLUSTERING_MAX_STEPS, seed=seed)
         for seed in range(_CLUSTERING_STARTS)
     ]
     models = side_by_side(points.sparkSession, [partial(start.fit, points) for start in starts])
@@ -121,20 +123,14 @@ def unusual_days(fact: DataFrame, fleet: DataFrame, places: int = 25) -> DataFra
     values = days.unpivot([*kind, *keys], UTILIZATION.measure_names, "measure", "value")
 
     whole = Window.partitionBy(*kind, "measure")
+    in_all = F.sum("count").over(whole)
     at_most = F.sum("count").over(whole.orderBy("value"))
-    at_least = F.sum("count").over(whole) - at_most + F.col("count")
+    at_least = in_all - at_most + F.col("count")
     histograms = (
         values.groupBy(*kind, "measure", "value")
         .count()
-        .select(
-            *kind,
-            "measure",
-            "value",
-            F.log(F.sum("count").over(whole) / F.least(at_most, at_least)).alias("surprise"),
-            (F.sum(F.col("value") * F.col("count")).over(whole) / F.sum("count").over(whole)).alias(
-                "usual_value"
-            ),
-        )
+        .withColumn("surprise", F.log(in_all / F.least(at_most, at_least)))
+        .withColumn("usual_value", F.sum(F.col("value") * F.col("count")).over(whole) / in_all)
     )
     standout = F.max(F.struct("surprise", "measure", "value", "usual_value"))
     # Summed as decimals, equal days get equal scores whatever the order of the rows.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import day_of, minutes_between, wall_clock
 from fleetmart.learning.logistic import fit_probability
+from fleetmart.operators.daily import fill_missing_days
 from fleetmart.operators.dedup import first_per_id
 from fleetmart.operators.joins import lookup_join
 from fleetmart.records import is_cancelled, is_delayed
@@ -95,7 +96,8 @@ def duration_estimates(flights: DataFrame, cutoff: date) -> DataFrame:
     )
     past = timed.where(_is_past(cutoff))
     usual = _whole_median(F.col("actual_minutes"), _LONGEST_FLIGHT_MINUTES)
-    routes = past.groupBy(*route).agg(F.when(F.count("*") >= _MIN_ROUTE_FLIGHTS, usual).alias("usual"))
+    trusted = F.count("*") >= _MIN_ROUTE_FLIGHTS
+    routes = past.groupBy(*route).agg(F.when(trusted, usual).alias("usual"))
     percent_used = 100 * F.col("actual_minutes") / F.col("scheduled_minutes")
     usual_percent = F.coalesce(past.select(_whole_median(percent_used, 1000)).scalar(), F.lit(100))
     estimate = F.coalesce("usual", F.col("scheduled_minutes") * usual_percent / 100)
@@ -111,24 +113,14 @@ def departure_forecast(flights: DataFrame, cutoff: date, days: int = 28) -> Data
     appeared, days without flights included. Exceptional days are first trimmed to a plausible
     size. An airport that is too new to have seen a weekday gets its mean over all days.
     """
-    airport = "departureairport"
+    airport, end = "departureairport", cutoff + timedelta(days)
     counts = (
         first_per_id(flights, "flightid", airport, "scheduleddeparture")
-        .where(present(airport) & _is_past(cutoff + timedelta(days)))
+        .where(present(airport) & _is_past(end))
         .groupBy(airport, day_of("scheduleddeparture").alias("timeid"))
         .agg(F.count("*").alias("departures"))
     )
-    by_day = Window.partitionBy(airport).orderBy("timeid")
-    next_day = F.coalesce(F.lead("timeid").over(by_day), F.lit(cutoff + timedelta(days)))
-    daily = (
-        counts.withColumn("gap", F.datediff(next_day, "timeid"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
-        .select(
-            airport,
-            F.date_add("timeid", "offset").alias("timeid"),
-            F.when(F.col("offset") == 0, F.col("departures")).otherwise(0).alias("departures"),
-        )
-    )
+    daily = fill_missing_days(counts, airport, ["departures"], until=end)
     past = F.when(F.col("timeid") < cutoff, F.col("departures"))
     same_weekday = Window.partitionBy(airport, F.weekday("timeid"))
     ceiling = F.ceil(F.col("median") + _SURGE_DEVIATIONS * F.sqrt(F.col("median") + 1))

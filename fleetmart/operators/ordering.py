@@ -169,7 +169,7 @@ class Ordering:
             .groupBy("position._key_hash")
             .agg(F.sort_array(F.collect_set("position")).alias("positions"))
             .where(F.size("positions") >= _SAMPLES_OF_A_HOT_KEY)
-            .withColumn("positions", F.transform("positions", lambda p: F.to_json(p, _JSON_OPTIONS)))
+            .select("_key_hash", F.transform("positions", lambda p: F.to_json(p, _JSON_OPTIONS)))
             .collect()
         )
 

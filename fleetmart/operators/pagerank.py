@@ -41,7 +41,8 @@ def _visits(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     starts = visits = materialize(nodes.withColumn("visits", F.lit(1.0)))
     for _ in range(steps):
-        arriving = lookup_join(moves, visits.withColumnRenamed("node", "source"), ["source"]).select(
+        leaving = visits.withColumnRenamed("node", "source")
+        arriving = lookup_join(moves, leaving, ["source"]).select(
             F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
         )
         visits = materialize(

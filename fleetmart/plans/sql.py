@@ -19,7 +19,9 @@ _TABLES = {
     "Months": (star.MONTHS_DIMENSION, "id", "y"),
     "TemporalDimension": (star.TEMPORAL_DIMENSION, "id", "monthid"),
     "PeopleDimension": (star.PEOPLE_DIMENSION, "id", "airport,role"),
-    "AircraftUtilization": (star.AIRCRAFT_UTILIZATION_FACT, "aircraftid,timeid", ",".join(_MEASURES)),
+    "AircraftUtilization": (
+        star.AIRCRAFT_UTILIZATION_FACT, "aircraftid,timeid", ",".join(_MEASURES),
+    ),
     "LogBookReporting": (star.LOGBOOK_REPORTING_FACT, "aircraftid,monthid,personid", "counter"),
 }
 _WITH_STAR = "WITH " + ", ".join(f"{name} AS ({rows})" for name, (rows, _, _) in _TABLES.items())
@@ -234,8 +236,9 @@ report_outcomes AS (
 LOAD_WITH_CONSTRAINTS = f"""
 {_WITH_OUTCOMES}
 SELECT table_name, outcome, count(*) AS row_count FROM (
-    SELECT table_name, coalesce(fault, if(row_number() OVER (PARTITION BY table_name, id, fault) > 1,
-                                          'duplicate_key', 'loaded')) AS outcome
+    SELECT table_name,
+           coalesce(fault, if(row_number() OVER (PARTITION BY table_name, id, fault) > 1,
+                              'duplicate_key', 'loaded')) AS outcome
     FROM dimension_faults
     UNION ALL SELECT 'AircraftUtilization', CASE
         WHEN length(aircraftid) > 6 OR flighthours < -99 OR delayedminutes < -999 THEN 'too_wide'

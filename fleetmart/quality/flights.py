@@ -21,7 +21,9 @@ from fleetmart.schemas import BOOKKEEPING_COLUMNS
 from fleetmart.sources.scratch import materialize
 
 # Records that agree in all of these describe one flight, whatever their ids.
-_SAME_DEPARTURE = ["aircraftregistration", "scheduleddeparture", "departureairport", "arrivalairport"]
+_SAME_DEPARTURE = (
+    "aircraftregistration", "scheduleddeparture", "departureairport", "arrivalairport",
+)
 
 
 def monthly_rule_scores(flights: DataFrame) -> DataFrame:

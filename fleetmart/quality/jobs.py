@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import present
+from fleetmart.operators.rows import union_all
 from fleetmart.quality import flights, profiles, reconciliation, slots
 from fleetmart.quality.rulebook import rulebook
-from fleetmart.quality.rules import FAILED_RULE
+from fleetmart.quality.rules import FAILED_RULE, violations
 from fleetmart.quality.staging import clean_tables, validate_table
 from fleetmart.schemas import (
     ACTIVITY_TABLES,
@@ -81,6 +82,12 @@ def unique_attachments(
     return _survivors(judged, "file", "maintenanceid", "sizebytes")
 
 
+def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every rule that each source record breaks, so that its owner can fix all at once."""
+    tables, rules = Zone(spark, data_dir).read_all(OPERATIONAL_TABLES), rulebook()
+    return union_all(violations(name, tables, rules) for name in tables)
+
+
 def flight_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every flight rule per month, each on the raw rows, so that none hides another."""
     return flights.monthly_rule_scores(*read_tables(spark, data_dir, FLIGHTS))
@@ -131,6 +138,11 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.dominant_values(Zone(spark, data_dir).read_all(ACTIVITY_TABLES))
 
 
+def recording_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late the sources store their rows, to size the reach of a backfill."""
+    return profiles.recording_lags(Zone(spark, data_dir).read_all(ACTIVITY_TABLES))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links between source tables that point to no existing row."""
     return profiles.orphans(Zone(spark, data_dir).read_all(OPERATIONAL_TABLES))

@@ -1,4 +1,4 @@
-"""Profiles of the source tables: column statistics, dominant values and dangling links."""
+"""Profiles of the source tables: columns, dominant values, dangling links and late rows."""
 
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from fleetmart.functions.logic import present
+from fleetmart.functions.times import day_of
 from fleetmart.operators.rows import as_rows, union_all
 from fleetmart.records import Tables
 from fleetmart.schemas import (
@@ -29,6 +30,9 @@ LINKS = (
     (ATTACHMENTS, "maintenanceid", MAINTENANCE),
 )
 
+# The column that decides to which day or month of a fact a row belongs.
+ACTIVITY_TIMES = {FLIGHTS: "scheduleddeparture", MAINTENANCE: "starttime", LOGBOOK: "reportingdate"}
+
 # The columns by which jobs join and group, where a placeholder value would cause skew.
 KEY_COLUMNS = {
     FLIGHTS: ("flightid", "aircraftregistration", "departureairport"),
@@ -57,6 +61,29 @@ def orphans(tables: Tables) -> DataFrame:
     return union_all(of_link(*link) for link in LINKS)
 
 
+def recording_lags(tables: Tables) -> DataFrame:
+    """How many rows of each table were stored how many days after the day that they are about.
+
+    `cumulative_share` says how complete a day is that many days later, and so how far back a
+    backfill has to reach.
+    """
+    lags = union_all(
+        tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.datediff(day_of("recordedat"), day_of(moment)).alias("lag_days"),
+        )
+        for name, moment in ACTIVITY_TIMES.items()
+    )
+    table = Window.partitionBy("table_name")
+    so_far = F.sum("row_count").over(table.orderBy("lag_days"))
+    return (
+        lags.where(present("lag_days"))
+        .groupBy("table_name", "lag_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("cumulative_share", so_far / F.sum("row_count").over(table))
+    )
+
+
 def dominant_values(
     tables: Tables, columns: Mapping[str, Sequence[str]] = KEY_COLUMNS, share: float = 0.01
 ) -> DataFrame:
@@ -117,10 +144,10 @@ def _profile_table(table: str, rows: DataFrame) -> DataFrame:
 
     cells = rows.select(as_rows(cell(field, F.col(field.name), 1) for field in rows.schema))
     # A weightless cell per column makes the columns of an empty table show up too.
-    blanks = rows.sparkSession.range(1).select(as_rows(cell(f, F.lit(None), 0) for f in rows.schema))
+    blanks = as_rows(cell(field, F.lit(None), 0) for field in rows.schema)
     filled, weight = F.col("filled"), F.col("weight")
     return (
-        cells.unionByName(blanks)
+        cells.unionByName(rows.sparkSession.range(1).select(blanks))
         .groupBy("column_name", "filled", *slots)
         .agg(F.sum("weight").alias("weight"))
         .groupBy(F.lit(table).alias("table_name"), "column_name")

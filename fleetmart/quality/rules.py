@@ -1,7 +1,7 @@
 """How business rules are stated, applied and counted. The rules themselves are in `rulebook`."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ class Rule:
     consults: Mapping[str, Sequence[str]] = field(default_factory=dict)
     """The columns that it needs of other tables."""
     removes: bool = True
-    """False if `prepare` repairs the violating rows, which then stay."""
+    """False if violating rows stay, as when `prepare` repairs them."""
     lists_values: bool = False
     """Whether the distinct offending values of its first column are worth a report."""
 
@@ -66,6 +66,20 @@ def judge(table: str, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     return rows
 
 
+def violations(table: str, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """One row per record of a table and rule that it breaks, with every rule judged alone.
+
+    No rule removes a record before the next one sees it, so none hides another. Repeated
+    deliveries of a record are no fault of its source, and count as one.
+    """
+    alone = [replace(rule, removes=False) for rule in rules_for(table, tables, rules)]
+    records = judge(table, {**tables, table: tables[table].distinct()}, alone)
+    broken = F.array(*(F.when(rule.broken, rule.rule_id) for rule in alone))
+    return records.select(
+        F.lit(table).alias("table_name"), "src_seq", F.explode(broken).alias("rule_id")
+    ).where(present("rule_id"))
+
+
 def kept(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The judged rows that passed every rule, in the given columns."""
     return judged.where(~present(FAILED_RULE)).select(*columns)

@@ -58,15 +58,19 @@ FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY src_seq) = 1
 
 VALIDATE_FLIGHTS = f"SELECT src_seq, flightid, failed_rule FROM ({_judged_flights('FALSE')})"
 
-JUDGED_EVENTS = """
+_EVENT_RULES = {
+    "BR6": "mel NOT IN ('A', 'B', 'C', 'D')",
+    "BR7": "airport IS NULL",
+    "BR10a": "kind = 'Maintenance' AND duration > 86400",
+    "BR10b": "kind = 'Delay' AND duration > 3600",
+    "BR10c": "kind = 'AircraftOnGround' AND duration NOT BETWEEN 3600 AND 86400",
+    "BR10d": "kind = 'Revision' AND duration NOT BETWEEN 86400 AND 31 * 86400",
+}
+
+JUDGED_EVENTS = f"""
 SELECT *, CASE
     WHEN row_number() OVER (PARTITION BY maintenanceid ORDER BY src_seq) > 1 THEN 'BR3'
-    WHEN mel NOT IN ('A', 'B', 'C', 'D') THEN 'BR6'
-    WHEN airport IS NULL THEN 'BR7'
-    WHEN kind = 'Maintenance' AND duration > 86400 THEN 'BR10a'
-    WHEN kind = 'Delay' AND duration > 3600 THEN 'BR10b'
-    WHEN kind = 'AircraftOnGround' AND duration NOT BETWEEN 3600 AND 86400 THEN 'BR10c'
-    WHEN kind = 'Revision' AND duration NOT BETWEEN 86400 AND 31 * 86400 THEN 'BR10d'
+    {" ".join(f"WHEN {broken} THEN '{rule_id}'" for rule_id, broken in _EVENT_RULES.items())}
 END AS failed_rule
 FROM maintenanceevents
 """
@@ -127,9 +131,9 @@ FROM (({AIRCRAFT_UTILIZATION_FACT}) EXCEPT ({VALIDATED_UTILIZATION})) r
 LEFT JOIN ({VALIDATED_UTILIZATION}) v USING (aircraftid, timeid)
 """
 
-FLIGHT_QUALITY_BY_MONTH = f"""
-WITH flags AS (
-    SELECT strftime(scheduleddeparture, '%Y-%m') AS monthid,
+FLIGHT_RULES_ALONE = f"""
+FROM (
+    SELECT src_seq, strftime(scheduleddeparture, '%Y-%m') AS monthid,
            row_number() OVER (PARTITION BY flightid ORDER BY src_seq) > 1 AS BR11,
            NOT {WELL_FORMED_ID} AS BR12,
            scheduledarrival <= scheduleddeparture AS BR13,
@@ -141,11 +145,50 @@ WITH flags AS (
            actualdeparture IS NULL OR actualarrival IS NULL AS BR18a,
            actualarrival <= actualdeparture AS BR18b
     FROM flights
-)
+) UNPIVOT INCLUDE NULLS (broken FOR rule_id IN (COLUMNS(* EXCLUDE (src_seq, monthid))))
+"""
+
+FLIGHT_QUALITY_BY_MONTH = f"""
 SELECT monthid, rule_id, count(*) AS checked, count(*) FILTER (broken) AS violations,
        violations / checked AS violation_share
-FROM flags UNPIVOT INCLUDE NULLS (broken FOR rule_id IN (COLUMNS(* EXCLUDE monthid)))
-GROUP BY monthid, rule_id
+FROM ({FLIGHT_RULES_ALONE}) GROUP BY monthid, rule_id
+"""
+
+_REPEATED = "src_seq > min(src_seq) OVER (PARTITION BY {})"
+_SINGLE_TABLE_VIOLATIONS = " UNION ALL ".join(
+    f"SELECT '{table}', src_seq, if({broken}, '{rule_id}', NULL) FROM {table}"
+    for table, rule_id, broken in [
+        ("workpackages", "BR1", _REPEATED.format("workpackageid")),
+        ("workorders", "BR2", _REPEATED.format("workorderid")),
+        ("maintenanceevents", "BR3", _REPEATED.format("maintenanceid")),
+        ("attachments", "BR4", _REPEATED.format("file")),
+        *(("maintenanceevents", *rule) for rule in _EVENT_RULES.items()),
+    ]
+)
+
+RULE_VIOLATIONS = f"""
+WITH flights AS (SELECT DISTINCT * FROM main.flights)
+SELECT DISTINCT * FROM (
+    SELECT 'flights' AS table_name, src_seq, rule_id FROM ({FLIGHT_RULES_ALONE}) WHERE broken
+    UNION ALL SELECT 'technicallogbookorders', src_seq, failed_rule FROM ({VALIDATE_LOGBOOK})
+    UNION ALL SELECT 'operationinterruption', src_seq,
+                     unnest([failed_rule, if(date_check = 'repaired', 'BR8', NULL)])
+    FROM ({VALIDATE_INTERRUPTIONS})
+    UNION ALL {_SINGLE_TABLE_VIOLATIONS}
+) WHERE rule_id IS NOT NULL
+"""
+
+RECORDING_LAGS = """
+WITH lags(table_name, lag_days) AS (
+    SELECT 'flights', recordedat::DATE - scheduleddeparture::DATE FROM flights
+    UNION ALL SELECT 'maintenanceevents', recordedat::DATE - starttime::DATE FROM maintenanceevents
+    UNION ALL SELECT 'technicallogbookorders', recordedat::DATE - reportingdate
+    FROM technicallogbookorders
+)
+SELECT DISTINCT table_name, lag_days::INT AS lag_days,
+       count(*) OVER (PARTITION BY table_name, lag_days) AS row_count,
+       cume_dist() OVER (PARTITION BY table_name ORDER BY lag_days) AS cumulative_share
+FROM lags WHERE lag_days IS NOT NULL
 """
 
 FLIGHT_ID_PARTS = f"""

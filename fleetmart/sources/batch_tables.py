@@ -114,6 +114,10 @@ class KeyedTable:
         if len(self._changes.batches(after=snapshot)) >= self._snapshot_every:
             self.take_snapshot()
 
+    def changes(self, after: int) -> DataFrame:
+        """The rows of all batches that were applied after the given one."""
+        return self._changes.read(after)
+
     def take_snapshot(self) -> None:
         """Store the current rows, so that readers can skip the batches applied so far."""
         last = self.last_batch()

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import first_label, present
-from fleetmart.operators.joins import flag_known
+from fleetmart.operators.joins import flag_known, lookup_join
 from fleetmart.operators.rows import as_rows
 from fleetmart.records import Tables
 from fleetmart.schemas import FLIGHTS, LOGBOOK, MAINTENANCE
 from fleetmart.sources.reject_files import FAILED_KEY
 from fleetmart.star.dimensions import dimension_ids
 from fleetmart.star.measures import daily_measures, monthly_reports
-from fleetmart.star.model import REPORTING, UTILIZATION, Field, StarTable
+from fleetmart.star.model import AIRCRAFT, DAYS, REPORTING, UTILIZATION, Field, StarTable
 
 
 def unrounded(fact: StarTable, tables: Tables) -> DataFrame:
@@ -55,8 +55,13 @@ def utilization(tables: Tables) -> DataFrame:
 
     It is sparse: an idle day has no row. Aircraft that are seen only in maintenance are left out.
     """
-    checked = check_keys(unrounded(UTILIZATION, tables), UTILIZATION, dimension_ids(tables))
-    return fit_measures(accepted(checked), UTILIZATION)
+    known = dimension_ids(tables)
+    aircraft = known[AIRCRAFT.name].select(F.col("id").alias("aircraftid"))
+    calendar = known[DAYS.name].select(F.col("id").alias("timeid"))
+    # No aircraft has more rows than the calendar has days, so a plain join is safe. It leaves the
+    # rows partitioned by aircraft, as most reports need them.
+    days = unrounded(UTILIZATION, tables).join(aircraft, "aircraftid")
+    return fit_measures(lookup_join(days, calendar, ["timeid"], "inner"), UTILIZATION)
 
 
 def reporting(logbook: DataFrame) -> DataFrame:

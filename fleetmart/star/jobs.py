@@ -6,7 +6,6 @@ under `work_dir`, by default a scratch folder, and return what they stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.operators.rows import union_all
 from fleetmart.records import DEFAULT_CUTOFF, all_recorded
 from fleetmart.schemas import (
     ACTIVITY_TABLES,
@@ -99,10 +98,11 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def overflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which measures of the two facts exceed their warehouse columns and get capped."""
     tables = Zone(spark, data_dir).read_all(ACTIVITY_TABLES)
-    known = dimensions.dimension_ids(tables)
-    days = facts.accepted(facts.check_keys(facts.unrounded(UTILIZATION, tables), UTILIZATION, known))
-    reports = facts.unrounded(REPORTING, tables)
-    return union_all([facts.overflows(days, UTILIZATION), facts.overflows(reports, REPORTING)])
+    days = facts.unrounded(UTILIZATION, tables)
+    checked = facts.check_keys(days, UTILIZATION, dimensions.dimension_ids(tables))
+    return facts.overflows(facts.accepted(checked), UTILIZATION).unionByName(
+        facts.overflows(facts.unrounded(REPORTING, tables), REPORTING)
+    )
 
 
 def flight_measures(spark: SparkSession, data_dir: str) -> DataFrame:

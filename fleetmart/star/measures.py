@@ -26,11 +26,9 @@ from fleetmart.star.model import REPORTING, UTILIZATION
 def flight_measures(flights: DataFrame) -> DataFrame:
     """What each flights row adds to the utilization fact, and on which aircraft and day."""
     amounts = [amount.alias(name) for name, amount in _flight_amounts().items()]
-    return flights.select("src_seq", *_aircraft_day("scheduleddeparture"), *amounts).select(
-        "src_seq",
-        *UTILIZATION.key_names,
-        *map(_measure, ["flighthours", "flightcycles", "cancellations", "delays", "delayedminutes"]),
-    )
+    exact = flights.select("src_seq", *_aircraft_day("scheduleddeparture"), *amounts)
+    names = ["flighthours", "flightcycles", "cancellations", "delays", "delayedminutes"]
+    return exact.select("src_seq", *UTILIZATION.key_names, *map(_measure, names))
 
 
 def maintenance_event_dates(events: DataFrame) -> DataFrame:

@@ -75,8 +75,9 @@ def stage_accepted(fact: StarTable, rows: DataFrame, staging: Staging) -> DataFr
 
     def report_caps() -> None:
         report = staging.reports.write(f"{fact.name}_overflows", facts.overflows(rows, fact))
-        for line in report.where(F.col("rows_over") > 0).collect():
-            log.warning("Capped %d values of %s at %d.", line.rows_over, line.measure_name, line.cap)
+        capped = report.where(F.col("rows_over") > 0).select("rows_over", "measure_name", "cap")
+        for line in capped.collect():
+            log.warning("Capped %d values of %s at %d.", *line)
 
     stage = partial(staging.transformed.write, fact.name, facts.fit_measures(rows, fact))
     staged, _ = side_by_side(staging.spark, [stage, report_caps])

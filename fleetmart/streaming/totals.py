@@ -38,8 +38,8 @@ def logbook_counts(logbook: DataFrame, folder: str) -> Feed:
 
 def unique_flights(flights: DataFrame, folder: str) -> Feed:
     """The first source row of each flight id, even if it arrives last, and how many were not."""
-    columns = ["src_seq", "aircraftregistration", "scheduleddeparture", "actualarrival", "delaycode"]
-    reports = flights.select("flightid", *columns)
+    columns = ["aircraftregistration", "scheduleddeparture", "actualarrival", "delaycode"]
+    reports = flights.select("flightid", "src_seq", *columns)
     firsts = first_per_key(reports, ["flightid"], removed=F.count("*") - 1)
     return upserting_feed(firsts, folder, ["flightid"])
 

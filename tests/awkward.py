@@ -61,7 +61,8 @@ class _Maker(random.Random):
         rows = []
         for place in self.sample(range(-size, 10 * size), size):
             row = self._with_nulls(make_row())
-            rows.append({**row, "src_seq": place, "recordedat": row.get("recordedat") or self.time()})
+            recorded = row.get("recordedat") or self.time()
+            rows.append({**row, "src_seq": place, "recordedat": recorded})
         return self._with_copies(rows)
 
     def time(self) -> datetime:
@@ -81,7 +82,7 @@ class _Maker(random.Random):
         flight_id = f"{leaves:%d%m%y}-{origin}-{destination}-{self.randrange(40):04d}-XY-AAA"
         self._periods.append((aircraft, leaves, lands))
         return {
-            "flightid": self._garbled(flight_id) if self.random() < 0.08 else self.text([flight_id]),
+            "flightid": self.text([self._garbled(flight_id, chance=0.08)]),
             "aircraftregistration": aircraft,
             "scheduleddeparture": leaves,
             "scheduledarrival": lands,
@@ -125,9 +126,8 @@ class _Maker(random.Random):
 
     def interruption(self, flights: list[dict]) -> dict:
         flight = self.choice(flights)
-        flight_id = flight["flightid"]
         return {
-            "flightid": self._garbled(flight_id) if flight_id and self.random() < 0.3 else flight_id,
+            "flightid": self._garbled(flight["flightid"], chance=0.3),
             "departure": self.choice([flight["scheduleddeparture"]] * 3 + [self.time()]),
             "delaycode": self.choice([None, "41"]),
             "recordedat": flight["recordedat"] + self.minutes(0, 60, -2880, 2880, 9000),
@@ -149,7 +149,7 @@ class _Maker(random.Random):
         }
 
     def attachment(self) -> dict:
-        name = self.choice(["scan", "Scan", "scan ", "café", "café", "deep/" * 900])
+        name = self.choice(["scan", "Scan", "scan ", "café", "cafe\u0301", "deep/" * 900])
         return {
             "file": self.text([f"{name}{self.randrange(8)}"]),
             "maintenanceid": f"M{self.randrange(900)}",
@@ -183,7 +183,7 @@ class _Maker(random.Random):
             row = {**make_row(), "remark": self.choice(_ODD_TEXT)}
             fields = [*(row[name] for name in header), "surplus"]
             writer.writerow(fields[: self.choice([0, 1, len(fields), *[len(header)] * 7])])
-        content = self.choice(["", "", "﻿", line_end, "﻿\n"]) + text.getvalue()
+        content = self.choice(["", "", "\ufeff", line_end, "\ufeff\n"]) + text.getvalue()
         return {
             "filename": f"{self.choice('aB')}{number}.csv",
             "lookupname": self.choice([lookup] * 12 + ["engines"]),
@@ -191,7 +191,9 @@ class _Maker(random.Random):
             "content": content.removesuffix(self.choice(["", line_end])),
         }
 
-    def _garbled(self, text: str) -> str:
+    def _garbled(self, text: str | None, chance: float) -> str | None:
+        if not text or self.random() >= chance:
+            return text
         cut = self.randrange(len(text))
         head, tail, letter = text[:cut], text[cut + 1 :], self.choice("019A-éı٣")
         return self.choice(

@@ -1,10 +1,11 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.operators.ordering import MIN_PIECE_ROWS_SETTING
 from fleetmart.session import start_session
@@ -12,6 +13,12 @@ from fleetmart.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
+# Joins without keys, row-by-row Python, and windows over a whole table.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -56,6 +63,22 @@ def small_pieces(settings: Callable[[dict[str, object]], None]) -> None:
     settings({MIN_PIECE_ROWS_SETTING: 1})
 
 
+@pytest.fixture
+def scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Fail the test if any table that it writes or returns has an `UNSCALABLE` plan."""
+    frame_type, plans = type(spark.range(0)), []
+    to_arrow, writer = frame_type.toArrow, frame_type.write.fget
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: to_arrow(noted(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: writer(noted(rows))))
+    yield
+    assert plans and not [plan for plan in plans if UNSCALABLE.search(plan)]
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic source tables with about 15,000 flights."""

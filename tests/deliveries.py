@@ -5,13 +5,13 @@ import io
 
 from tests.rows import read_rows
 
-_LAYOUTS = {
-    "aircraft": (
-        ",",
-        {"aircraft_reg_code": "lookup_key", "aircraft_model": "model", "manufacturer": "manufacturer"},
-    ),
-    "personnel": (";", {"reporteurid": "lookup_key", "airport": "airport"}),
+_AIRCRAFT_COLUMNS = {
+    "aircraft_reg_code": "lookup_key",
+    "aircraft_model": "model",
+    "manufacturer": "manufacturer",
 }
+_PERSONNEL_COLUMNS = {"reporteurid": "lookup_key", "airport": "airport"}
+_LAYOUTS = {"aircraft": (",", _AIRCRAFT_COLUMNS), "personnel": (";", _PERSONNEL_COLUMNS)}
 _MISSING = {"", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan"}
 
 
@@ -20,7 +20,7 @@ def parse_deliveries(data_dir: str) -> list[dict]:
     records = []
     for file in read_rows(data_dir, "lookup_files"):
         delimiter, wanted = _LAYOUTS.get(file["lookupname"], (",", None))
-        text = io.StringIO(file["content"].removeprefix("﻿"), newline="")
+        text = io.StringIO(file["content"].removeprefix("\ufeff"), newline="")
         header, *lines = [line for line in csv.reader(text, delimiter=delimiter) if line] or [[]]
         if wanted and set(wanted) <= set(header):
             for number, line in enumerate(lines, 1):

@@ -17,8 +17,8 @@ def stopping_at(owner: type, method: str, call: int = 1, after: bool = False) ->
             return original(*arguments)
         if after:
             original(*arguments)
-        raise OSError("stopped by the test")
+        raise OSError("planned stop")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned stop"):
         patch.setattr(owner, method, failing)
         yield

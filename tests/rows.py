@@ -42,7 +42,8 @@ def flight(leaves: float = 8, lands: float = 10, day: date = DAY, **values: obje
         cancelled=False,
         delaycode=None,
     )
-    return {**row, "flightid": f"{day:%d%m%y}-BCN-CDG-{row['src_seq'] % 10000:04d}-XY-AAB", **values}
+    number = row["src_seq"] % 10_000
+    return {**row, "flightid": f"{day:%d%m%y}-BCN-CDG-{number:04d}-XY-AAB", **values}
 
 
 def event(kind: str = "Maintenance", starts: float = 1, hours: float = 1, **values: object) -> dict:

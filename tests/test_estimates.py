@@ -16,6 +16,8 @@ from fleetmart.schemas import FLIGHTS
 from tests.compare import as_tuples, assert_rows, run_sql
 from tests.rows import at, flight, read_rows, table
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:

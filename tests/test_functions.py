@@ -87,7 +87,7 @@ def test_ids_within_one_edit_cover_each_kind_of_slip(spark):
 
 def test_records_end_only_at_line_ends_outside_quotes(spark):
     cases = {
-        '﻿a,b\r\n\r\n"1\r\n2",3\nx\ry,\n \n': ["a,b", '"1\r\n2",3', "x\ry,", " "],
+        '\ufeffa,b\r\n\r\n"1\r\n2",3\nx\ry,\n \n': ["a,b", '"1\r\n2",3', "x\ry,", " "],
         'a\n5" disk\nb': ["a", '5" disk', "b"],
         "": [],
     }

@@ -12,6 +12,7 @@ from fleetmart.incremental import jobs
 from fleetmart.incremental.facts import IncrementalUtilization, MonthlyLogbookFact, replay_rejects
 from fleetmart.incremental.lookups import AircraftHistory, PersonnelLookup
 from fleetmart.incremental.raw import IncrementalExtract, LatestVersions, WideningTable
+from fleetmart.operators.rows import no_rows
 from fleetmart.schemas import ACTIVITY_TABLES, FLIGHTS, LOGBOOK, LOOKUP_FILES, SOURCE_SCHEMAS
 from fleetmart.sources.batch_tables import BatchTable
 from fleetmart.sources.reject_files import RejectFiles
@@ -77,6 +78,8 @@ def test_merged_increments_equal_a_rebuild(spark, awkward_dir, tmp_path):
     stored.merge(increments[0], 0)
     with stopping_at(BatchTable, "append", call=5):
         stored.merge(increments[1], 1)
+    with pytest.raises(ValueError, match="Increment 1 must be applied before"):
+        stored.merge(increments[2], 2)
     for number in (1, 2, 1, 2):
         IncrementalUtilization(spark, str(tmp_path)).merge(increments[number], number)
     assert_rows(stored.fact.read(), facts.utilization(sources))
@@ -107,6 +110,9 @@ def test_replayed_rejects_enter_the_fact_once(spark, tmp_path):
     stage_fact(UTILIZATION, earlier, dimension_ids(earlier), staging)
     with stopping_at(RejectFiles, "write"):
         replay_rejects(UTILIZATION, dimension_ids(grown), staging)
+    # The worst that a stop can do to the reject files is to leave them empty.
+    nothing = no_rows(spark, read_rejects(UTILIZATION, staging).schema)
+    staging.rejects.write(UTILIZATION.name, UTILIZATION.key_names, nothing)
     for _ in range(2):
         replay_rejects(UTILIZATION, dimension_ids(grown), staging)
         fact = staging.transformed.read_as_stored(UTILIZATION.name)
@@ -136,7 +142,7 @@ def expected_personnel(data_dir: str) -> list[tuple]:
     start = {p: min(places - {None}, default=None) for p, places in listed.items() if p is not None}
     delivered = [r for r in parse_deliveries(data_dir) if {"lookup_key", "airport"} <= set(r)]
     end = start | {r["lookup_key"]: r["airport"] for r in delivered}
-    changed = {person: "unchanged" if end[person] == start[person] else "updated" for person in start}
+    changed = {p: "unchanged" if end[p] == start[p] else "updated" for p in start}
     return [(p, airport, start.get(p), changed.get(p, "inserted")) for p, airport in end.items()]
 
 

@@ -73,6 +73,7 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
+@pytest.mark.usefixtures("scalable_plans")
 def test_every_case_gets_one_estimate_in_range(spark, request, job, folder):
     data_dir = request.getfixturevalue(folder)
     estimate, bounds, statement = CASES[job]

@@ -24,8 +24,9 @@ PERIODS = "key string, id long, start long, end long"
 def random_periods(seed: int, size: int = 600, span: int = 400, longest: int = 30) -> list[tuple]:
     chance = random.Random(seed)
     starts = [chance.randrange(-span, span) for _ in range(size)]
+    keys = ["hot"] * 30 + list("abcdefghij")
     return [
-        (chance.choice(["hot"] * 30 + list("abcdefghij")), n, start, start + chance.randint(1, longest))
+        (chance.choice(keys), n, start, start + chance.randint(1, longest))
         for n, start in enumerate(starts)
     ]
 
@@ -38,9 +39,10 @@ def final_plan(rows) -> str:
 def test_scans_equal_plain_windows(spark):
     chance = random.Random(0)
     keys = ["hot"] * 12 + [None] * 8 + list("abcdefgh")
+    times = [None, *range(9)]
     rows = spark.createDataFrame(
         [
-            (chance.choice(keys), chance.choice([None, *range(9)]), n, chance.choice([None, n % 97]))
+            (chance.choice(keys), chance.choice(times), n, chance.choice([None, n % 97]))
             for n in range(2000)
         ],
         "key string, at int, id long, value long",
@@ -100,8 +102,8 @@ def test_flagging_repeats_shuffles_whole_rows_once(spark):
 
 
 def test_many_copies_are_made_by_many_tasks(spark):
-    counted = spark.createDataFrame([("hot", 400_001), ("one", 1), ("none", 0)], "key string, n long")
-    copies = repeat_rows(counted, F.col("n"))
+    counts = [("hot", 400_001), ("one", 1), ("none", 0)]
+    copies = repeat_rows(spark.createDataFrame(counts, "key string, n long"), F.col("n"))
     assert_rows(copies.groupBy("key").count(), [("hot", 400_001), ("one", 1)])
     largest = copies.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 100_000
@@ -159,7 +161,7 @@ def test_disjoint_parts_cover_each_instant_once(spark):
 
 def test_peak_overlap(spark):
     periods = random_periods(2)
-    load = Counter((key, instant) for key, _, start, end in periods for instant in range(start, end))
+    load = Counter((key, at) for key, _, start, end in periods for at in range(start, end))
     peaks = {}
     for (key, instant), running in sorted(load.items(), key=lambda item: (-item[1], item[0])):
         peaks.setdefault(key, (key, running, instant))
@@ -242,7 +244,8 @@ def test_components_of_long_chains_and_big_stars(spark):
 
 
 @pytest.mark.parametrize(
-    ("damping", "max_edges"), [pytest.param(0.85, 99, id="one_task"), pytest.param(0.3, 0, id="spread")]
+    ("damping", "max_edges"),
+    [pytest.param(0.85, 99, id="one_task"), pytest.param(0.3, 0, id="spread")],
 )
 def test_pagerank_solves_the_stationary_equations(spark, damping, max_edges):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 2), (2, 3, 5), (4, 0, 1)]
@@ -253,4 +256,5 @@ def test_pagerank_solves_the_stationary_equations(spark, damping, max_edges):
     moves /= moves.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(5) - damping * moves.T, np.full(5, (1 - damping) / 5))
     table = materialize(spark.createDataFrame(edges, "source int, target int, weight long"))
-    assert_rows(pagerank(table, damping, max_edges_in_one_task=max_edges), enumerate(exact.tolist()))
+    scores = pagerank(table, damping, max_edges_in_one_task=max_edges)
+    assert_rows(scores, enumerate(exact.tolist()))

@@ -51,7 +51,7 @@ def test_files_that_lack_a_column_are_reported(spark, tmp_path):
 def test_csv_lookups_are_picked_by_header_name(spark, tmp_path):
     aircraft, people = tmp_path / "aircraft.csv", tmp_path / "people.csv"
     aircraft.write_bytes(
-        "﻿manufacturer,serial no.,aircraft_reg_code,aircraft_model\r\n"
+        "\ufeffmanufacturer,serial no.,aircraft_reg_code,aircraft_model\r\n"
         '"Tørvane, Ltd",1,XY-AAA ,"T5 ""Skarv"""\r\n\r\nNA,2,XY-AAB,0940\r\n'.encode()
     )
     people.write_text("reporteurid;airport\n000042;BCN\n000043\n")
@@ -74,7 +74,9 @@ def test_foreign_names_and_types_are_conformed(spark):
     conformed = conform(events, MAINTENANCE)
     assert conformed.columns == ["maintenanceid", "starttime", "duration"]
     assert_rows(conformed, [("7", datetime(2024, 3, 10, 2, 30), 172_800)])
-    reports = spark.sql("SELECT 12.0 AS workorderid, TIMESTAMP_NTZ '2024-01-31 23:00' reportingdate")
+    reports = spark.sql(
+        "SELECT 12.0 AS workorderid, TIMESTAMP_NTZ '2024-01-31 23:00' AS reportingdate"
+    )
     assert_rows(conform(reports, LOGBOOK), [(12, date(2024, 1, 31))])
 
 
@@ -125,7 +127,8 @@ def test_a_database_does_not_print_its_credentials():
 
 
 def test_reject_files_return_any_key_unchanged(spark, tmp_path):
-    keys = ["", " a ", "\t", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "a,b", "#a", "NULL", "é\0"]
+    keys = ["", " a ", "\t", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"']
+    keys += ["a,b", "#a", "NULL", "é\0"]
     schema = "id string, day date, hours double"
     rows = [("id", key, date(2024, 1, 5), 1 / 3) for key in keys]
     checked = spark.createDataFrame(rows, f"failed_key string, {schema}")

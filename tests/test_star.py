@@ -66,9 +66,10 @@ def test_utilization_of_one_day(spark, flights, expected):
 
 def test_a_long_event_counts_once_on_its_first_day(spark):
     events = [event("Revision", hours=240), event("unheard of", starts=30)]
-    fact = facts.utilization(tables(spark, maintenanceevents=events, technicallogbookorders=[report()]))
+    sources = tables(spark, maintenanceevents=events, technicallogbookorders=[report()])
     assert_rows(
-        fact, [(AIRCRAFT_ID, DAY, 1, *[0] * 6), (AIRCRAFT_ID, date(2024, 1, 6), *[0] * 7)]
+        facts.utilization(sources),
+        [(AIRCRAFT_ID, DAY, 1, *[0] * 6), (AIRCRAFT_ID, date(2024, 1, 6), *[0] * 7)],
     )
 
 
@@ -160,7 +161,7 @@ def test_the_audit_finds_every_kind_of_violation(spark):
 
 
 def test_a_refused_row_does_not_use_up_its_key(spark):
-    rows = [("A", "A" * 101, "m"), ("A", "ok", "m"), ("A", "ok", "m"), ("B ", "x", "m"), ("C", "x", "m")]
+    rows = [("A", "A" * 101, "m"), *[("A", "ok", "m")] * 2, ("B ", "x", "m"), ("C", "x", "m")]
     staged = spark.createDataFrame(rows, AIRCRAFT.schema)
     held = spark.createDataFrame([("C", "old", "m")], AIRCRAFT.schema)
     outcomes = ["too_wide", "loaded", "duplicate_key", "padded_key", "duplicate_key"]
