@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import is_true, present
 from fleetmart.functions.times import (
-    MICROS_PER_MINUTE,
+    in_minutes,
     micros_between,
     minutes_between,
     month_key,
     plus_minutes,
-    summable_micros,
+    total_micros,
 )
 from fleetmart.operators.dedup import first_per_id
 from fleetmart.operators.ordering import (
@@ -70,7 +70,7 @@ def route_punctuality(flights: DataFrame) -> DataFrame:
 def delay_causes(flights: DataFrame) -> DataFrame:
     """Each airport's delay codes ranked by minutes lost, with the share lost to them so far."""
     times = ["scheduleddeparture", "actualdeparture"]
-    lost = F.sum(micros_between(*times).cast("decimal(28,0)"))
+    lost = total_micros(micros_between(*times))
     causes = (
         first_per_id(flights, "flightid", "departureairport", "delaycode", *times)
         .where(present("departureairport", "delaycode"))
@@ -90,7 +90,7 @@ def delay_causes(flights: DataFrame) -> DataFrame:
         "departureairport",
         "delaycode",
         "delays",
-        (F.col("lost").cast("double") / MICROS_PER_MINUTE).alias("delayedminutes"),
+        in_minutes("lost").alias("delayedminutes"),
         F.col("place").cast("int"),
         (F.col("so_far").cast("double") / F.col("in_all").cast("double")).alias("cumulative_share"),
     )
@@ -169,7 +169,7 @@ def delay_chains(flights: DataFrame) -> DataFrame:
         *_FLYING_ORDER,
         "delaycode",
         knock_on.alias("knock_on"),
-        summable_micros("scheduleddeparture", "actualdeparture").alias("delay"),
+        micros_between("scheduleddeparture", "actualdeparture").alias("delay"),
     )
     root = F.when(~F.col("knock_on"), F.struct(*_FLYING_ORDER, "delaycode"))
     return (
@@ -182,6 +182,6 @@ def delay_chains(flights: DataFrame) -> DataFrame:
         )
         .agg(
             (F.count("*") + 1).alias("legs"),
-            (F.sum("delay") / MICROS_PER_MINUTE).alias("knock_on_minutes"),
+            in_minutes(total_micros("delay")).alias("knock_on_minutes"),
         )
     )

@@ -7,12 +7,14 @@ from fleetmart.functions.logic import first_label, present
 from fleetmart.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
     day_of,
     from_micros,
+    in_hours,
+    in_minutes,
+    micros_between,
     month_key,
-    summable_micros,
     to_micros,
+    total_micros,
 )
 from fleetmart.operators.dedup import first_per_id
 from fleetmart.operators.intervals import (
@@ -87,7 +89,7 @@ def flights_during_events(flights: DataFrame, events: DataFrame) -> DataFrame:
             "aircraftid",
             "kind",
             F.col("overlapping").alias("flight_count"),
-            (F.col("overlap").cast("double") / MICROS_PER_MINUTE).alias("overlap_minutes"),
+            in_minutes("overlap").alias("overlap_minutes"),
         )
     )
 
@@ -104,7 +106,7 @@ def usage_between_checks(flights: DataFrame, events: DataFrame) -> DataFrame:
         "aircraftid",
         F.col("actualdeparture").alias("at"),
         "flightid",
-        summable_micros("actualdeparture", "actualarrival").alias("flown"),
+        micros_between("actualdeparture", "actualarrival").alias("flown"),
     )
     # A check has no flight id, so it sorts before a flight that leaves at the instant it ends.
     check_end = F.when(~present("flightid"), F.col("at"))
@@ -122,7 +124,7 @@ def usage_between_checks(flights: DataFrame, events: DataFrame) -> DataFrame:
         .agg(
             F.min("next_check").alias("next_check_end"),
             F.count("flightid").alias("flightcycles"),
-            (F.coalesce(F.sum("flown"), F.lit(0.0)) / MICROS_PER_HOUR).alias("flighthours"),
+            in_hours(total_micros("flown")).alias("flighthours"),
         )
     )
 
@@ -167,7 +169,7 @@ def interruption_causes(
             "flightid",
             "aircraftid",
             "nearest.event.*",
-            (F.col("nearest.offset") / MICROS_PER_MINUTE).alias("offset_minutes"),
+            in_minutes("nearest.offset").alias("offset_minutes"),
         )
     )
 

@@ -10,6 +10,9 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# A type in which sums of microseconds neither overflow nor lose digits.
+WIDE_MICROS = "decimal(28,0)"
+
 _EPOCH = "1970-01-01"
 
 
@@ -29,17 +32,26 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Unrounded minutes from `start` to `end`; null if either is missing."""
-    return micros_between(start, end) / MICROS_PER_MINUTE
+    return in_minutes(micros_between(start, end))
 
 
-def summable_micros(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from `start` to `end` in a form that is safe to add up; 0 if either is missing.
+def total_micros(micros: Column | str) -> Column:
+    """The exact sum of whole microseconds; 0 if there are none.
 
-    Sums of fractional hours depend on the order of the rows, which can flip a rounding tie, and
-    sums of longs overflow on a hot key. Whole microseconds in a double add exactly up to 285
-    years, and beyond that only lose their last digits.
+    A sum of fractional hours depends on the order of the rows, which can flip a rounding tie, and
+    a sum of longs overflows on a hot key. So times are added as wide decimals and converted last.
     """
-    return F.coalesce(micros_between(start, end), F.lit(0)).cast("double")
+    return F.coalesce(F.sum(_column(micros).cast(WIDE_MICROS)), F.lit(0))
+
+
+def in_minutes(micros: Column | str) -> Column:
+    """Microseconds as unrounded minutes."""
+    return _column(micros).cast("double") / MICROS_PER_MINUTE
+
+
+def in_hours(micros: Column | str) -> Column:
+    """Microseconds as unrounded hours."""
+    return _column(micros).cast("double") / MICROS_PER_HOUR
 
 
 def to_micros(moment: Column | str) -> Column:

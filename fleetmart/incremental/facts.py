@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.functions.logic import present
-from fleetmart.functions.times import month_key
+from fleetmart.functions.logic import any_of, present
 from fleetmart.operators.rows import no_rows
 from fleetmart.records import Tables
 from fleetmart.schemas import ACTIVITY_TABLES, FLIGHTS, LOGBOOK, MAINTENANCE, SOURCE_SCHEMAS
@@ -17,7 +16,7 @@ from fleetmart.sources import filesystem
 from fleetmart.sources.batch_tables import BatchTable, KeyedTable
 from fleetmart.sources.reject_files import FAILED_KEY
 from fleetmart.sources.scratch import materialize, scratch_scope
-from fleetmart.sources.zones import Staging
+from fleetmart.sources.zones import Staging, table_path
 from fleetmart.star import dimensions, facts, measures
 from fleetmart.star.model import AIRCRAFT, DAYS, REPORTING, UTILIZATION, StarTable
 from fleetmart.star.staging import read_rejects
@@ -42,8 +41,7 @@ class IncrementalUtilization:
             name: BatchTable(spark, f"{folder}/{name}", rows.schema)
             for name, rows in self._summaries(nothing).items()
         }
-        keys = self._ledgers["totals"].schema()[: len(UTILIZATION.key)]
-        self._rejected = BatchTable(spark, f"{folder}/rejected", keys.add(FAILED_KEY, "string"))
+        self._rejected = BatchTable(spark, f"{folder}/rejected", self._ledgers["totals"].schema())
 
     def merge(self, tables: Tables, increment: int) -> None:
         """Apply new flights, maintenance and logbook rows.
@@ -60,25 +58,30 @@ class IncrementalUtilization:
             self._spark,
             [partial(self._ledgers[name].append, rows, increment) for name, rows in entries],
         )
-        keys = UTILIZATION.key_names
-        totals = self._ledgers["totals"]
-        affected = totals.read_batch(increment).select(*keys).union(self.rejected().select(*keys))
-        days = measures.add_totals(totals.read().join(affected, keys, "left_semi"))
         known = {
             AIRCRAFT.name: self._ledgers["aircraft"].read(),
             DAYS.name: dimensions.days_within(self._ledgers["bounds"].read()),
         }
         with scratch_scope(self._spark):
-            checked = facts.check_keys(measures.as_measures(days), UTILIZATION, known)
-            checked = materialize(checked)
-            rejects = checked.where(present(FAILED_KEY)).select(*keys, FAILED_KEY)
-            self._rejected.append(rejects, increment)
-            self.fact.upsert(facts.fit_measures(facts.accepted(checked), UTILIZATION), increment)
+            checked = materialize(facts.check_keys(self._affected(increment), UTILIZATION, known))
+            self._rejected.append(checked.where(present(FAILED_KEY)).drop(FAILED_KEY), increment)
+            days = measures.as_measures(facts.accepted(checked))
+            self.fact.upsert(facts.fit_measures(days, UTILIZATION), increment)
 
     def rejected(self) -> DataFrame:
-        """The aircraft-days that wait for their aircraft or day to become known."""
+        """The exact totals of the aircraft-days that wait for their aircraft or day to be known."""
         return self._rejected.read_batch(self.fact.last_batch())
 
+    def _affected(self, increment: int) -> DataFrame:
+        """The whole totals of the aircraft-days that an increment touches or may let in."""
+        keys, totals = UTILIZATION.key_names, self._ledgers["totals"]
+        touched = totals.read_batch(increment).select(*keys)
+        # As a constant, the increment's first day lets the scan skip all older history.
+        first_day = touched.agg(F.min("timeid").cast("string")).first()[0]
+        recent = totals.read().where(F.col("timeid") >= F.lit(first_day).cast("date"))
+        updated = measures.add_totals(recent.join(touched, keys, "left_semi"))
+        return updated.unionByName(self.rejected().join(touched, keys, "left_anti"))
+
     @staticmethod
     def _summaries(tables: Tables) -> Tables:
         flights, events, logbook = tables[FLIGHTS], tables[MAINTENANCE], tables[LOGBOOK]
@@ -97,7 +100,7 @@ class MonthlyLogbookFact:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.path = table_path(folder, REPORTING.name)
 
     def build(self, logbook: DataFrame) -> None:
         """Replace the whole fact."""
@@ -109,7 +112,9 @@ class MonthlyLogbookFact:
         malformed = sorted(month for month in months if not _MONTH_KEY.fullmatch(month))
         if malformed:
             raise ValueError(f"Months must be given as yyyy-MM, unlike {malformed}.")
-        reports = logbook.where(month_key("reportingdate").isin(*months))
+        firsts = [F.lit(f"{month}-01").cast("date") for month in sorted(months)]
+        day = F.col("reportingdate")
+        reports = logbook.where(any_of(day.between(first, F.last_day(first)) for first in firsts))
         with scratch_scope(self._spark):
             rows = materialize(facts.reporting(reports).withColumn("rebuilt", F.lit(True)))
             self._write(rows, "dynamic")
@@ -117,16 +122,16 @@ class MonthlyLogbookFact:
             filled = {row.monthid for row in rows.select("monthid").distinct().collect()}
             for month in months - filled:
                 nothing = no_rows(self._spark, rows.drop("monthid").schema)
-                nothing.write.parquet(f"{self._folder}/monthid={month}", "overwrite")
+                nothing.write.parquet(f"{self.path}/monthid={month}", "overwrite")
 
     def read(self) -> DataFrame:
         """The stored fact."""
         schema = REPORTING.schema.add("rebuilt", "boolean")
-        return self._spark.read.schema(schema).parquet(self._folder).select(*schema.names)
+        return self._spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._folder, "overwrite", partitionBy="monthid")
+        writer.parquet(self.path, "overwrite", partitionBy="monthid")
 
 
 def replay_rejects(fact: StarTable, known: Tables, staging: Staging) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import one_if, present
-from fleetmart.functions.times import MICROS_PER_HOUR, day_of, summable_micros
+from fleetmart.functions.times import day_of, in_hours, micros_between, total_micros
 from fleetmart.learning.logistic import fit_probability
 from fleetmart.operators.joins import lookup_join
 from fleetmart.operators.rows import sums, union_all
@@ -79,13 +79,13 @@ def usage_profiles(flights: DataFrame, profiles: int = 4, min_flights: int = 20)
         .groupBy("aircraftid", day_of("actualdeparture").alias("day"))
         .agg(
             F.count("*").alias("flights"),
-            F.sum(summable_micros("actualdeparture", "actualarrival")).alias("flown"),
+            total_micros(micros_between("actualdeparture", "actualarrival")).alias("flown"),
             F.count_if(is_delayed()).alias("delays"),
         )
         .groupBy("aircraftid")
         .agg(
             F.sum("flights").alias("all_flights"),
-            (F.sum("flown") / F.sum("flights") / MICROS_PER_HOUR).alias("mean_hours"),
+            (in_hours(F.sum("flown")) / F.sum("flights")).alias("mean_hours"),
             (F.count("*") / span).alias("active_share"),
             (F.sum("delays") / F.sum("flights")).alias("delay_share"),
         )
@@ -126,7 +126,7 @@ def unusual_days(fact: DataFrame, fleet: DataFrame, places: int = 25) -> DataFra
     in_all = F.sum("count").over(whole)
     at_most = F.sum("count").over(whole.orderBy("value"))
     at_least = in_all - at_most + F.col("count")
-    histograms = (
+    histograms = materialize(
         values.groupBy(*kind, "measure", "value")
         .count()
         .withColumn("surprise", F.log(in_all / F.least(at_most, at_least)))

@@ -48,7 +48,7 @@ def delay_probabilities(flights: DataFrame, cutoff: date) -> DataFrame:
 
     cases = planned
     for group in groups:
-        record = (
+        record = materialize(
             planned.where(is_past)
             .groupBy(group)
             .agg(F.count("*").alias("seen"), F.count_if("delayed").alias("late"))
@@ -97,7 +97,7 @@ def duration_estimates(flights: DataFrame, cutoff: date) -> DataFrame:
     past = timed.where(_is_past(cutoff))
     usual = _whole_median(F.col("actual_minutes"), _LONGEST_FLIGHT_MINUTES)
     trusted = F.count("*") >= _MIN_ROUTE_FLIGHTS
-    routes = past.groupBy(*route).agg(F.when(trusted, usual).alias("usual"))
+    routes = materialize(past.groupBy(*route).agg(F.when(trusted, usual).alias("usual")))
     percent_used = 100 * F.col("actual_minutes") / F.col("scheduled_minutes")
     usual_percent = F.coalesce(past.select(_whole_median(percent_used, 1000)).scalar(), F.lit(100))
     estimate = F.coalesce("usual", F.col("scheduled_minutes") * usual_percent / 100)

@@ -11,12 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.functions.times import WIDE_MICROS
 from fleetmart.operators.ordering import max_before, min_after, running_sum, scan_in_order
 from fleetmart.operators.rows import as_rows, union_all
 
-# Running sums of instants overflow a long, and their differences must be exact.
-_WIDE_INTEGER = "decimal(28,0)"
-
 
 def disjoint_parts(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Periods that cover the same time as the given ones of each key, but no instant twice."""
@@ -62,7 +60,7 @@ def overlap_totals(periods: DataFrame, others: DataFrame, keys: Sequence[str]) -
             others.select(*keys, _tiebreak(others), changes),
         ]
     )
-    at, side = F.col("_at").cast(_WIDE_INTEGER), F.col("_side")
+    at, side = F.col("_at").cast(WIDE_MICROS), F.col("_side")
     scanned = scan_in_order(
         timeline,
         keys,

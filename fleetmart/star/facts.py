@@ -13,6 +13,8 @@ from fleetmart.star.dimensions import dimension_ids
 from fleetmart.star.measures import daily_measures, monthly_reports
 from fleetmart.star.model import AIRCRAFT, DAYS, REPORTING, UTILIZATION, Field, StarTable
 
+_LEAST_INTEGER = -(2**31)
+
 
 def unrounded(fact: StarTable, tables: Tables) -> DataFrame:
     """A fact's rows as the sources give them, before key checks, rounding and caps."""
@@ -41,8 +43,13 @@ def rounded(measure: Field) -> Column:
 
 
 def stored(measure: Field) -> Column:
-    """A measure as the warehouse holds it: rounded, then capped from above only."""
-    return F.least(rounded(measure), F.lit(measure.cap)).cast(measure.kind)
+    """A measure as the warehouse holds it: rounded, then capped from above only.
+
+    A negative value that not even an integer can hold becomes the least integer. So one absurd
+    time is left for the constraint audit to find, and does not stop a run or a stream.
+    """
+    capped = F.least(rounded(measure), F.lit(measure.cap))
+    return F.greatest(capped, F.lit(_LEAST_INTEGER)).cast(measure.kind)
 
 
 def fit_measures(rows: DataFrame, fact: StarTable) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import (
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
     day_ceiling,
     day_of,
+    in_hours,
+    in_minutes,
+    micros_between,
     month_key,
-    summable_micros,
+    total_micros,
 )
-from fleetmart.operators.rows import sums
 from fleetmart.records import (
     SCHEDULED_KINDS,
     UNSCHEDULED_KINDS,
@@ -66,8 +66,12 @@ def daily_totals(flights: DataFrame, events: DataFrame) -> DataFrame:
 
 def add_totals(totals: DataFrame) -> DataFrame:
     """Combine partial `daily_totals` into one row per aircraft and day."""
+
+    def total(name: str) -> Column:
+        return (total_micros(name) if name.endswith("_micros") else F.sum(name)).alias(name)
+
     amounts = [name for name in totals.columns if name not in UTILIZATION.key_names]
-    return totals.groupBy(*UTILIZATION.key_names).agg(*sums(amounts))
+    return totals.groupBy(*UTILIZATION.key_names).agg(*map(total, amounts))
 
 
 def as_measures(totals: DataFrame, *extra: Column) -> DataFrame:
@@ -110,13 +114,13 @@ def _aircraft_day(moment: str) -> list[Column]:
 
 def _flight_amounts() -> dict[str, Column]:
     """Times count as recorded, even if negative or on a cancelled flight."""
-    delay = summable_micros("scheduleddeparture", "actualdeparture")
+    delay = F.when(is_delayed(), micros_between("scheduleddeparture", "actualdeparture"))
     return {
-        "flight_micros": summable_micros("actualdeparture", "actualarrival"),
+        "flight_micros": F.coalesce(micros_between("actualdeparture", "actualarrival"), F.lit(0)),
         "flightcycles": one_if(~is_cancelled()),
         "cancellations": one_if(is_cancelled()),
         "delays": one_if(is_delayed()),
-        "delay_micros": F.when(is_delayed(), delay).otherwise(0.0),
+        "delay_micros": F.coalesce(delay, F.lit(0)),
     }
 
 
@@ -131,7 +135,7 @@ def _event_amounts() -> dict[str, Column]:
 
 def _measure(name: str) -> Column:
     if name == "flighthours":
-        return (F.col("flight_micros") / MICROS_PER_HOUR).alias(name)
+        return in_hours("flight_micros").alias(name)
     if name == "delayedminutes":
-        return (F.col("delay_micros") / MICROS_PER_MINUTE).alias(name)
+        return in_minutes("delay_micros").alias(name)
     return F.col(name)

@@ -90,13 +90,13 @@ def test_a_backfill_touches_only_its_months_and_can_empty_one(spark, tmp_path):
     february = report(reportingdate=date(2024, 2, 29))
     fact = MonthlyLogbookFact(spark, str(tmp_path))
     fact.build(table(spark, LOGBOOK, [december, january]))
-    untouched = files_in(tmp_path / "monthid=2023-12")
+    untouched = files_in(Path(fact.path, "monthid=2023-12"))
     corrected = table(spark, LOGBOOK, [december, december, february])
     for _ in range(2):
         fact.backfill(corrected, ["2024-01", "2024-02"])
         stored = fact.read().select("monthid", "counter", "rebuilt")
         assert_rows(stored, [("2023-12", 1, False), ("2024-02", 1, True)])
-    assert untouched and untouched == files_in(tmp_path / "monthid=2023-12")
+    assert untouched and untouched == files_in(Path(fact.path, "monthid=2023-12"))
     with pytest.raises(ValueError, match="yyyy-MM"):
         fact.backfill(corrected, ["../2024-01"])
 

@@ -1,6 +1,6 @@
 """Dimensions, facts and constraints on cases that were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -57,6 +57,19 @@ NOT_FLOWN = {"actualdeparture": None, "actualarrival": None}
         pytest.param(
             [flight(actualarrival=at(-192))], {"flighthours": -200}, id="no_cap_from_below"
         ),
+        pytest.param(
+            [
+                flight(actualarrival=datetime(2900, 1, 1, 0, 0, 0, 1)),
+                flight(8, 10.5, actualdeparture=datetime(2900, 1, 1)),
+            ],
+            {"flighthours": 3},
+            id="a_microsecond_survives_centuries",
+        ),
+        pytest.param(
+            [flight(actualdeparture=datetime(1024, 1, 1), delaycode="41")] * 5,
+            {"delayedminutes": -(2**31)},
+            id="beyond_any_integer",
+        ),
     ],
 )
 def test_utilization_of_one_day(spark, flights, expected):
