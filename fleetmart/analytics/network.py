@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import present
 from fleetmart.functions.times import month_key, plus_minutes
 from fleetmart.operators.dedup import first_per_id
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
 from fleetmart.operators.pagerank import pagerank
 from fleetmart.operators.rows import as_rows, sums
+from fleetmart.operators.skew import hot_keys
 from fleetmart.records import is_cancelled
 from fleetmart.sources.scratch import materialize
 
@@ -58,6 +59,8 @@ def earliest_arrivals(flights: DataFrame) -> DataFrame:
     busiest = F.min_by("departureairport", F.struct(-F.col("flights"), "departureairport"))
     hub = F.lit(departures.agg(busiest).first()[0]).cast("string")
     legs = legs.where(F.col("arrivalairport") != hub)
+    origin = ["monthid", "departureairport"]
+    busy = hot_keys(legs, origin)
 
     best = _improved(_offers(legs.where(F.col("departureairport") == hub)))
     while not best.where("is_new").isEmpty():
@@ -66,7 +69,7 @@ def earliest_arrivals(flights: DataFrame) -> DataFrame:
             F.col("airport").alias("departureairport"),
             plus_minutes("earliest_arrival", MIN_CONNECTION_MINUTES).alias("ready"),
         )
-        onward = lookup_join(legs, ready, ["monthid", "departureairport"], "inner")
+        onward = salted_join(legs, ready, origin, "inner", busy)
         offers = _offers(onward.where(F.col("scheduleddeparture") >= F.col("ready")))
         best = _improved(offers.unionByName(best.withColumn("is_new", F.lit(False))))
     return best.select("monthid", "airport", hub.alias("hub"), "earliest_arrival")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import is_true, ratio
 from fleetmart.functions.times import month_key, year_of_month
 from fleetmart.operators.daily import fill_missing_days
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
 from fleetmart.operators.rows import sums, union_all
+from fleetmart.operators.skew import hot_keys
 from fleetmart.sources.scratch import materialize
 from fleetmart.star.dimensions import with_aircraft_type
 from fleetmart.star.model import UTILIZATION
@@ -148,10 +149,11 @@ def reliability_alerts(fact: DataFrame, fleet: DataFrame, deviations: float = 2)
             "aircraftid", "monthid", "manufacturer", "model", rate.alias("event_rate")
         )
     )
+    hot = hot_keys(rates, group)
     centres = rates.groupBy(*group).agg(F.percentile_approx("event_rate", 0.5).alias("centre"))
     offset = F.col("event_rate") - F.col("centre")
     totals = (
-        lookup_join(rates, centres, group)
+        salted_join(rates, centres, group, hot=hot)
         .groupBy(*group, "centre")
         .agg(
             (F.count("*") - 1).alias("peers"),
@@ -164,7 +166,7 @@ def reliability_alerts(fact: DataFrame, fleet: DataFrame, deviations: float = 2)
     variance = (F.col("squares") - offset * offset - peers * mean * mean) / (peers - 1)
     level = F.col("centre") + mean + deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))
     return (
-        lookup_join(rates, totals, group)
+        salted_join(rates, totals, group, hot=hot)
         .select(*rates.columns, "peers", F.when(peers >= 2, level).alias("alert_level"))
         .withColumn("alert", is_true(F.col("event_rate") - F.col("alert_level") > _ALERT_MARGIN))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import day_of, in_hours, micros_between, total_micros
 from fleetmart.learning.logistic import fit_probability
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
 from fleetmart.operators.rows import sums, union_all
 from fleetmart.records import flown_flights, is_delayed
 from fleetmart.session import side_by_side
@@ -137,7 +137,7 @@ def unusual_days(fact: DataFrame, fleet: DataFrame, places: int = 25) -> DataFra
     score = F.sum(F.col("surprise").cast("decimal(8,6)")).cast("double")
     ranking = Window.partitionBy(*kind).orderBy(F.desc("score"), *keys)
     return (
-        lookup_join(values, histograms, [*kind, "measure", "value"])
+        salted_join(values, histograms, [*kind, "measure", "value"])
         .groupBy(*kind, *keys)
         .agg(score.alias("score"), standout.alias("standout"))
         .withColumn("place", F.row_number().over(ranking))

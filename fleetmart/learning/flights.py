@@ -14,7 +14,8 @@ from fleetmart.functions.times import day_of, minutes_between, wall_clock
 from fleetmart.learning.logistic import fit_probability
 from fleetmart.operators.daily import fill_missing_days
 from fleetmart.operators.dedup import first_per_id
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
+from fleetmart.operators.skew import hot_keys
 from fleetmart.records import is_cancelled, is_delayed
 from fleetmart.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def delay_probabilities(flights: DataFrame, cutoff: date) -> DataFrame:
         late = F.col("late") - one_if(is_past & F.col("delayed")) + _PRIOR_FLIGHTS * overall
         seen = F.col("seen") - one_if(is_past) + _PRIOR_FLIGHTS
         rate = F.coalesce(late / seen, F.lit(overall))
-        cases = lookup_join(cases, record, [group])
+        cases = salted_join(cases, record, [group], hot=hot_keys(planned, [group]))
         cases = cases.withColumn(f"{group}_odds", F.log(rate / (1 - rate))).drop("seen", "late")
 
     hour = F.hour("scheduleddeparture")
@@ -101,7 +102,7 @@ def duration_estimates(flights: DataFrame, cutoff: date) -> DataFrame:
     percent_used = 100 * F.col("actual_minutes") / F.col("scheduled_minutes")
     usual_percent = F.coalesce(past.select(_whole_median(percent_used, 1000)).scalar(), F.lit(100))
     estimate = F.coalesce("usual", F.col("scheduled_minutes") * usual_percent / 100)
-    return lookup_join(timed.where(~_is_past(cutoff)), routes, route).select(
+    return salted_join(timed.where(~_is_past(cutoff)), routes, route).select(
         "flightid", "scheduled_minutes", "actual_minutes", estimate.alias("predicted_minutes")
     )
 

@@ -43,28 +43,20 @@ def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The firsts are matched by position, which is unique once copies are counted, so whole rows
     are shuffled once and never by the possibly skewed key.
     """
-    firsts = rows.groupBy(*keys).agg(F.min(source_order(rows)).alias("_first")).select("_first")
-    return (
-        _distinct_rows(rows)
-        .join(firsts, F.col("_position") == F.col("_first"), "left")
-        .select("_row.*", "copies", F.col("_first").isNotNull().alias("is_first"))
+    position = source_order(rows)
+    distinct = rows.groupBy(position.alias("_position")).agg(
+        F.first(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("copies")
+    )
+    firsts = rows.groupBy(*keys).agg(F.min(position).alias("_first")).select("_first")
+    return distinct.join(firsts, F.col("_position") == F.col("_first"), "left").select(
+        "_row.*", "copies", F.col("_first").isNotNull().alias("is_first")
     )
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with `flag` false on one copy of each key's first row and true on the others."""
-    # Both halves read `copies`, so that pruning leaves them the same shuffle and Spark reuses it.
-    originals = count_copies(rows, keys).where(F.col("copies") > 0)
-    copies = repeat_rows(_distinct_rows(rows), F.col("copies") - 1)
-    return originals.select(*rows.columns, (~F.col("is_first")).alias(flag)).unionByName(
-        copies.select("_row.*", F.lit(True).alias(flag))
-    )
-
-
-def _distinct_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(source_order(rows).alias("_position")).agg(
-        F.first(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("copies")
-    )
+    restored = repeat_rows(count_copies(rows, keys), F.col("copies"))
+    return restored.select(*rows.columns, (F.col("is_copy") | ~F.col("is_first")).alias(flag))
 
 
 def _others(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import present
 from fleetmart.operators.intervals import surrounding_marks
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
 from fleetmart.operators.ordering import PIECE, Ordering
 from fleetmart.sources.scratch import materialize
 
@@ -82,7 +82,7 @@ def _entry_times(pieces: DataFrame, key: str, most_pieces: int) -> DataFrame:
         ahead = jumps.join(path, [key, "free"]).select(key, F.col("exit").alias("free"))
         path = materialize(path.unionByName(ahead))
         if remaining:
-            doubled = lookup_join(jumps, jumps.toDF(key, "exit", "beyond"), [key, "exit"], "inner")
+            doubled = salted_join(jumps, jumps.toDF(key, "exit", "beyond"), [key, "exit"], "inner")
             jumps = materialize(doubled.select(key, "free", F.col("beyond").alias("exit")))
     return links.join(path, [key, "free"]).select(key, PIECE, "free")
 

@@ -1,14 +1,17 @@
 """Many-to-one joins that tolerate hot keys."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import present
 from fleetmart.operators.rows import shuffle_partitions
+from fleetmart.operators.skew import hot_keys, key_hash
 from fleetmart.sources.scratch import materialize
 
+_SAMPLES_PER_SALT = 4
 _LARGE_GROUPS_PER_TASK = 4
 _MAX_LARGE_GROUPS = 50_000
 
@@ -29,6 +32,32 @@ def lookup_join(
     return rows.join(known, same_key, how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    keyed: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Sequence[Row] | None = None,
+) -> DataFrame:
+    """A `lookup_join` for rows that are not aggregated, which divides hot keys by itself.
+
+    The `hot` keys are by default found in `rows`, which should then be a stored table. Their rows
+    are salted by the task that reads them, which spreads even identical rows and is the same when
+    a task is retried. Only their rows of `keyed` are repeated, once per salt. A key gets salts in
+    proportion to its sampled rows, so the size of the sample bounds these repeats.
+    """
+    keys_by_salts = defaultdict(list)
+    for key in hot_keys(rows, keys) if hot is None else hot:
+        keys_by_salts[2 ** (key.samples // _SAMPLES_PER_SALT).bit_length()].append(key.key_hash)
+    if not keys_by_salts:
+        return lookup_join(rows, keyed, keys, how)
+    tiers = [F.when(key_hash(keys).isin(hashes), n) for n, hashes in keys_by_salts.items()]
+    salts = F.coalesce(*tiers, F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def flag_known(rows: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether the row's `key` is among the values of `ids.id`, which may repeat."""
     known = ids.select(F.col("id").alias(key)).distinct().withColumn(flag, F.lit(True))

@@ -15,20 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetmart.functions.logic import one_if
-from fleetmart.operators.rows import shuffle_partitions
+from fleetmart.operators.skew import hot_keys, key_hash
 from fleetmart.sources.scratch import materialize
 
-# Session setting: the average size below which cutting a key costs more than it saves.
-MIN_PIECE_ROWS_SETTING = "spark.fleetmart.minPieceRows"
-_DEFAULT_MIN_PIECE_ROWS = 5000
-
 PIECE = "_piece"
 
 # The sample is bounded, and with it the number of pieces, whose summaries are broadcast.
-_MAX_SAMPLES = 200_000
-_SAMPLES_PER_TASK = 32
-# A key is hot from half the rows that a task gets in an even shuffle, and a piece is an eighth.
-_SAMPLES_OF_A_HOT_KEY = 16
 _SAMPLES_PER_PIECE = 4
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -101,11 +93,12 @@ class Ordering:
         self._rows = rows
         self._keys = list(keys)
         self._order = list(order)
-        self._key_hash = F.xxhash64(*keys)
-        self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
+        self._position = F.struct(key_hash(keys).alias("_key_hash"), *order)
+        sampled = F.sort_array(F.collect_set(self._position))
+        as_json = F.transform(sampled, lambda position: F.to_json(position, _JSON_OPTIONS))
         self._cuts_by_key = {
-            key: positions[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]
-            for key, positions in self._sample_hot_keys()
+            hot.key_hash: hot.positions[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]
+            for hot in hot_keys(rows, keys, as_json.alias("positions"))
         }
         self._cuts = [cut for key in sorted(self._cuts_by_key) for cut in self._cuts_by_key[key]]
 
@@ -117,7 +110,7 @@ class Ordering:
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is cut into pieces."""
-        return self._key_hash.isin(*self._cuts_by_key)
+        return key_hash(self._keys).isin(*self._cuts_by_key)
 
     def pieces(self) -> DataFrame:
         """The rows with the number of their piece, which never falls along a key's order.
@@ -151,28 +144,6 @@ class Ordering:
             .drop(PIECE, "_carried_to", "_carried")
         )
 
-    def _sample_hot_keys(self) -> list[tuple[int, list[str]]]:
-        """The hash of each hot key, and the sampled positions of its rows, in order, as JSON."""
-        settings = self._rows.sparkSession.conf
-        min_piece_rows = int(settings.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
-        row_count = self._rows.count()
-        samples = min(
-            _SAMPLES_PER_TASK * shuffle_partitions(self._rows),
-            _SAMPLES_PER_PIECE * row_count // max(min_piece_rows, _SAMPLES_PER_PIECE),
-            _MAX_SAMPLES,
-        )
-        if samples < _SAMPLES_OF_A_HOT_KEY:
-            return []
-        return (
-            self._rows.select(self._position.alias("position"))
-            .sample(fraction=samples / row_count, seed=0)
-            .groupBy("position._key_hash")
-            .agg(F.sort_array(F.collect_set("position")).alias("positions"))
-            .where(F.size("positions") >= _SAMPLES_OF_A_HOT_KEY)
-            .select("_key_hash", F.transform("positions", lambda p: F.to_json(p, _JSON_OPTIONS)))
-            .collect()
-        )
-
     def _within(self, keys: Sequence[str], scans: dict[str, Scan]) -> dict[str, Column]:
         return {n: scan.within(_window(keys, self._order, scan)) for n, scan in scans.items()}
 

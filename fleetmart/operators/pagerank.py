@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
+from fleetmart.operators.skew import hot_keys
 from fleetmart.sources.scratch import materialize
 
 # Up to this many edges, one task iterates faster than a cluster can schedule the steps.
@@ -37,12 +38,14 @@ def pagerank(
 def _visits(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     chance = damping * F.col("weight") / F.col("outflow")
-    moves = materialize(lookup_join(edges, outflow, ["source"]).withColumn("chance", chance))
+    hubs = hot_keys(edges, ["source"])
+    moves = salted_join(edges, outflow, ["source"], hot=hubs)
+    moves = materialize(moves.select("source", "target", chance.alias("chance")))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     starts = visits = materialize(nodes.withColumn("visits", F.lit(1.0)))
     for _ in range(steps):
         leaving = visits.withColumnRenamed("node", "source")
-        arriving = lookup_join(moves, leaving, ["source"]).select(
+        arriving = salted_join(moves, leaving, ["source"], hot=hubs).select(
             F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
         )
         visits = materialize(

@@ -42,18 +42,26 @@ def as_rows(lines: Iterable[Mapping[str, object]]) -> Column:
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row as often as `times` says, which undoes a count of identical rows.
+    """Each row as often as `times` says, with `is_copy` true on all but its first occurrence.
 
-    The copies are made in blocks that are spread over the cluster first, so a row with billions
-    of copies is neither held in one array nor written by one task.
+    This undoes a count of identical rows. One block of copies is made in place. Further blocks are
+    first spread over the cluster, so a row with billions of copies is neither held in one array
+    nor written by one task.
     """
     size = F.lit(_COPIES_PER_BLOCK)
-    return (
-        rows.where(times > 0)
-        .withColumn("_made", F.explode(F.sequence(F.lit(0), times - 1, size)))
+
+    def block(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.least(size, count)))
+
+    in_place = rows.where(times > 0).withColumn("_number", block(times))
+    spread = (
+        rows.where(times > size)
+        .withColumn("_made", F.explode(F.sequence(size, times - 1, size)))
         .repartition(shuffle_partitions(rows), "_made", *rows.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(size, times - F.col("_made")))))
-        .drop("_made", "_copy")
+        .withColumn("_number", block(times - F.col("_made")))
+    )
+    return in_place.select(*rows.columns, (F.col("_number") > 1).alias("is_copy")).unionByName(
+        spread.select(*rows.columns, F.lit(True).alias("is_copy"))
     )
 
 

@@ -7,7 +7,7 @@ from fleetmart.functions import flight_ids
 from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import month_key
 from fleetmart.operators.components import component_roots
-from fleetmart.operators.joins import lookup_join, with_group_totals
+from fleetmart.operators.joins import lookup_join, salted_join, with_group_totals
 from fleetmart.operators.ordering import scan_in_order
 from fleetmart.operators.rows import as_rows, union_all
 from fleetmart.quality.rulebook import (
@@ -115,7 +115,7 @@ def duplicate_clusters(flights: DataFrame) -> DataFrame:
         )
     )
     roots = component_roots(records.select("node", "parent").where(F.col("node") > F.col("parent")))
-    members = lookup_join(records.drop("parent"), roots, ["node"]).select(
+    members = salted_join(records.drop("parent"), roots, ["node"]).select(
         "src_seq", "flightid", F.coalesce("parent", "node").alias("cluster_id")
     )
     return with_group_totals(materialize(members), ["cluster_id"], min_rows=2).select(

@@ -11,7 +11,7 @@ from fleetmart.functions.flight_ids import id_date, id_destination, id_origin, i
 from fleetmart.functions.logic import is_true, present
 from fleetmart.functions.times import MICROS_PER_HOUR, day_of, micros_between
 from fleetmart.operators.dedup import flag_repeats, source_order
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
 from fleetmart.operators.ordering import Ordering, Scan, previous_row
 from fleetmart.operators.rows import union_all
 from fleetmart.quality.rules import FAILED_RULE, Rule
@@ -254,7 +254,7 @@ def _with_flight_delayed(rows: DataFrame, tables: Tables) -> DataFrame:
     flights = tables[FLIGHTS]
     delayed = is_delayed() if "delaycode" in flights.columns else F.lit(False)
     first = F.min_by(delayed, source_order(flights)).alias("flight_delayed")
-    return lookup_join(rows, flights.groupBy("flightid").agg(first), ["flightid"])
+    return salted_join(rows, flights.groupBy("flightid").agg(first), ["flightid"])
 
 
 def _with_previous_survivor(rows: DataFrame, _: Tables) -> DataFrame:

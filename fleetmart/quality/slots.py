@@ -30,7 +30,7 @@ def overlaps(slots: DataFrame) -> DataFrame:
     )
     ordering = Ordering(distinct, [_AIRCRAFT], [_DEPARTURE, "open_ended", _ARRIVAL])
     originals = ordering.scan(previous=previous_schedule())
-    copies = repeat_rows(distinct, F.col("count") - 1)
+    copies = repeat_rows(distinct, F.col("count") - 1).drop("is_copy")
     return (
         originals.unionByName(copies.withColumn("previous", F.struct(_DEPARTURE, _ARRIVAL)))
         .where(overlaps_previous())

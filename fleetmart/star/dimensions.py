@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import first_label, present
 from fleetmart.functions.times import day_ceiling, day_of, month_key
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import lookup_join, salted_join
 from fleetmart.operators.rows import union_all
 from fleetmart.records import REPORTER_ROLES, Tables, event_end
 from fleetmart.schemas import AIRCRAFT_LOOKUP, FLIGHTS, LOGBOOK, MAINTENANCE, PERSONNEL_LOOKUP
@@ -161,7 +161,7 @@ def _reporters(logbook: DataFrame) -> DataFrame:
 
 
 def _described(members: DataFrame, lookup: DataFrame) -> DataFrame:
-    """A left join on `id` in two halves, as Spark cannot split a hot key on its optional side."""
-    matched = lookup_join(lookup, members, ["id"], "inner")
+    """A left join on `id` in two halves, as a hot key on its optional side cannot be divided."""
+    matched = salted_join(lookup, members, ["id"], "inner")
     unmatched = members.join(lookup.select("id").distinct(), "id", "left_anti")
     return union_all([matched, unmatched])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import MICROS_PER_HOUR, to_micros
 from fleetmart.operators.intervals import sums_within
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
 from fleetmart.operators.rows import union_all
 from fleetmart.quality.rulebook import flight_rules
 from fleetmart.quality.rules import judge, kept, rejected
@@ -87,11 +87,11 @@ def _recounted(new: DataFrame, logged: DataFrame, reach: int) -> DataFrame:
     waiting = nearby.where(~is_flight & at.between(first - reach, last + reach))
     ids = waiting.select("flightid").distinct().join(new.select("flightid").distinct(), "flightid")
 
-    affected = lookup_join(waiting, ids, ["flightid"], "left_semi")
+    affected = salted_join(waiting, ids, ["flightid"], "left_semi")
     ranges = affected.unionByName(new.where(~present("flightid"))).select(
         "src_seq", "flightid", (at - reach).alias("start"), (at + reach).alias("end")
     )
-    reports = lookup_join(nearby.where(is_flight), ids, ["flightid"], "left_semi")
+    reports = salted_join(nearby.where(is_flight), ids, ["flightid"], "left_semi")
     points = reports.distinct().withColumn("matches", F.lit(1))
     status = (
         F.when(F.col("matches") == 0, "unmatched")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.operators.ordering import MIN_PIECE_ROWS_SETTING
+from fleetmart.operators.skew import MIN_HOT_ROWS_SETTING
 from fleetmart.session import start_session
 from fleetmart.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
@@ -58,9 +58,9 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None
 
 
 @pytest.fixture
-def small_pieces(settings: Callable[[dict[str, object]], None]) -> None:
-    """Have hot keys cut into pieces even in tiny tables."""
-    settings({MIN_PIECE_ROWS_SETTING: 1})
+def tiny_hot_keys(settings: Callable[[dict[str, object]], None]) -> None:
+    """Have hot keys divided even in tiny tables."""
+    settings({MIN_HOT_ROWS_SETTING: 1})
 
 
 @pytest.fixture

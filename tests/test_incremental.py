@@ -158,7 +158,7 @@ def test_personnel_merge(spark, request, folder):
     assert_rows(jobs.personnel_lookup_upsert(spark, data_dir), expected_personnel(data_dir))
 
 
-@pytest.mark.usefixtures("small_pieces")
+@pytest.mark.usefixtures("tiny_hot_keys")
 def test_lookups_ignore_the_order_and_repetition_of_deliveries(spark, awkward_dir, tmp_path):
     source = Zone(spark, awkward_dir)
     history = AircraftHistory(spark, str(tmp_path / "aircraft"))

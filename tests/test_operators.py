@@ -16,7 +16,7 @@ from fleetmart.operators.rows import label_changes, repeat_rows
 from fleetmart.sources.scratch import materialize
 from tests.compare import assert_rows
 
-pytestmark = pytest.mark.usefixtures("small_pieces")
+pytestmark = pytest.mark.usefixtures("tiny_hot_keys")
 
 PERIODS = "key string, id long, start long, end long"
 
@@ -96,8 +96,8 @@ def test_one_copy_of_each_first_row_is_no_repeat(spark, position):
 
 
 def test_flagging_repeats_shuffles_whole_rows_once(spark):
-    records = spark.range(100).selectExpr("id AS src_seq", "id % 7 AS key", "'x' AS note")
-    rows = materialize(records.union(records))
+    places = spark.range(9000).selectExpr("least(id, 100) AS src_seq")
+    rows = materialize(places.selectExpr("src_seq", "src_seq % 7 AS key", "'x' AS note"))
     assert "ReusedExchange" in final_plan(dedup.flag_repeats(rows, ["key"], "is_repeat"))
 
 
@@ -128,6 +128,18 @@ def test_null_keys_match_nothing_in_a_lookup(spark):
     assert_rows(joins.lookup_join(rows, keyed, ["key"]), [("a", None), ("", 1), (None, None)])
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 6000, 1, 8).selectExpr(key)
+    keyed = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    joined = joins.salted_join(rows, keyed, ["key"], how)
+    assert_rows(joined, rows.join(keyed, "key", how))
+    per_task = joined.groupBy("key", F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 1000
+
+
 def test_group_totals_reach_the_rows_of_large_and_small_groups(spark):
     rows = [("hot", n) for n in range(5, 500)] + [("pair", 3), ("pair", 3), ("alone", 1)]
     table = spark.createDataFrame([*rows, (None, 0), (None, 1)], "key string, member long")
