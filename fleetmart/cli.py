@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from fleetmart.config import load_site
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetmart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except FleetmartError as error:
+    except (FleetmartError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -101,8 +102,9 @@ def _resume(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     """Run one job on a folder of source tables."""
     job = all_jobs()[options.name]
-    stores = "work_dir" in inspect.signature(job).parameters
-    extra = {"work_dir": options.work_dir} if stores else {}
+    extra = {"work_dir": options.work_dir} if options.work_dir else {}
+    if extra and "work_dir" not in inspect.signature(job).parameters:
+        raise FleetmartError(f"{options.name} stores no tables; use --output to keep its result.")
     result = job(start_session(), options.data_dir, **extra)
     if options.output:
         result.write.parquet(options.output)

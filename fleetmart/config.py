@@ -20,8 +20,11 @@ _VARIABLE = re.compile(r"\$\{(\w+)\}")
 
 def load_site(spark: SparkSession, path: str) -> Site:
     """The site that a local TOML file describes, with `${NAME}` taken from the environment."""
-    with open(path, "rb") as file:
-        config = _expanded(tomllib.load(file))
+    try:
+        with open(path, "rb") as file:
+            config = _expanded(tomllib.load(file))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"Could not read {path}: {error}") from error
     try:
         databases = {name: Database(**spec) for name, spec in config.get("databases", {}).items()}
         folder = config.get("source_folder")
