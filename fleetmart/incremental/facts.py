@@ -85,8 +85,9 @@ class IncrementalUtilization:
     @staticmethod
     def _summaries(tables: Tables) -> Tables:
         flights, events, logbook = tables[FLIGHTS], tables[MAINTENANCE], tables[LOGBOOK]
+        totals = measures.daily_totals(flights, events).where(present(*UTILIZATION.key_names))
         return {
-            "totals": measures.daily_totals(flights, events).where(present(*UTILIZATION.key_names)),
+            "totals": totals.sortWithinPartitions(UTILIZATION.time_key),
             "aircraft": dimensions.observed_aircraft(flights, logbook),
             "bounds": dimensions.calendar_bounds(flights, events, logbook),
         }

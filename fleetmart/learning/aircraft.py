@@ -70,7 +70,8 @@ def usage_profiles(flights: DataFrame, profiles: int = 4, min_flights: int = 20)
     """Group aircraft by mean flight length, share of days flown and share of flights delayed.
 
     The three traits are standardised and clustered by k-means. The best of a few starts is kept,
-    since one start can waste a profile on a single odd aircraft.
+    since one start can waste a profile on a single odd aircraft. Profiles are numbered from the
+    shortest flights to the longest.
     """
     traits = ["mean_hours", "active_share", "delay_share"]
     span = F.datediff(F.max("day"), F.min("day")) + 1
@@ -107,7 +108,9 @@ def usage_profiles(flights: DataFrame, profiles: int = 4, min_flights: int = 20)
     ]
     models = side_by_side(points.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn("profile", F.get(numbers, "profile")).drop("features")
 
 
 def unusual_days(fact: DataFrame, fleet: DataFrame, places: int = 25) -> DataFrame:

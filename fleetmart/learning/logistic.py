@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A light ridge penalty keeps the fit finite when a few cases can be separated perfectly.
 _PENALTY = 0.001
+# Further digits of a weight vary with the order in which tasks finish.
+_DIGITS = 6
 
 
 def fit_probability(cases: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:
@@ -24,5 +26,6 @@ def fit_probability(cases: DataFrame, outcome: Column, features: Sequence[Column
     vector = array_to_vector(F.array(*numbers))
     training = cases.select(outcome.cast("double").alias("label"), vector.alias("features"))
     model = LogisticRegression(regParam=_PENALTY).fit(training)
-    terms = (float(weight) * x for weight, x in zip(model.coefficients, numbers, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    intercept, *weights = (round(float(w), _DIGITS) for w in [model.intercept, *model.coefficients])
+    terms = (weight * number for weight, number in zip(weights, numbers, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

@@ -48,7 +48,7 @@ def rules_for(table: str, tables: Tables, rules: Sequence[Rule]) -> list[Rule]:
     return [rule for rule in rules if rule.table == table and rule.applies_to(tables)]
 
 
-def judge(table: str, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(table: str, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """Every row of a table with its `failed_rule`: the first rule that removes it, or null.
 
     Rows are labelled, not filtered, so neighbouring single-row rules become one projection. The
@@ -73,7 +73,7 @@ def violations(table: str, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     deliveries of a record are no fault of its source, and count as one.
     """
     alone = [replace(rule, removes=False) for rule in rules_for(table, tables, rules)]
-    records = judge(table, {**tables, table: tables[table].distinct()}, alone)
+    records = apply_rules(table, {**tables, table: tables[table].distinct()}, alone)
     broken = F.array(*(F.when(rule.broken, rule.rule_id) for rule in alone))
     return records.select(
         F.lit(table).alias("table_name"), "src_seq", F.explode(broken).alias("rule_id")
@@ -95,7 +95,7 @@ def rule_report(
 ) -> DataFrame:
     """One row per rule: the rows that reached it, those that violated it, and its status.
 
-    `judged` holds the result of `judge` for each of the `tables`, and is read once per table.
+    `judged` holds the result of `apply_rules` for each of the `tables`, and is read once per table.
     """
     applied = {name: rules_for(name, tables, rules) for name in judged}
     parts = [judged[name].agg(as_rows(_tally(ran))) for name, ran in applied.items() if ran]

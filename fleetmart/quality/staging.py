@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.quality.rules import Rule, judge, kept, offending_values, rejected, rules_for
+from fleetmart.quality.rules import Rule, apply_rules, kept, offending_values, rejected, rules_for
 from fleetmart.records import Tables
 from fleetmart.session import side_by_side
 from fleetmart.sources.scratch import materialize
@@ -17,7 +17,7 @@ def validate_table(
 ) -> DataFrame:
     """Split a table between the clean zone and the quarantine, and return all its judged rows."""
     applied = rules_for(name, tables, rules)
-    judged = judge(name, tables, rules)
+    judged = apply_rules(name, tables, rules)
     if any(rule.prepare for rule in applied):
         # Rules that look at other rows shuffle, which should happen once for all outputs.
         judged = materialize(judged)
@@ -38,7 +38,7 @@ def clean_tables(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) ->
     """The rows of each table that pass the rules, as scratch tables. Rejects are not stored."""
 
     def clean(name: str) -> DataFrame:
-        return materialize(kept(judge(name, tables, rules), tables[name].columns))
+        return materialize(kept(apply_rules(name, tables, rules), tables[name].columns))
 
     cleaned = side_by_side(spark, [partial(clean, name) for name in tables])
     return dict(zip(tables, cleaned, strict=True))

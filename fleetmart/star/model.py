@@ -56,6 +56,11 @@ class StarTable:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def time_key(self) -> str:
+        """The column that ties a table to the calendar."""
+        return next(field.name for field in self.fields if field.parent in (DAYS, MONTHS))
+
     @property
     def depth(self) -> int:
         """The length of the longest chain of parents above the table."""

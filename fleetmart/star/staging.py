@@ -79,7 +79,9 @@ def stage_accepted(fact: StarTable, rows: DataFrame, staging: Staging) -> DataFr
         for line in capped.collect():
             log.warning("Capped %d values of %s at %d.", *line)
 
-    stage = partial(staging.transformed.write, fact.name, facts.fit_measures(rows, fact))
+    # Files in time order let a query on a period skip most of their pages. This takes no shuffle.
+    fitted = facts.fit_measures(rows, fact).sortWithinPartitions(fact.time_key)
+    stage = partial(staging.transformed.write, fact.name, fitted)
     staged, _ = side_by_side(staging.spark, [stage, report_caps])
     return staged
 

@@ -11,7 +11,7 @@ from fleetmart.operators.intervals import sums_within
 from fleetmart.operators.joins import salted_join
 from fleetmart.operators.rows import union_all
 from fleetmart.quality.rulebook import flight_rules
-from fleetmart.quality.rules import judge, kept, rejected
+from fleetmart.quality.rules import apply_rules, kept, rejected
 from fleetmart.records import is_delayed
 from fleetmart.schemas import FLIGHTS, SOURCE_SCHEMAS
 from fleetmart.session import side_by_side
@@ -31,7 +31,7 @@ def flight_quarantine(flights: DataFrame, folder: str) -> Feed:
     Only the rules that need no other row apply. Cancelled flights may lack their actual times.
     """
     rules = [rule for rule in flight_rules(keep_cancelled=True) if not rule.prepare]
-    judged = judge(FLIGHTS, {FLIGHTS: flights}, rules)
+    judged = apply_rules(FLIGHTS, {FLIGHTS: flights}, rules)
     spark, columns = flights.sparkSession, flights.columns
     clean = clean_flights(spark, folder)
     quarantine = BatchTable(spark, f"{folder}/quarantine", judged.schema)

@@ -3,16 +3,16 @@
 from datetime import timedelta
 
 from fleetmart.quality.rulebook import DurationLimit, rulebook
-from fleetmart.quality.rules import FAILED_RULE, judge
+from fleetmart.quality.rules import FAILED_RULE, apply_rules
 from fleetmart.schemas import FLIGHTS, INTERRUPTIONS, LOGBOOK, MAINTENANCE
 from tests.compare import assert_rows
 from tests.rows import at, event, flight, record, report, table, tables
 
 
 def assert_verdicts(spark, name, cases, rules=None):
-    """Judge rows together, and assert the rule that each of them is expected to fail."""
+    """Check rows together, and assert the rule that each of them is expected to fail."""
     sources = tables(spark, **{name: [row for row, _ in cases]})
-    judged = judge(name, sources, rules or rulebook())
+    judged = apply_rules(name, sources, rules or rulebook())
     assert_rows(judged.select("src_seq", FAILED_RULE), [(row["src_seq"], r) for row, r in cases])
 
 
@@ -59,8 +59,9 @@ def test_flights_without_a_source_order_are_ordered_by_their_values(spark):
     early = flight(8, 10)
     rows = [flight(12, 14, flightid=early["flightid"]), early, early, flight(9, 11)]
     flights = table(spark, FLIGHTS, rows).drop("src_seq", "recordedat")
+    judged = apply_rules(FLIGHTS, {FLIGHTS: flights}, rulebook())
     assert_rows(
-        judge(FLIGHTS, {FLIGHTS: flights}, rulebook()).select("scheduleddeparture", FAILED_RULE),
+        judged.select("scheduleddeparture", FAILED_RULE),
         [(at(8), None), (at(8), "BR11"), (at(12), "BR11"), (at(9), "BR16")],
     )
 
@@ -108,8 +109,9 @@ def test_interruptions_are_repaired_and_checked_against_first_flight_rows(spark)
     ]
     flights = [delayed, corrected, punctual]
     sources = tables(spark, flights=flights, operationinterruption=interruptions)
+    judged = apply_rules(INTERRUPTIONS, sources, rulebook())
     assert_rows(
-        judge(INTERRUPTIONS, sources, rulebook()).select("departure", "date_check", FAILED_RULE),
+        judged.select("departure", "date_check", FAILED_RULE),
         [
             (at(8), "ok", None),
             (at(0), "repaired", None),

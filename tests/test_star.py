@@ -140,6 +140,22 @@ def test_a_reporter_in_several_classes_is_repeated_but_their_reports_are_not(spa
     assert_rows(checked, [(AIRCRAFT_ID, "2024-01", "000042", 4, None)])
 
 
+def test_a_report_with_several_unknown_keys_fails_on_the_first(spark):
+    known = dimensions.dimension_ids(tables(spark, technicallogbookorders=[report()]))
+    later = table(spark, LOGBOOK, [report(reportingdate=date(2024, 6, 1), reporteurid="new")])
+    checked = facts.check_keys(facts.reporting(later), REPORTING, known)
+    assert checked.first().failed_key == "monthid"
+
+
+def test_one_listing_without_the_attribute_is_a_lookup_miss(spark):
+    listed = [{"reporteurid": "000042", "airport": airport} for airport in ("BCN", None)]
+    sources = tables(spark, technicallogbookorders=[report()] * 2, personnel_lookup=listed)
+    assert_rows(
+        dimensions.lookup_misses(sources),
+        [("aircraft", AIRCRAFT_ID, "absent", 2), ("personnel", "000042", "null_attribute", 2)],
+    )
+
+
 def test_capped_counters_are_logged(spark, tmp_path, caplog):
     sources = tables(spark, technicallogbookorders=[report()] * 100)
     staging = Staging(spark, str(tmp_path))
