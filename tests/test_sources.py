@@ -114,6 +114,20 @@ def test_database_extracts_are_exact_however_they_are_split(spark, awkward_dir,
             extract_table(FLIGHTS, QueryOrigin(database, "SELECT * FROM elsewhere"), raw)
 
 
+def test_database_times_do_not_move_with_the_zone_of_the_machine(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        with embedded_database(spark) as database:
+            insert = "INSERT INTO t VALUES ('2024-01-05 08:00:00.000001'), ('2024-01-05 23:00:00')"
+            database.execute(spark, ["CREATE TABLE t (moment TIMESTAMP)", insert])
+            rows = database.read(spark, "SELECT * FROM t", split_by="moment")
+            assert_rows(rows, [(datetime(2024, 1, 5, 8, 0, 0, 1),), (at(23),)])
+    finally:
+        zones.setDefault(usual)
+
+
 def test_statements_run_in_one_transaction(spark):
     with embedded_database(spark) as database:
         with pytest.raises(Exception, match="Syntax error"):
