@@ -20,7 +20,7 @@ from fleetmart.sources.scratch import materialize
 
 PIECE = "_piece"
 
-# The sample is bounded, and with it the number of pieces, whose summaries are broadcast.
+# Cutting at every few sampled rows gives more even pieces than cutting at each.
 _SAMPLES_PER_PIECE = 4
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -136,6 +136,7 @@ class Ordering:
         pieces = self.pieces()
         piece_keys = [*self._keys, PIECE]
         local = pieces.withColumns(self._within(piece_keys, scans))
+        # One row per piece of a hot key. Cuts come from a bounded sample, so these are few.
         carried = F.broadcast(self._carried(pieces, scans))
         combined = {n: scan.combine(F.col(n), F.col("_carried")[n]) for n, scan in scans.items()}
         return (
