@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -77,12 +78,25 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="a folder of source tables in Parquet")
     job.add_argument("--work-dir", help="where a job that stores tables keeps them")
     job.add_argument("--output", help="a new folder for the result; by default it is previewed")
+    job.add_argument(
+        "--set",
+        action="append",
+        type=_parameter,
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further parameter of the job, in TOML, such as cutoff=2024-03-01",
+    )
 
     add("jobs", _list_jobs)
     add("ddl", _print_ddl)
     return parser
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    (parameter,) = tomllib.loads(text).items()
+    return parameter
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run the chosen stages; with none chosen, extract, transform and load."""
     etl.run(
@@ -102,9 +116,11 @@ def _resume(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     """Run one job on a folder of source tables."""
     job = all_jobs()[options.name]
-    extra = {"work_dir": options.work_dir} if options.work_dir else {}
-    if extra and "work_dir" not in inspect.signature(job).parameters:
-        raise FleetmartError(f"{options.name} stores no tables; use --output to keep its result.")
+    extra = dict(options.set) | ({"work_dir": options.work_dir} if options.work_dir else {})
+    taken = list(inspect.signature(job).parameters)[2:]
+    for name in extra:
+        if name not in taken:
+            raise FleetmartError(f"{options.name} takes no {name}; its parameters are {taken}.")
     result = job(start_session(), options.data_dir, **extra)
     if options.output:
         result.write.parquet(options.output)

@@ -7,7 +7,7 @@ from fleetmart.functions import flight_ids
 from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import month_key
 from fleetmart.operators.components import component_roots
-from fleetmart.operators.joins import lookup_join, salted_join, with_group_totals
+from fleetmart.operators.joins import salted_join, with_group_totals
 from fleetmart.operators.ordering import scan_in_order
 from fleetmart.operators.rows import as_rows, union_all
 from fleetmart.quality.rulebook import (
@@ -142,8 +142,10 @@ def id_suggestions(interruptions: DataFrame, flights: DataFrame) -> DataFrame:
     real = known.select(F.col("flightid").alias("guess"), F.lit(True).alias("real"))
     edits = one_if(F.col("guess") != F.col("tidied")).alias("edits")
     candidate = F.when(F.col("real"), F.struct(edits, F.col("guess").alias("suggestion")))
+    # Few distinct texts lead to any one guess, so a plain join is safe. It shares the one shuffle
+    # of the flight ids with the search for the unknown ones.
     return (
-        lookup_join(guesses, real, ["guess"])
+        guesses.join(real, "guess", "left")
         .groupBy("flightid")
         .agg(F.count("real").alias("candidates"), F.min(candidate).alias("best"))
         .select("flightid", "candidates", "best.suggestion", "best.edits")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.quality.rules import Rule, apply_rules, kept, offending_values, rejected, rules_for
 from fleetmart.records import Tables
-from fleetmart.session import side_by_side
+from fleetmart.session import for_each, side_by_side
 from fleetmart.sources.scratch import materialize
 from fleetmart.sources.zones import Staging
 
@@ -40,5 +40,4 @@ def clean_tables(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) ->
     def clean(name: str) -> DataFrame:
         return materialize(kept(apply_rules(name, tables, rules), tables[name].columns))
 
-    cleaned = side_by_side(spark, [partial(clean, name) for name in tables])
-    return dict(zip(tables, cleaned, strict=True))
+    return for_each(spark, tables, clean)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,3 +45,9 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
+    """Run an action on several named tables `side_by_side`, and return its results by name."""
+    actions = {name: partial(action, name) for name in names}
+    return dict(zip(actions, side_by_side(spark, actions.values()), strict=True))

@@ -5,6 +5,7 @@ is ever rewritten, so a change costs as much as its own rows, a stop in the midd
 nothing, and a batch that is delivered again is recognised by its number. One writer at a time.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from fleetmart.operators.rows import no_rows
 from fleetmart.sources import filesystem
 
 BATCH = "batch"
+_BATCH_FOLDER = re.compile(rf"{BATCH}=([0-9]+)")
 
 
 class BatchTable:
@@ -36,7 +38,7 @@ class BatchTable:
     def batches(self, after: int = -1, through: int | None = None) -> list[int]:
         """The numbers of the complete batches in a range, in ascending order."""
         names = filesystem.list_names(self.spark, self.folder)
-        numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(BATCH))
+        numbers = sorted(int(found[1]) for found in map(_BATCH_FOLDER.fullmatch, names) if found)
         in_range = [n for n in numbers if n > after and (through is None or n <= through)]
         return [n for n in in_range if self.has(n)]
 
