@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from fleetmart.functions.logic import any_of, present
 from fleetmart.operators.rows import no_rows
 from fleetmart.records import Tables
 from fleetmart.schemas import ACTIVITY_TABLES, FLIGHTS, LOGBOOK, MAINTENANCE, SOURCE_SCHEMAS
-from fleetmart.session import side_by_side
+from fleetmart.session import for_each
 from fleetmart.sources import filesystem
 from fleetmart.sources.batch_tables import BatchTable, KeyedTable
 from fleetmart.sources.reject_files import FAILED_KEY
@@ -53,11 +52,10 @@ class IncrementalUtilization:
             return
         if increment > due:
             raise ValueError(f"Increment {due} must be applied before increment {increment}.")
-        entries = self._summaries(tables).items()
-        side_by_side(
-            self._spark,
-            [partial(self._ledgers[name].append, rows, increment) for name, rows in entries],
-        )
+        entries = dict(self._summaries(tables))
+        # Noting only new aircraft keeps their ledger as small as the fleet.
+        entries["aircraft"] = entries["aircraft"].subtract(self._ledgers["aircraft"].read())
+        for_each(self._spark, entries, lambda n: self._ledgers[n].append(entries[n], increment))
         known = {
             AIRCRAFT.name: self._ledgers["aircraft"].read(),
             DAYS.name: dimensions.days_within(self._ledgers["bounds"].read()),

@@ -6,7 +6,7 @@ nothing, and a batch that is delivered again is recognised by its number. One wr
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,21 +55,21 @@ class BatchTable:
             rows.write.mode("overwrite").parquet(self._path(batch))
             filesystem.touch(self.spark, f"{self._path(batch)}/_SUCCESS")
 
-    def read_numbered(self, after: int = -1, through: int | None = None) -> DataFrame:
-        """The rows of a range of batches, each with its `batch` number."""
+    def read_numbered(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given complete batches, by default of all, each with its `batch`."""
         schema = StructType([*self.schema(), StructField(BATCH, LongType())])
-        paths = [self._path(batch) for batch in self.batches(after, through)]
+        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
-    def read(self, after: int = -1, through: int | None = None) -> DataFrame:
-        """The rows of a range of batches, by default of all."""
-        return self.read_numbered(after, through).drop(BATCH)
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given complete batches, by default of all."""
+        return self.read_numbered(batches).drop(BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch; none if it is not stored."""
-        return self.read(after=batch - 1, through=batch)
+        return self.read(filter(self.has, [batch]))
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/{BATCH}={batch}"
@@ -118,7 +118,7 @@ class KeyedTable:
 
     def changes(self, after: int) -> DataFrame:
         """The rows of all batches that were applied after the given one."""
-        return self._changes.read(after)
+        return self._changes.read(self._changes.batches(after))
 
     def take_snapshot(self) -> None:
         """Store the current rows, so that readers can skip the batches applied so far."""
@@ -129,10 +129,10 @@ class KeyedTable:
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after batch `through`."""
         snapshot = self._last_snapshot(through)
-        base = self._snapshots.read_numbered(after=snapshot - 1, through=snapshot)
-        versions = base.unionByName(self._changes.read_numbered(snapshot, through))
-        parts = (snapshot >= 0) + len(self._changes.batches(snapshot, through))
-        if parts > 1:
+        base = [snapshot] if snapshot >= 0 else []
+        later = self._changes.batches(snapshot, through)
+        versions = self._snapshots.read_numbered(base).union(self._changes.read_numbered(later))
+        if len(base + later) > 1:
             versions = last_per_key(versions, self.keys, F.struct(*self._precedence))
         return versions.drop(BATCH)
 

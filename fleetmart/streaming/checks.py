@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import one_if, present
@@ -15,6 +15,7 @@ from fleetmart.quality.rules import apply_rules, kept, rejected
 from fleetmart.records import is_delayed
 from fleetmart.schemas import FLIGHTS, SOURCE_SCHEMAS
 from fleetmart.session import side_by_side
+from fleetmart.sources import filesystem
 from fleetmart.sources.batch_tables import BatchTable, KeyedTable
 from fleetmart.sources.scratch import scratch_scope
 from fleetmart.streaming.feed import Feed
@@ -67,24 +68,42 @@ def interruption_matches(
         ]
     )
     spark = arrivals.sparkSession
-    log = BatchTable(spark, f"{folder}/arrivals", arrivals.schema)
+    log = _TimedLog(spark, f"{folder}/arrivals", arrivals.schema)
     schema = arrivals.schema[:2].add("matches", "long").add("status", "string")
     verdicts = KeyedTable(spark, f"{folder}/table", schema, ["src_seq"])
 
     def store(rows: DataFrame, batch: int) -> None:
-        log.append(rows, batch)
+        first, last = log.add(rows, batch)
+        nearby = log.between(first - 2 * reach, last + 2 * reach)
+        in_reach = F.col("at").between(first - reach, last + reach)
         with scratch_scope(spark):
-            verdicts.upsert(_recounted(log.read_batch(batch), log.read(), reach), batch)
+            verdicts.upsert(_recounted(log.read_batch(batch), nearby, in_reach, reach), batch)
 
     return Feed(arrivals, folder, verdicts, store)
 
 
-def _recounted(new: DataFrame, logged: DataFrame, reach: int) -> DataFrame:
-    """The verdicts on all logged interruptions that the `new` rows can affect."""
-    first, last = new.agg(F.min("at"), F.max("at")).fillna(0).first()
+class _TimedLog(BatchTable):
+    """Batches of rows that lie `at` an instant. A marker per batch names its span of time."""
+
+    def add(self, rows: DataFrame, batch: int) -> tuple[int, int]:
+        """Store a batch, and return its first and last instant."""
+        self.append(rows, batch)
+        first, last = self.read_batch(batch).agg(F.min("at"), F.max("at")).fillna(0).first()
+        filesystem.touch(self.spark, f"{self.folder}/_spans/{batch}_{first}_{last}")
+        return first, last
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """The rows in a span, read only from the batches that reach into it."""
+        names = filesystem.list_names(self.spark, f"{self.folder}/_spans")
+        spans = (map(int, name.split("_")) for name in names)
+        batches = [batch for batch, first, last in spans if first <= end and last >= start]
+        return self.read(batches).where(F.col("at").between(start, end))
+
+
+def _recounted(new: DataFrame, nearby: DataFrame, in_reach: Column, reach: int) -> DataFrame:
+    """The verdicts on those `nearby` interruptions that the `new` rows can affect."""
     at, is_flight = F.col("at"), F.col("is_flight")
-    nearby = logged.where(at.between(first - 2 * reach, last + 2 * reach))
-    waiting = nearby.where(~is_flight & at.between(first - reach, last + reach))
+    waiting = nearby.where(~is_flight & in_reach)
     ids = waiting.select("flightid").distinct().join(new.select("flightid").distinct(), "flightid")
 
     affected = salted_join(waiting, ids, ["flightid"], "left_semi")

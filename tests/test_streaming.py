@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetmart.schemas import FLIGHTS
+from fleetmart.schemas import FLIGHTS, INTERRUPTIONS
 from fleetmart.sources.batch_tables import BatchTable
 from fleetmart.sources.zones import Zone
 from fleetmart.streaming import checks, jobs, sql, totals
@@ -30,6 +30,24 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, name)
     assert_matches_sql(job(spark, data_dir, work_dir), data_dir, getattr(sql, name.upper()))
 
 
+def test_interruptions_match_across_batches_that_cover_different_times(spark, tmp_path):
+    def stored(hours: int, **values) -> dict:
+        return flight(flightid="F", recordedat=at(hours), **values)
+
+    interruption = stored(48)
+    deliveries = [
+        ({FLIGHTS: [stored(-500, delaycode="41")]}, None),
+        ({INTERRUPTIONS: [interruption]}, (0, "unmatched")),
+        ({FLIGHTS: [stored(0)]}, (1, "not_delayed")),
+        ({FLIGHTS: [stored(96, delaycode="41")]}, (2, "delayed")),
+        ({FLIGHTS: [stored(97)]}, (2, "delayed")),
+    ]
+    for rows, verdict in deliveries:
+        data_dir = write_tables(tmp_path / "data", rows)
+        verdicts = jobs.stream_interruption_match(spark, data_dir, str(tmp_path / "work"))
+        assert_rows(verdicts, [(interruption["src_seq"], "F", *verdict)] if verdict else [])
+
+
 def test_every_streamed_flight_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     feed = checks.flight_quarantine(read_stream(spark, awkward_dir, FLIGHTS), str(tmp_path))
     quarantined = feed.catch_up().drop("failed_rule")
