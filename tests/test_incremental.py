@@ -170,3 +170,20 @@ def test_lookups_ignore_the_order_and_repetition_of_deliveries(spark, awkward_di
         personnel.apply(files)
     assert_rows(history.read(), expected_history(awkward_dir))
     assert_rows(personnel.read(), [row[:2] for row in expected_personnel(awkward_dir)])
+
+
+def test_a_late_delivery_can_show_that_a_version_began_earlier(spark, tmp_path):
+    def delivery(hour: int, model: str, aircraft: str = AIRCRAFT_ID):
+        content = f"aircraft_reg_code,aircraft_model,manufacturer\n{aircraft},{model},Velmora"
+        file = {"filename": f"{hour}.csv", "lookupname": "aircraft", "deliveredat": at(hour)}
+        return table(spark, LOOKUP_FILES, [{**file, "content": content}])
+
+    history = AircraftHistory(spark, str(tmp_path))
+    history.apply(delivery(1, "V220").union(delivery(9, "V225")))
+    with stopping_at(BatchTable, "append", call=2):
+        history.apply(delivery(5, "V225"))
+    history.apply(delivery(10, "V360", aircraft="XY-NEW"))
+    assert_rows(
+        history.read().select("model", "valid_from", "valid_to"),
+        [("V220", at(1), at(5)), ("V225", at(5), None), ("V360", at(10), None)],
+    )
