@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import with_group_totals
 from fleetmart.operators.rows import as_rows
-from fleetmart.sources.scratch import materialize
+from fleetmart.sources.scratch import Succession, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,12 +17,17 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The result has the same two columns. The lowest nodes themselves have no row.
     """
-    links = materialize(links.distinct())
+    passes = Succession(links.sparkSession)
+    links = passes.store(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = passes.store_result(_contract, links)
     return links
 
 
+def _contract(links: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(links)))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     node, parent = F.col("node"), F.col("parent")
     return links.select(as_rows([{"hub": node, "other": parent}, {"hub": parent, "other": node}]))

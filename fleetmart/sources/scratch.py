@@ -6,7 +6,7 @@ from which to decide whether a join may broadcast it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -50,10 +50,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy lasts to the end of the enclosing `scratch_scope`, or else of the application.
     """
-    spark = rows.sparkSession
-    location = f"{_scope.get() or new_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, _new_location(rows.sparkSession))
+
+
+class Succession:
+    """Stored tables of which each takes the place of the one before, such as the passes of a loop.
+
+    Only the latest can be read. It lasts as long as a table from `materialize` would.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: str | None = None
+        self._stored = 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows`, which may read the previous table, and then remove that table."""
+        self._folder = self._folder or _new_location(self._spark)
+        stored = _store(rows, f"{self._folder}/{self._stored}")
+        if self._stored:
+            storage, previous = filesystem.locate(self._spark, f"{self._folder}/{self._stored - 1}")
+            storage.delete(previous, True)
+        self._stored += 1
+        return stored
+
+    def store_result(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """`store` what a step returns, and remove whatever it materialized on the way."""
+        self._folder = self._folder or _new_location(self._spark)
+        with scratch_scope(self._spark):
+            return self.store(step(*arguments))
 
 
 @contextmanager
@@ -68,3 +93,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         storage, path = filesystem.locate(spark, folder)
         storage.cancelDeleteOnExit(path)
         storage.delete(path, True)
+
+
+def _new_location(spark: SparkSession) -> str:
+    return f"{_scope.get() or new_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _store(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
