@@ -11,7 +11,7 @@ from fleetmart.operators.pagerank import pagerank
 from fleetmart.operators.rows import as_rows, sums
 from fleetmart.operators.skew import hot_keys
 from fleetmart.records import is_cancelled
-from fleetmart.sources.scratch import materialize
+from fleetmart.sources.scratch import Succession, materialize
 
 # The least time in which freight can be moved from one flight to the next.
 MIN_CONNECTION_MINUTES = 45
@@ -62,7 +62,8 @@ def earliest_arrivals(flights: DataFrame) -> DataFrame:
     origin = ["monthid", "departureairport"]
     busy = hot_keys(legs, origin)
 
-    best = _improved(_offers(legs.where(F.col("departureairport") == hub)))
+    passes = Succession(flights.sparkSession)
+    best = passes.store(_improved(_offers(legs.where(F.col("departureairport") == hub))))
     while not best.where("is_new").isEmpty():
         ready = best.where("is_new").select(
             "monthid",
@@ -71,7 +72,7 @@ def earliest_arrivals(flights: DataFrame) -> DataFrame:
         )
         onward = salted_join(legs, ready, origin, "inner", busy)
         offers = _offers(onward.where(F.col("scheduleddeparture") >= F.col("ready")))
-        best = _improved(offers.unionByName(best.withColumn("is_new", F.lit(False))))
+        best = passes.store(_improved(offers.unionByName(best.withColumn("is_new", F.lit(False)))))
     return best.select("monthid", "airport", hub.alias("hub"), "earliest_arrival")
 
 
@@ -115,4 +116,4 @@ def _improved(arrivals: DataFrame) -> DataFrame:
     """The earliest arrival per month and airport. One known before wins a tie with a new one."""
     earliest = F.min(F.struct("earliest_arrival", "is_new")).alias("earliest")
     best = arrivals.groupBy("monthid", "airport").agg(earliest)
-    return materialize(best.select("monthid", "airport", "earliest.*"))
+    return best.select("monthid", "airport", "earliest.*")

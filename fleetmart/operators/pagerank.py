@@ -1,69 +1,70 @@
 """Weighted PageRank by power iteration."""
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import salted_join
+from fleetmart.operators.rows import sums, union_all
 from fleetmart.operators.skew import hot_keys
-from fleetmart.sources.scratch import materialize
+from fleetmart.sources.scratch import Succession, materialize
 
-# Up to this many edges, one task iterates faster than a cluster can schedule the steps.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+_STEPS_PER_STORE = 6
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The `score` of every `node`, from edges with a `source`, a `target` and a positive `weight`.
 
     A walk follows an edge with probability `damping`, and otherwise, or at a dead end, starts anew
-    at any node. Scores are thus proportional to the visits that walks from all nodes pay a node
-    before they start anew. Walks are followed until less than `tolerance` of the visits is
-    missing. `edges` is read several times and should be a stored table.
+    at any node. Each step shrinks the error at least by that factor, so the change over a few steps
+    bounds it. Steps are taken until the errors of all scores add up to less than `tolerance`.
+    `edges` is read several times and should be a stored table.
     """
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    small = edges.count() <= max_edges_in_one_task
-    visits = materialize((_visits_in_one_task if small else _visits)(edges, damping, steps))
-    total = visits.select(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / total).alias("score"))
+    nodes = edges.select(F.explode(F.array(_id("source"), _id("target"))).alias("node"))
+    nodes = materialize(nodes.distinct())
+    even_share = 1 / max(nodes.count(), 1)
+    moves = materialize(_moves(edges, nodes, even_share))
+    hubs = hot_keys(moves, ["node"])
+    restarts = nodes.withColumn("score", F.lit((1 - damping) * even_share))
+    passed_on = (damping * F.col("score") * F.col("chance")).alias("score")
 
+    def arrivals(scores: DataFrame) -> DataFrame:
+        moved = salted_join(moves, scores, ["node"], "inner", hubs)
+        return restarts.union(moved.select("target", passed_on))
+
+    passes, shrink = Succession(edges.sparkSession), damping**_STEPS_PER_STORE
+    scores, error = nodes.withColumn("score", F.lit(even_share)), 2.0
+    while error > tolerance:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(_STEPS_PER_STORE - 1):
+            scores = arrivals(scores).groupBy("node").agg(*sums(["score"]))
+        compared = union_all([arrivals(scores), before]).groupBy("node")
+        stored = passes.store(compared.agg(*sums(["score", "before"])))
+        change = stored.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        # Leaving out the relay, which holds less than half, can make the error four times as large.
+        scores, error = stored.drop("before"), 4 * change * shrink / (1 - shrink)
+
+    real = scores.select(F.col("node.id").alias("node"), "score").dropna(subset="node")
+    return real.withColumn("score", F.col("score") / real.select(F.sum("score")).scalar())
 
-def _visits(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = damping * F.col("weight") / F.col("outflow")
-    hubs = hot_keys(edges, ["source"])
-    moves = salted_join(edges, outflow, ["source"], hot=hubs)
-    moves = materialize(moves.select("source", "target", chance.alias("chance")))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    starts = visits = materialize(nodes.withColumn("visits", F.lit(1.0)))
-    for _ in range(steps):
-        leaving = visits.withColumnRenamed("node", "source")
-        arriving = salted_join(moves, leaving, ["source"], hot=hubs).select(
-            F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
-        )
-        visits = materialize(
-            starts.unionByName(arriving).groupBy("node").agg(F.sum("visits").alias("visits"))
-        )
-    return visits
 
+def _id(node: Column | str) -> Column:
+    """Ids are wrapped, so that the relay's null id joins like any other."""
+    return F.named_struct(F.lit("id"), node)
 
-def _visits_in_one_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["source"], graph["target"]]))
-        source, target = ends.reshape(2, -1)
-        weight = graph["weight"].to_numpy(float)
-        chance = damping * weight / np.bincount(source, weight)[source]
-        visits = np.ones(len(nodes))
-        for _ in range(steps):
-            visits = 1 + np.bincount(target, visits[source] * chance, len(nodes))
-        return pd.DataFrame({"node": nodes, "visits": visits})
 
-    node_type = edges.schema["source"].dataType.simpleString()
-    return edges.groupBy().applyInPandas(iterate, f"node {node_type}, visits double")
+def _moves(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
+    """The `chance` of each move from a `node` to a `target`.
+
+    Dead ends lead to a relay that leads to all nodes. That leaves the proportions of the scores as
+    they are, and keeps their sum at one without a total in every step.
+    """
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    along = salted_join(edges, outflow, ["source"]).select(
+        _id("source").alias("node"),
+        _id("target").alias("target"),
+        (F.col("weight") / F.col("outflow")).alias("chance"),
+    )
+    relay = _id(F.lit(None).cast(edges.schema["source"].dataType))
+    dead_ends = nodes.join(outflow, F.col("node.id") == F.col("source"), "left_anti")
+    into_relay = dead_ends.select("node", relay, F.lit(1.0))
+    return along.union(into_relay).union(nodes.select(relay, "node", F.lit(even_share)))
