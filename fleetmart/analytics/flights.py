@@ -96,7 +96,7 @@ def delay_causes(flights: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delay_quantiles(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and tail of departure delays per airport and, under a null airport, overall.
 
     Each is an observed delay whose rank is off by at most one part in `accuracy`.

@@ -12,6 +12,7 @@ from fleetmart.functions.logic import one_if, present
 from fleetmart.functions.times import day_of, in_hours, micros_between, total_micros
 from fleetmart.learning.logistic import fit_probability
 from fleetmart.operators.joins import salted_join
+from fleetmart.operators.ordering import running_sum, scan_in_order
 from fleetmart.operators.rows import sums, union_all
 from fleetmart.records import flown_flights, is_delayed
 from fleetmart.session import side_by_side
@@ -113,8 +114,8 @@ def usage_profiles(flights: DataFrame, profiles: int = 4, min_flights: int = 20)
     return best.transform(points).withColumn("profile", F.get(numbers, "profile")).drop("features")
 
 
-def unusual_days(fact: DataFrame, fleet: DataFrame, places: int = 25) -> DataFrame:
-    """The most unusual days of each aircraft type, each with the measure that stands out most.
+def unusual_days(fact: DataFrame, fleet: DataFrame) -> DataFrame:
+    """All days of each aircraft type from the most unusual on, with the measure that stands out.
 
     The type's histogram of a measure says what share of its days is at least as extreme as a given
     value, on the nearer side. A day's `score` adds up the negative logarithms of these shares over
@@ -138,13 +139,13 @@ def unusual_days(fact: DataFrame, fleet: DataFrame, places: int = 25) -> DataFra
     standout = F.max(F.struct("surprise", "measure", "value", "usual_value"))
     # Summed as decimals, equal days get equal scores whatever the order of the rows.
     score = F.sum(F.col("surprise").cast("decimal(8,6)")).cast("double")
-    ranking = Window.partitionBy(*kind).orderBy(F.desc("score"), *keys)
-    return (
+    scored = (
         salted_join(values, histograms, [*kind, "measure", "value"])
         .groupBy(*kind, *keys)
-        .agg(score.alias("score"), standout.alias("standout"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where((F.col("place") <= places) & (F.col("score") > 0))
+        .agg(score.alias("score"), (-score).alias("usualness"), standout.alias("standout"))
+    )
+    return (
+        scan_in_order(scored, kind, ["usualness", *keys], place=running_sum(F.lit(1)))
         .select(*keys, *kind, "place", "score", "standout.*")
         .drop("surprise")
     )

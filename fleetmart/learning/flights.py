@@ -24,7 +24,7 @@ _PRIOR_FLIGHTS = 30
 
 # A route needs this many past flights before its own median duration is trusted.
 _MIN_ROUTE_FLIGHTS = 3
-_LONGEST_FLIGHT_MINUTES = 24 * 60
+_MEDIAN_ACCURACY = 1000
 
 # A day is exceptional if its departures lie this many Poisson deviations above their median.
 _SURGE_DEVIATIONS = 3
@@ -78,7 +78,7 @@ def duration_estimates(flights: DataFrame, cutoff: date) -> DataFrame:
 
     Schedules are padded and ignore the prevailing wind, so the estimate is the median past duration
     of the route in that direction. On a new route it is the schedule less the usual padding. The
-    medians are over whole minutes and percents in a fixed range, which bounds their memory.
+    medians come from sketches of bounded size, whose rank is off by a thousandth at most.
     """
     route = ["departureairport", "arrivalairport"]
     scheduled = ["scheduleddeparture", "scheduledarrival"]
@@ -96,12 +96,12 @@ def duration_estimates(flights: DataFrame, cutoff: date) -> DataFrame:
         .where((F.col("scheduled_minutes") > 0) & (F.col("actual_minutes") > 0))
     )
     past = timed.where(_is_past(cutoff))
-    usual = _whole_median(F.col("actual_minutes"), _LONGEST_FLIGHT_MINUTES)
+    usual = _median(F.col("actual_minutes"))
     trusted = F.count("*") >= _MIN_ROUTE_FLIGHTS
     routes = materialize(past.groupBy(*route).agg(F.when(trusted, usual).alias("usual")))
-    percent_used = 100 * F.col("actual_minutes") / F.col("scheduled_minutes")
-    usual_percent = F.coalesce(past.select(_whole_median(percent_used, 1000)).scalar(), F.lit(100))
-    estimate = F.coalesce("usual", F.col("scheduled_minutes") * usual_percent / 100)
+    share_used = F.col("actual_minutes") / F.col("scheduled_minutes")
+    usual_share = F.coalesce(past.select(_median(share_used)).scalar(), F.lit(1.0))
+    estimate = F.coalesce("usual", F.col("scheduled_minutes") * usual_share)
     return salted_join(timed.where(~_is_past(cutoff)), routes, route).select(
         "flightid", "scheduled_minutes", "actual_minutes", estimate.alias("predicted_minutes")
     )
@@ -140,5 +140,5 @@ def _is_past(cutoff: date) -> Column:
     return F.col("scheduleddeparture") < wall_clock(cutoff)
 
 
-def _whole_median(value: Column, highest: int) -> Column:
-    return F.median(F.greatest(F.lit(1), F.least(F.rint(value), F.lit(highest))))
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)

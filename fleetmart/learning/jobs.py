@@ -49,7 +49,7 @@ def cluster_aircraft_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalous_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the aircraft-days that pass every business rule, yet look wrong for their type."""
+    """Rank all aircraft-days that pass every rule by how wrong they look for their type."""
     tables = Zone(spark, data_dir).read_all(ACTIVITY_TABLES)
     fact = facts.utilization(clean_tables(spark, tables, rulebook(keep_cancelled=True)))
     fleet = dimensions.listed_aircraft(*read_tables(spark, data_dir, AIRCRAFT_LOOKUP))

@@ -13,7 +13,7 @@ from fleetmart.learning import aircraft, flights, jobs
 from fleetmart.schemas import ACTIVITY_TABLES, FLIGHTS
 from fleetmart.sources.zones import read_tables
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.rows import DAY, flight, table, write_tables
+from tests.rows import DAY, at, flight, table, write_tables
 
 CUTOFF = jobs.DEFAULT_FLIGHT_CUTOFF
 
@@ -185,8 +185,18 @@ def test_a_day_is_unusual_for_its_own_type_and_only_if_it_is_valid(spark, tmp_pa
     types = {"XY-AAB": "V220", "XY-FAR": "V360"}
     lookup = [{"aircraft_reg_code": name, "aircraft_model": model} for name, model in types.items()]
     data_dir = write_tables(tmp_path, {FLIGHTS: short_haul + long_haul, "aircraft_lookup": lookup})
-    ranked = jobs.anomalous_aircraft_days(spark, data_dir).where("place = 1")
+    ranked = jobs.anomalous_aircraft_days(spark, data_dir)
+    sizes = {"V220": 59, "V360": 60}
+    places = [(model, place + 1) for model, size in sizes.items() for place in range(size)]
+    assert_rows(ranked.select("model", "place"), places)
     assert_rows(
-        ranked.select("aircraftid", "timeid", "measure", "value"),
+        ranked.where("place = 1 AND score > 0").select("aircraftid", "timeid", "measure", "value"),
         [("XY-AAB", days[10], "flighthours", 14)],
     )
+
+
+def test_a_route_of_thirty_hours_is_predicted_at_thirty_hours(spark):
+    legs = [flight(0, 2, day, actualarrival=at(30, day)) for day in (DAY, DAY, DAY, CUTOFF)]
+    legs.append(flight(0, 1, CUTOFF, arrivalairport="NEW"))
+    estimates = flights.duration_estimates(table(spark, FLIGHTS, legs), CUTOFF)
+    assert_rows(estimates.select("predicted_minutes"), [(1800.0,), (900.0,)])
