@@ -13,6 +13,7 @@ _AIRCRAFT_COLUMNS = {
 _PERSONNEL_COLUMNS = {"reporteurid": "lookup_key", "airport": "airport"}
 _LAYOUTS = {"aircraft": (",", _AIRCRAFT_COLUMNS), "personnel": (";", _PERSONNEL_COLUMNS)}
 _MISSING = {"", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan"}
+_MISSING |= {"-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "#N/A N/A"}
 
 
 def parse_deliveries(data_dir: str) -> list[dict]:
