@@ -9,15 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.rows import repeat_rows
+from fleetmart.operators.key_filter import flag_possible, key_filter
+from fleetmart.operators.skew import key_hash
+from fleetmart.sources.scratch import materialize
 
 
 def source_order(rows: DataFrame) -> Column:
     """What makes a row "first": its `src_seq`, or its values where the source gives no order.
 
-    Either way the position is never null, and only identical copies share one.
+    Values are compared column by column, nulls last. Either way the position is never null, and
+    only identical copies share one.
     """
-    return F.col("src_seq") if "src_seq" in rows.columns else F.struct(*rows.columns)
+    if "src_seq" in rows.columns:
+        return F.col("src_seq")
+    pairs = ((F.isnull(name).alias(f"_lacks_{name}"), name) for name in rows.columns)
+    return F.struct(*(part for pair in pairs for part in pair))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -37,26 +43,21 @@ def first_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return identified.groupBy(key).agg(first.alias("_row")).select(key, "_row.*")
 
 
-def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct row once, with its number of `copies` and whether it `is_first` of its key.
+def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """All rows, with `flag` false on one copy of each key's first row and true on the others.
 
-    The firsts are matched by position, which is unique once copies are counted, so whole rows
-    are shuffled once and never by the possibly skewed key.
+    Only hashes of keys are counted, and rows whose key occurs once are never shuffled. The others
+    are stored with numbers, by which even identical copies are told apart and evenly spread.
     """
-    position = source_order(rows)
-    distinct = rows.groupBy(position.alias("_position")).agg(
-        F.first(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("copies")
-    )
-    firsts = rows.groupBy(*keys).agg(F.min(position).alias("_first")).select("_first")
-    return distinct.join(firsts, F.col("_position") == F.col("_first"), "left").select(
-        "_row.*", "copies", F.col("_first").isNotNull().alias("is_first")
-    )
-
-
-def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """All rows, with `flag` false on one copy of each key's first row and true on the others."""
-    restored = repeat_rows(count_copies(rows, keys), F.col("copies"))
-    return restored.select(*rows.columns, (F.col("is_copy") | ~F.col("is_first")).alias(flag))
+    hashes = rows.groupBy(key_hash(keys).alias("hash")).count()
+    repeated = materialize(key_filter(hashes.where(F.col("count") > 1), F.col("hash")))
+    marked = flag_possible(rows, key_hash(keys), repeated, flag)
+    numbered = marked.where(flag).withColumn("_number", F.monotonically_increasing_id())
+    suspects = materialize(numbered)
+    first = F.min_by("_number", F.struct(source_order(rows), "_number")).alias("_first")
+    firsts = suspects.groupBy(*keys).agg(first).select("_first")
+    judged = suspects.join(firsts, F.col("_number") == F.col("_first"), "left")
+    return marked.where(~F.col(flag)).union(judged.select(*rows.columns, F.isnull("_first")))
 
 
 def _others(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -1,8 +1,9 @@
 """First come, first served: which of a key's overlapping periods get their turn.
 
 Whether a period is kept depends on every earlier decision of its key, so this is a sweep and not
-a window function. Keys are swept in parallel. A hot key is cut into pieces, which are swept in
-parallel too once it is known from when the key is free at the start of each piece.
+a window function. But a period that overlaps no other is always kept and blocks nothing, which a
+window can tell, so only the others are swept. Keys are swept in parallel. A hot key is cut into
+pieces, which are swept in parallel too once it is known from when the key is free at their start.
 """
 
 from collections.abc import Iterator
@@ -12,10 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions.logic import present
+from fleetmart.functions.logic import is_true, present
 from fleetmart.operators.intervals import surrounding_marks
 from fleetmart.operators.joins import salted_join
-from fleetmart.operators.ordering import PIECE, Ordering
+from fleetmart.operators.ordering import PIECE, Ordering, max_before, min_after, scan_in_order
 from fleetmart.sources.scratch import materialize
 
 # A time before every period.
@@ -29,8 +30,13 @@ def first_come_first_served(periods: DataFrame, key: str) -> DataFrame:
     ends. Dropped periods block nothing.
     """
     # Of the periods that start together, only the shortest has a chance.
-    contenders = materialize(periods.groupBy(key, "start").agg(F.min("end").alias("end")))
-    ordering = Ordering(contenders, [key], ["start"])
+    shortest = periods.groupBy(key, "start").agg(F.min("end").alias("end"))
+    scanned = scan_in_order(
+        shortest, [key], ["start"], last_end=max_before("end"), next_start=min_after("start")
+    )
+    overlaps = is_true((F.col("start") < F.col("last_end")) | (F.col("next_start") < F.col("end")))
+    judged = materialize(scanned.select(*shortest.columns, overlaps.alias("overlaps")))
+    ordering = Ordering(judged.where("overlaps").drop("overlaps"), [key], ["start"])
     pieces = ordering.pieces()
     if ordering.most_pieces > 1:
         # One row per piece of a hot key, and the ordering bounds their number.
@@ -38,22 +44,21 @@ def first_come_first_served(periods: DataFrame, key: str) -> DataFrame:
         pieces = pieces.join(F.broadcast(entries), [key, PIECE], "left").where(
             ~ordering.is_hot | (F.col("start") >= F.col("free"))
         )
-    return _sweep(pieces, key)
+    return judged.where(~F.col("overlaps")).drop("overlaps").union(_sweep(pieces, key))
 
 
 def _sweep(pieces: DataFrame, key: str) -> DataFrame:
     """Sweep every piece from its first period. Rows stream through; only one time is held."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        free_from = None
+        free_from = _ALWAYS
         for batch in batches:
-            kept = []
-            columns = (batch[name].tolist() for name in ("opens", "start", "end"))
-            for opens, start, end in zip(*columns, strict=True):
-                kept.append(opens or start >= free_from)
-                if kept[-1]:
-                    free_from = end
-            yield batch.loc[kept]
+            piece = batch["opens"].cumsum()
+            batch = batch.assign(piece=piece)[(piece > 0) | (batch["start"] >= free_from)]
+            if len(batch):
+                kept = batch[_are_kept(*batch[["piece", "start", "end"]].to_numpy().T)]
+                free_from = kept["end"].iloc[-1]
+                yield kept.drop(columns="piece")
 
     opens_piece = F.row_number().over(Window.partitionBy(key, PIECE).orderBy("start")) == 1
     in_order = (
@@ -64,6 +69,21 @@ def _sweep(pieces: DataFrame, key: str) -> DataFrame:
     return in_order.mapInPandas(keep, in_order.schema).drop("opens")
 
 
+def _are_kept(pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Follow, by pointer doubling, the links from each period to the first that may come after it.
+
+    Times are replaced by ranks that grow from piece to piece, so the last link of one piece leads
+    to the first period of the next.
+    """
+    times, ranks = np.unique([starts, ends], return_inverse=True)
+    links = np.append(np.searchsorted(*(ranks.reshape(2, -1) + pieces * len(times))), len(starts))
+    reached = np.arange(len(links)) == 0
+    for _ in range(len(starts).bit_length()):
+        reached[links[reached]] = True
+        links = links[links]
+    return reached[:-1]
+
+
 def _entry_times(pieces: DataFrame, key: str, most_pieces: int) -> DataFrame:
     """From when the key is `free` as the sweep enters each piece. Skipped pieces have no row.
 

@@ -86,10 +86,17 @@ class Ordering:
     """The rows of each key in ascending `order`, nulls first, with hot keys cut into pieces.
 
     `rows` is read several times and should be a stored table. The order should tell the rows of
-    a key apart, because rows that tie always share a piece.
+    a key apart, because rows that tie always share a piece. The cuts may be sampled from a table
+    that is `alike` in its keys and order, if that is cheaper to read.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        alike: DataFrame | None = None,
+    ):
         self._rows = rows
         self._keys = list(keys)
         self._order = list(order)
@@ -98,7 +105,7 @@ class Ordering:
         as_json = F.transform(sampled, lambda position: F.to_json(position, _JSON_OPTIONS))
         self._cuts_by_key = {
             hot.key_hash: hot.positions[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]
-            for hot in hot_keys(rows, keys, as_json.alias("positions"))
+            for hot in hot_keys(rows if alike is None else alike, keys, as_json.alias("positions"))
         }
         self._cuts = [cut for key in sorted(self._cuts_by_key) for cut in self._cuts_by_key[key]]
 

@@ -25,7 +25,6 @@ from fleetmart.schemas import (
     WORK_ORDERS,
     WORK_PACKAGES,
 )
-from fleetmart.sources.scratch import materialize
 
 # The urgency categories of the minimum equipment list.
 MEL_CATEGORIES = ("A", "B", "C", "D")
@@ -257,13 +256,14 @@ def _with_flight_delayed(rows: DataFrame, tables: Tables) -> DataFrame:
     return salted_join(rows, flights.groupBy("flightid").agg(first), ["flightid"])
 
 
-def _with_previous_survivor(rows: DataFrame, _: Tables) -> DataFrame:
+def _with_previous_survivor(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the schedule of the aircraft's preceding flight among those that no rule has removed."""
-    stored = materialize(rows.withColumn("_source_order", source_order(rows)))
+    position = {"_source_order": source_order(tables[FLIGHTS])}
     survivors = Ordering(
-        stored.where(~present(FAILED_RULE)),
+        rows.where(~present(FAILED_RULE)).withColumns(position),
         keys=["aircraftregistration"],
-        order=["scheduleddeparture", "_source_order"],
+        order=["scheduleddeparture", *position],
+        alike=tables[FLIGHTS].withColumns(position),
     )
-    removed = stored.where(present(FAILED_RULE))
-    return union_all([survivors.scan(previous=previous_schedule()), removed]).drop("_source_order")
+    removed = rows.where(present(FAILED_RULE))
+    return union_all([survivors.scan(previous=previous_schedule()).drop(*position), removed])

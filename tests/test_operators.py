@@ -2,18 +2,19 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetmart.operators import dedup, intervals, joins, ordering
+from fleetmart.operators import dedup, first_come, intervals, joins, ordering
 from fleetmart.operators.components import component_roots
 from fleetmart.operators.first_come import first_come_first_served
 from fleetmart.operators.pagerank import pagerank
 from fleetmart.operators.rows import label_changes, repeat_rows
-from fleetmart.sources.scratch import materialize
+from fleetmart.sources.scratch import materialize, scratch_scope
 from tests.compare import assert_rows
 
 pytestmark = pytest.mark.usefixtures("tiny_hot_keys")
@@ -255,11 +256,8 @@ def test_components_of_long_chains_and_big_stars(spark):
     assert_rows(component_roots(spark.createDataFrame(links, "node long, parent long")), expected)
 
 
-@pytest.mark.parametrize(
-    ("damping", "max_edges"),
-    [pytest.param(0.85, 99, id="one_task"), pytest.param(0.3, 0, id="spread")],
-)
-def test_pagerank_solves_the_stationary_equations(spark, damping, max_edges):
+@pytest.mark.parametrize("damping", [0.85, 0.3])
+def test_pagerank_solves_the_stationary_equations(spark, damping):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 2), (2, 3, 5), (4, 0, 1)]
     moves = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -268,5 +266,28 @@ def test_pagerank_solves_the_stationary_equations(spark, damping, max_edges):
     moves /= moves.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(5) - damping * moves.T, np.full(5, (1 - damping) / 5))
     table = materialize(spark.createDataFrame(edges, "source int, target int, weight long"))
-    scores = pagerank(table, damping, max_edges_in_one_task=max_edges)
-    assert_rows(scores, enumerate(exact.tolist()))
+    with scratch_scope(spark):
+        scores = pagerank(table, damping)
+        assert_rows(scores, enumerate(exact.tolist()))
+        scope = Path(scores.inputFiles()[0].removeprefix("file://")).parents[2]
+        assert len(list(scope.rglob("_SUCCESS"))) == 3
+
+
+def test_rows_with_a_unique_key_are_not_stored_or_shuffled(spark):
+    rows = spark.range(1000).select(F.col("id").alias("src_seq"), F.expr("least(id, 995) AS key"))
+    flagged = dedup.flag_repeats(rows, ["key"], "is_repeat")
+    assert_rows(flagged.where("is_repeat").select("src_seq"), zip(range(996, 1000)))
+    stored = spark.read.schema("src_seq long").parquet(*flagged.inputFiles())
+    assert_rows(stored.dropna(), zip(range(995, 1000)))
+
+
+def test_only_overlapping_periods_are_swept_and_batches_may_end_anywhere(
+    spark, settings, monkeypatch
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    swept, sweep = [], first_come._sweep
+    monkeypatch.setattr(first_come, "_sweep", lambda *args: swept.append(args[0]) or sweep(*args))
+    spans = [(0, 1), (1, 9), (2, 3), (3, 4), (4, 10), (9, 11), (11, 12)]
+    periods = spark.createDataFrame([("a", 0, *span) for span in spans], PERIODS)
+    assert_rows(first_come_first_served(periods, "key").select("start"), zip([0, 1, 9, 11]))
+    assert_rows(swept[0].select("start"), zip([1, 2, 3, 4, 9]))
