@@ -1,19 +1,25 @@
 """Parquet tables that change by numbered batches.
 
-A batch is a folder of its own and counts only once Spark has marked it as complete. Nothing stored
-is ever rewritten, so a change costs as much as its own rows, a stop in the middle of a write harms
-nothing, and a batch that is delivered again is recognised by its number. One writer at a time.
+A batch is a folder of its own and counts only once it is marked as complete. So a change costs as
+much as its own rows, a stop in the middle of a write harms nothing, and a batch that is delivered
+again is recognised by its number. One writer at a time.
+
+Folders that a merge or a snapshot replaces are released: they are not read again. A table object
+removes those that it wrote itself, and leaves those of earlier runs to their owner.
 """
 
+import json
 import re
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetmart.operators.dedup import last_per_key
-from fleetmart.operators.rows import no_rows
+from fleetmart.operators.key_filter import flag_possible, key_filter
+from fleetmart.operators.rows import no_rows, union_all
 from fleetmart.sources import filesystem
 
 BATCH = "batch"
@@ -30,38 +36,90 @@ class BatchTable:
         self.spark = spark
         self.folder = folder
         self._schema = schema
+        self._written: set[str] = set()
+        self._known_merges: dict[str, list[int]] = {}
+        self._merged_into: dict[int, str] = {}
 
     def has(self, batch: int) -> bool:
-        """Whether the batch is stored completely."""
-        return filesystem.exists(self.spark, f"{self._path(batch)}/_SUCCESS")
+        """Whether the batch is stored completely, on its own or merged."""
+        return self._is_complete(self._path(batch)) or batch in self._merges()
 
     def batches(self, after: int = -1, through: int | None = None) -> list[int]:
         """The numbers of the complete batches in a range, in ascending order."""
-        names = filesystem.list_names(self.spark, self.folder)
-        numbers = sorted(int(found[1]) for found in map(_BATCH_FOLDER.fullmatch, names) if found)
-        in_range = [n for n in numbers if n > after and (through is None or n <= through)]
-        return [n for n in in_range if self.has(n)]
+        merged = self._merges()
+        listed = sorted({*self._listed(), *merged})
+        in_range = [n for n in listed if n > after and (through is None or n <= through)]
+        return [n for n in in_range if n in merged or self._is_complete(self._path(n))]
+
+    def last_batch(self, through: int | None = None) -> int:
+        """The number of the latest complete batch, at most `through`; -1 if there is none."""
+        latest_first = sorted({*self._listed(), *self._merges()}, reverse=True)
+        in_range = (n for n in latest_first if through is None or n <= through)
+        return next(filter(self.has, in_range), -1)
 
     def schema(self) -> StructType:
         """The table's columns; none while there is neither a declared schema nor a batch."""
         if self._schema is not None:
             return self._schema
-        stored = self.batches()
-        return self.spark.read.parquet(self._path(stored[-1])).schema if stored else StructType()
+        last = self.last_batch()
+        if last < 0:
+            return StructType()
+        return self.spark.read.parquet(self._location(last)).drop(BATCH).schema
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is stored already. The remains of a broken try are replaced."""
         if not self.has(batch):
             rows.write.mode("overwrite").parquet(self._path(batch))
-            filesystem.touch(self.spark, f"{self._path(batch)}/_SUCCESS")
+            self._complete(self._path(batch))
+
+    def append_numbered(self, rows: DataFrame) -> None:
+        """`append` several batches in one pass, from rows that each name their `batch`."""
+        delivered = {row[BATCH] for row in rows.select(BATCH).distinct().collect()}
+        new = sorted(delivered - set(self.batches()))
+        if new:
+            writer = rows.where(F.col(BATCH).isin(new)).hint("rebalance", BATCH).write
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder, "overwrite", partitionBy=BATCH)
+        for batch in new:
+            self._complete(self._path(batch))
+
+    def compact(self, group_of: Callable[[int], Hashable]) -> None:
+        """Merge the batches of each group into one folder, and release the folders they were in.
+
+        Rows keep their batch numbers. A merge counts only once it is marked as complete, so after
+        a stop every row is still read exactly once. Batches merged earlier follow their first one.
+        """
+        held, groups = defaultdict(list), defaultdict(list)
+        for batch in self.batches():
+            held[self._location(batch)].append(batch)
+        for location, batches in held.items():
+            groups[group_of(batches[0])].append(location)
+        for locations in groups.values():
+            if len(locations) > 1:
+                batches = sorted(batch for location in locations for batch in held[location])
+                merged = f"{self.folder}/merged/{batches[0]}-{batches[-1]}-{len(batches)}"
+                rows = self.read_numbered(batches).hint("rebalance", BATCH)
+                rows.sortWithinPartitions(BATCH).write.parquet(merged, "overwrite")
+                filesystem.write_text(self.spark, f"{merged}/_BATCHES", json.dumps(batches))
+                self._complete(merged, "_MERGED")
+                self._release(locations)
+
+    def release(self, before: int) -> None:
+        """Give up the unmerged batches below a number, as far as this object wrote them."""
+        self._release(self._path(batch) for batch in self._listed() if batch < before)
 
     def read_numbered(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given complete batches, by default of all, each with its `batch`."""
         schema = StructType([*self.schema(), StructField(BATCH, LongType())])
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        wanted, merges = list(self.batches() if batches is None else batches), self._merges()
+        parts = []
+        if single := [self._path(batch) for batch in wanted if batch not in merges]:
+            reader = self.spark.read.schema(schema).option("basePath", self.folder)
+            parts.append(reader.parquet(*single))
+        if merged := [batch for batch in wanted if batch in merges]:
+            rows = self.spark.read.schema(schema).parquet(*{merges[batch] for batch in merged})
+            parts.append(rows if batches is None else rows.where(F.col(BATCH).isin(merged)))
+        return union_all(parts) if parts else no_rows(self.spark, schema)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given complete batches, by default of all."""
@@ -74,6 +132,40 @@ class BatchTable:
     def _path(self, batch: int) -> str:
         return f"{self.folder}/{BATCH}={batch}"
 
+    def _location(self, batch: int) -> str:
+        return self._merged_into.get(batch) or self._path(batch)
+
+    def _listed(self) -> list[int]:
+        names = filesystem.list_names(self.spark, self.folder)
+        return [int(found[1]) for found in map(_BATCH_FOLDER.fullmatch, names) if found]
+
+    def _merges(self) -> dict[int, str]:
+        """The folder of each merged batch: of those that hold it, the one that holds the most."""
+        for name in filesystem.list_names(self.spark, f"{self.folder}/merged"):
+            merged = f"{self.folder}/merged/{name}"
+            if merged not in self._known_merges and self._is_complete(merged, "_MERGED"):
+                batches = json.loads(filesystem.read_text(self.spark, f"{merged}/_BATCHES"))
+                for batch in batches:
+                    if len(self._known_merges.get(self._location(batch), ())) < len(batches):
+                        self._merged_into[batch] = merged
+                self._known_merges[merged] = batches
+        return self._merged_into
+
+    def _is_complete(self, location: str, marker: str = "_SUCCESS") -> bool:
+        return filesystem.exists(self.spark, f"{location}/{marker}")
+
+    def _complete(self, location: str, marker: str = "_SUCCESS") -> None:
+        filesystem.touch(self.spark, f"{location}/{marker}")
+        self._written.add(location)
+
+    def _release(self, locations: Iterable[str]) -> None:
+        for location in self._written.intersection(locations):
+            # The marker goes first, so that a half-removed batch is never taken for a whole one.
+            for target in (f"{location}/_SUCCESS", location):
+                storage, path = filesystem.locate(self.spark, target)
+                storage.delete(path, True)
+            self._written.remove(location)
+
 
 class KeyedTable:
     """A table with one current row per key, changed by batches of updates and inserts.
@@ -97,6 +189,9 @@ class KeyedTable:
         self._snapshot_every = snapshot_every
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
         self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
+        # As the only writer, this object lists the table once and then keeps count by itself.
+        self._snapshot: int | None = None
+        self._since_snapshot: set[int] = set()
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been applied."""
@@ -104,37 +199,44 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the latest batch applied; -1 for a new table."""
-        snapshot = self._last_snapshot()
-        return max(self._changes.batches(after=snapshot), default=snapshot)
+        return max(self._changes.last_batch(), self._snapshots.last_batch())
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch with at most one row per key. A batch applied before changes nothing."""
-        snapshot = self._last_snapshot()
-        if batch <= snapshot and not self.has(batch):
-            raise ValueError(f"Batch {batch} is older than the snapshot after batch {snapshot}.")
-        self._changes.append(rows, batch)
-        if len(self._changes.batches(after=snapshot)) >= self._snapshot_every:
-            self.take_snapshot()
+        if self._snapshot is None:
+            self._snapshot = self._snapshots.last_batch()
+            self._since_snapshot = set(self._changes.batches(after=self._snapshot))
+        if batch > self._snapshot:
+            self._changes.append(rows, batch)
+            self._since_snapshot.add(batch)
+        elif not self.has(batch):
+            raise ValueError(f"Batch {batch} is older than the snapshot of batch {self._snapshot}.")
+        if len(self._since_snapshot) >= self._snapshot_every:
+            later = sorted(self._since_snapshot)
+            self._snapshots.append(self._current(self._snapshot, later), later[-1])
+            # The snapshot before this one stays for readers that are still at work on it.
+            self._snapshots.release(before=self._snapshot)
+            self._snapshot, self._since_snapshot = later[-1], set()
 
     def changes(self, after: int) -> DataFrame:
         """The rows of all batches that were applied after the given one."""
         return self._changes.read(self._changes.batches(after))
 
-    def take_snapshot(self) -> None:
-        """Store the current rows, so that readers can skip the batches applied so far."""
-        last = self.last_batch()
-        if last >= 0:
-            self._snapshots.append(self.read(through=last), last)
-
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after batch `through`."""
-        snapshot = self._last_snapshot(through)
-        base = [snapshot] if snapshot >= 0 else []
-        later = self._changes.batches(snapshot, through)
-        versions = self._snapshots.read_numbered(base).union(self._changes.read_numbered(later))
-        if len(base + later) > 1:
-            versions = last_per_key(versions, self.keys, F.struct(*self._precedence))
-        return versions.drop(BATCH)
-
-    def _last_snapshot(self, through: int | None = None) -> int:
-        return max(self._snapshots.batches(through=through), default=-1)
+        snapshot = self._snapshots.last_batch(through)
+        return self._current(snapshot, self._changes.batches(snapshot, through))
+
+    def _current(self, snapshot: int, later: list[int]) -> DataFrame:
+        """Of the snapshot or first batch, only rows that may have changed are shuffled."""
+        if snapshot >= 0:
+            base = self._snapshots.read_numbered([snapshot])
+        else:
+            base, later = self._changes.read_numbered(later[:1]), later[1:]
+        if not later:
+            return base.drop(BATCH)
+        changes, key = self._changes.read_numbered(later), F.struct(*self.keys)
+        base = flag_possible(base, key, key_filter(changes, key), "_touched")
+        versions = base.where("_touched").drop("_touched").union(changes)
+        current = last_per_key(versions, self.keys, F.struct(*self._precedence))
+        return base.where(~F.col("_touched")).drop("_touched").union(current).drop(BATCH)

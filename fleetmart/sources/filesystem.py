@@ -38,10 +38,13 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file. Fails if it exists."""
+    """Create a small text file, which appears whole or not at all. Fails if it exists."""
     filesystem, path = locate(spark, location)
-    with closing(filesystem.create(path, False)) as stream:
+    draft = path.suffix(".draft")
+    with closing(filesystem.create(draft, True)) as stream:
         stream.write(bytearray(text.encode()))
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise FileExistsError(location)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -1,6 +1,6 @@
 """Checking rows as they arrive: flights against the rules, interruptions against the flights."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from fleetmart.sources.batch_tables import BatchTable, KeyedTable
 from fleetmart.sources.scratch import scratch_scope
 from fleetmart.streaming.feed import Feed
 
+# Tables that only grow have this many small batches merged into one.
+BATCHES_PER_MERGE = 100
+
 
 def clean_flights(spark: SparkSession, folder: str) -> BatchTable:
     """The table of the flights that passed the `flight_quarantine` in this folder."""
@@ -43,6 +46,7 @@ def flight_quarantine(flights: DataFrame, folder: str) -> Feed:
             partial(quarantine.append, rejected(rows, columns), batch),
         ]
         side_by_side(spark, writes)
+        _compact_when_due(batch, clean, quarantine)
 
     return Feed(judged, folder, quarantine, store)
 
@@ -78,10 +82,17 @@ def interruption_matches(
         in_reach = F.col("at").between(first - reach, last + reach)
         with scratch_scope(spark):
             verdicts.upsert(_recounted(log.read_batch(batch), nearby, in_reach, reach), batch)
+        _compact_when_due(batch, log)
 
     return Feed(arrivals, folder, verdicts, store)
 
 
+def _compact_when_due(batch: int, *tables: BatchTable) -> None:
+    if (batch + 1) % BATCHES_PER_MERGE == 0:
+        for table in tables:
+            table.compact(lambda number: number // BATCHES_PER_MERGE)
+
+
 class _TimedLog(BatchTable):
     """Batches of rows that lie `at` an instant. A marker per batch names its span of time."""
 
@@ -90,14 +101,20 @@ class _TimedLog(BatchTable):
         self.append(rows, batch)
         first, last = self.read_batch(batch).agg(F.min("at"), F.max("at")).fillna(0).first()
         filesystem.touch(self.spark, f"{self.folder}/_spans/{batch}_{first}_{last}")
+        self._spans[batch] = first, last
         return first, last
 
     def between(self, start: int, end: int) -> DataFrame:
         """The rows in a span, read only from the batches that reach into it."""
+        near = [n for n, (first, last) in self._spans.items() if first <= end and last >= start]
+        return self.read(near).where(F.col("at").between(start, end))
+
+    @cached_property
+    def _spans(self) -> dict[int, tuple[int, int]]:
+        """The markers are listed once, when a stream starts or resumes."""
         names = filesystem.list_names(self.spark, f"{self.folder}/_spans")
         spans = (map(int, name.split("_")) for name in names)
-        batches = [batch for batch, first, last in spans if first <= end and last >= start]
-        return self.read(batches).where(F.col("at").between(start, end))
+        return {batch: (first, last) for batch, first, last in spans}
 
 
 def _recounted(new: DataFrame, nearby: DataFrame, in_reach: Column, reach: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from fleetmart.schemas import FLIGHTS, INTERRUPTIONS
+from fleetmart.sources import filesystem
 from fleetmart.sources.batch_tables import BatchTable
 from fleetmart.sources.zones import Zone
 from fleetmart.streaming import checks, jobs, sql, totals
@@ -66,3 +67,43 @@ def test_a_running_stream_never_moves_an_aircraft_back(spark, tmp_path):
             assert_rows(feed.table.read().drop("flightid"), [(AIRCRAFT_ID, shown, at(10))])
     finally:
         query.stop()
+
+
+def test_the_work_of_a_trigger_does_not_grow_with_the_stored_batches(spark, tmp_path, monkeypatch):
+    def file_operations(stored: int) -> int:
+        folder = tmp_path / str(stored)
+        for batch in range(stored):
+            markers = [f"{name}/batch={batch}/_SUCCESS" for name in ("arrivals", "table/changes")]
+            markers += [f"table/snapshots/batch={batch // 100 * 100}/_SUCCESS"]
+            for marker in (*markers, f"arrivals/_spans/{batch}_0_0"):
+                (folder / marker).parent.mkdir(parents=True, exist_ok=True)
+                (folder / marker).touch()
+        data_dir = write_tables(folder / "data", {})
+        sources = (read_stream(spark, data_dir, name) for name in (INTERRUPTIONS, FLIGHTS))
+        feed = checks.interruption_matches(*sources, str(folder))
+        rows = spark.createDataFrame([(1, "F", 10**15, False, None)], feed.rows.schema)
+        feed.store(rows, stored)
+
+        seen, locate, list_names = [], filesystem.locate, filesystem.list_names
+
+        def noted_listing(*args) -> list[str]:
+            names = list_names(*args)
+            seen.extend(names)
+            return names
+
+        with monkeypatch.context() as patch:
+            patch.setattr(filesystem, "locate", lambda *args: seen.append(args) or locate(*args))
+            patch.setattr(filesystem, "list_names", noted_listing)
+            feed.store(rows, stored + 1)
+        return len(seen)
+
+    assert file_operations(stored=350) == file_operations(stored=3)
+
+
+def test_a_stream_merges_its_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(checks, "BATCHES_PER_MERGE", 2)
+    for _ in range(4):
+        data_dir = write_tables(tmp_path / "data", {FLIGHTS: [flight(), flight(flightid="odd")]})
+    flights = read_stream(spark, data_dir, FLIGHTS, max_files_per_batch=1)
+    quarantined = checks.flight_quarantine(flights, str(tmp_path / "work")).catch_up()
+    assert quarantined.count() == 4 and len(quarantined.inputFiles()) == 2
