@@ -6,11 +6,12 @@ import tomllib
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StringType
 
 from fleetmart.errors import ConfigError
 from fleetmart.plans.etl import Site
 from fleetmart.plans.warehouses import DatabaseWarehouse, ParquetWarehouse, Warehouse
-from fleetmart.schemas import SOURCE_SCHEMAS
+from fleetmart.schemas import SOURCE_SCHEMAS, required_columns
 from fleetmart.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from fleetmart.sources.origins import Origin, ParquetOrigin, QueryOrigin, csv_origin, folder_origins
 from fleetmart.sources.zones import Staging
@@ -43,9 +44,16 @@ def _origin(table: str, spec: Mapping, databases: Mapping[str, Database]) -> Ori
     if "parquet" in spec:
         return ParquetOrigin(spec["parquet"])
     if "csv" in spec:
-        return csv_origin(table, spec["csv"], spec.get("delimiter"))
+        return csv_origin(table, spec["csv"], spec.get("delimiter"), spec.get("multi_line", True))
     query = spec.get("query", f"SELECT * FROM {table}")
-    return QueryOrigin(databases[spec["database"]], query, spec.get("split_by"))
+    split_by = spec.get("split_by", None if "query" in spec else _usual_split(table))
+    return QueryOrigin(databases[spec["database"]], query, split_by)
+
+
+def _usual_split(table: str) -> str:
+    """The first required column that is a time, date or number, or else the first of any type."""
+    required = [SOURCE_SCHEMAS[table][name] for name in required_columns(table)]
+    return min(required, key=lambda field: field.dataType == StringType()).name
 
 
 def _warehouse(spark: SparkSession, spec: Mapping, databases: Mapping[str, Database]) -> Warehouse:

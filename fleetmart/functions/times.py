@@ -15,6 +15,12 @@ WIDE_MICROS = "decimal(28,0)"
 
 _EPOCH = "1970-01-01"
 
+# Days, a clock time or both, each with a sign of its own.
+_INTERVAL_TEXT = (
+    r"\A(?=[+-]?\d)(?:([+-]?\d{1,12}) days?(?:,? (?=.)|\z))?"
+    r"(?:([+-]?)(\d{1,12}):([0-5]\d):([0-5]\d)(?:\.0+)?)?\z"
+)
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -74,6 +80,18 @@ def plus_minutes(moment: Column | str, minutes: int) -> Column:
     return plus_seconds(moment, F.lit(60 * minutes))
 
 
+def interval_seconds(text: Column | str) -> Column:
+    """The whole seconds of text such as `02:00:00` or `-1 days -02:00:00`; null for other text."""
+    text = F.trim(text)
+
+    def number(group: int) -> Column:
+        return F.coalesce(F.regexp_extract(text, _INTERVAL_TEXT, group).try_cast("long"), F.lit(0))
+
+    sign = F.when(F.regexp_extract(text, _INTERVAL_TEXT, 2) == "-", -1).otherwise(1)
+    seconds = 86_400 * number(1) + sign * (3600 * number(3) + 60 * number(4) + number(5))
+    return F.when(text.rlike(_INTERVAL_TEXT), seconds)
+
+
 def day_of(moment: Column | str) -> Column:
     """The calendar day of a time."""
     return _column(moment).cast("date")
@@ -85,6 +103,13 @@ def day_ceiling(moment: Column | str) -> Column:
     return F.when(_column(moment) > day.cast("timestamp_ntz"), F.date_add(day, 1)).otherwise(day)
 
 
+def days_between(first: Column | str, last: Column | str) -> Column:
+    """An array of the days from `first` through `last`; null if there are none."""
+    span = F.datediff(last, first)
+    offsets = F.when(span >= 0, F.sequence(F.lit(0), span))
+    return F.transform(offsets, lambda offset: F.date_add(first, offset))
+
+
 def month_key(moment: Column | str) -> Column:
     """The month of a time or day as `yyyy-MM`. Unlike `date_format`, it involves no zone."""
     return F.substring_index(day_of(moment).cast("string"), "-", 2)

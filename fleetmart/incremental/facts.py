@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import any_of, present
 from fleetmart.operators.rows import no_rows
 from fleetmart.records import Tables
-from fleetmart.schemas import ACTIVITY_TABLES, FLIGHTS, LOGBOOK, MAINTENANCE, SOURCE_SCHEMAS
+from fleetmart.schemas import ACTIVITY_TABLES, SOURCE_SCHEMAS
 from fleetmart.session import for_each
 from fleetmart.sources import filesystem
 from fleetmart.sources.batch_tables import BatchTable, KeyedTable
@@ -52,15 +52,12 @@ class IncrementalUtilization:
             return
         if increment > due:
             raise ValueError(f"Increment {due} must be applied before increment {increment}.")
-        entries = dict(self._summaries(tables))
-        # Noting only new aircraft keeps their ledger as small as the fleet.
-        entries["aircraft"] = entries["aircraft"].subtract(self._ledgers["aircraft"].read())
-        for_each(self._spark, entries, lambda n: self._ledgers[n].append(entries[n], increment))
-        known = {
-            AIRCRAFT.name: self._ledgers["aircraft"].read(),
-            DAYS.name: dimensions.days_within(self._ledgers["bounds"].read()),
-        }
         with scratch_scope(self._spark):
+            self._enter(measures.summarized(tables), increment)
+            known = {
+                AIRCRAFT.name: self._ledgers["aircraft"].read(),
+                DAYS.name: dimensions.days_within(self._ledgers["bounds"].read()),
+            }
             checked = materialize(facts.check_keys(self._affected(increment), UTILIZATION, known))
             self._rejected.append(checked.where(present(FAILED_KEY)).drop(FAILED_KEY), increment)
             days = measures.as_measures(facts.accepted(checked))
@@ -70,6 +67,12 @@ class IncrementalUtilization:
         """The exact totals of the aircraft-days that wait for their aircraft or day to be known."""
         return self._rejected.read_batch(self.fact.last_batch())
 
+    def _enter(self, tables: Tables, increment: int) -> None:
+        entries = dict(self._summaries(tables))
+        # Noting only new aircraft keeps their ledger as small as the fleet.
+        entries["aircraft"] = entries["aircraft"].subtract(self._ledgers["aircraft"].read())
+        for_each(self._spark, entries, lambda n: self._ledgers[n].append(entries[n], increment))
+
     def _affected(self, increment: int) -> DataFrame:
         """The whole totals of the aircraft-days that an increment touches or may let in."""
         keys, totals = UTILIZATION.key_names, self._ledgers["totals"]
@@ -82,12 +85,11 @@ class IncrementalUtilization:
 
     @staticmethod
     def _summaries(tables: Tables) -> Tables:
-        flights, events, logbook = tables[FLIGHTS], tables[MAINTENANCE], tables[LOGBOOK]
-        totals = measures.daily_totals(flights, events).where(present(*UTILIZATION.key_names))
+        totals = measures.daily_totals(tables).where(present(*UTILIZATION.key_names))
         return {
             "totals": totals.sortWithinPartitions(UTILIZATION.time_key),
-            "aircraft": dimensions.observed_aircraft(flights, logbook),
-            "bounds": dimensions.calendar_bounds(flights, events, logbook),
+            "aircraft": dimensions.observed_aircraft(tables),
+            "bounds": dimensions.calendar_bounds(tables),
         }
 
 

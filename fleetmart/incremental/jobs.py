@@ -1,11 +1,11 @@
 """Jobs that replay the history in `data_dir` as a series of increments into stored tables.
 
 The increments are cut by `recordedat`, the time at which the source stored each row. Tables are
-kept under `work_dir`, by default a scratch folder, and each job returns what it has stored.
+kept under `work_dir`, by default a scratch folder, and each job returns what it has stored. With a
+lasting `work_dir`, a further call takes in what the sources have gained.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from fleetmart.functions.times import month_key, wall_clock
 from fleetmart.incremental.facts import IncrementalUtilization, MonthlyLogbookFact, replay_rejects
 from fleetmart.incremental.lookups import AircraftHistory, PersonnelLookup
+from fleetmart.incremental.progress import Progress
 from fleetmart.incremental.raw import IncrementalExtract, LatestVersions, WideningTable
 from fleetmart.operators.rows import label_changes
-from fleetmart.plans.extract import EXTRA_COLUMNS
-from fleetmart.records import DEFAULT_CUTOFF, all_recorded, recorded
+from fleetmart.records import DEFAULT_CUTOFF, Tables, all_recorded, recorded
 from fleetmart.schemas import (
     ACTIVITY_TABLES,
+    BOOKKEEPING_COLUMNS,
+    EXTRA_COLUMNS,
     FLIGHTS,
     LOGBOOK,
     LOOKUP_FILES,
@@ -26,9 +28,10 @@ from fleetmart.schemas import (
     PERSONNEL_LOOKUP,
 )
 from fleetmart.sources.batch_tables import BATCH
-from fleetmart.sources.scratch import work_folder
+from fleetmart.sources.scratch import scratch_scope, work_folder
 from fleetmart.sources.zones import Staging, Zone, read_tables
 from fleetmart.star.dimensions import dimension_ids
+from fleetmart.star.measures import summarized
 from fleetmart.star.model import UTILIZATION
 from fleetmart.star.staging import stage_fact
 
@@ -43,7 +46,7 @@ def incremental_extract(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Extract the flights as of each cutoff, then twice in full, and count what each run took."""
-    flights = Zone(spark, data_dir).read(FLIGHTS)
+    flights = Zone(spark, data_dir, BOOKKEEPING_COLUMNS).read(FLIGHTS)
     folder = f"{Staging(spark, work_dir).raw.folder}/{FLIGHTS}_increments"
     extract = IncrementalExtract(spark, folder, flights.schema)
     for cutoff in (*cutoffs, None, None):
@@ -65,11 +68,12 @@ def flights_latest_upsert(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Keep a flights table in which each correction replaces the earlier version of its flight."""
-    flights = Zone(spark, data_dir).read(FLIGHTS)
+    flights = Zone(spark, data_dir, BOOKKEEPING_COLUMNS).read(FLIGHTS)
     folder = f"{work_folder(spark, work_dir)}/latest_flights"
     table = LatestVersions(spark, folder, flights.schema, key="flightid")
-    for batch, (since, before) in enumerate(pairwise([None, *cutoffs, None])):
-        table.apply(recorded(flights, since, before), batch)
+    Progress(spark, folder).catch_up(
+        {FLIGHTS: flights}, lambda new, batch: table.apply(new[FLIGHTS], batch), cutoffs
+    )
     return table.current.read().select("flightid", *flights.drop("flightid", "recordedat").columns)
 
 
@@ -77,10 +81,14 @@ def staging_schema_update(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Stage maintenance events in the standard columns until `cutoff`, and in all from then on."""
-    events = Zone(spark, data_dir).read(MAINTENANCE)
+    added = EXTRA_COLUMNS[MAINTENANCE]
+    events = Zone(spark, data_dir, [*BOOKKEEPING_COLUMNS, *added]).read(MAINTENANCE)
     table = WideningTable(spark, f"{Staging(spark, work_dir).raw.folder}/{MAINTENANCE}_increments")
-    table.append(recorded(events, before=cutoff).drop(*EXTRA_COLUMNS[MAINTENANCE]), 0)
-    table.append(recorded(events, since=cutoff), 1)
+
+    def append(new: Tables, batch: int) -> None:
+        table.append(new[MAINTENANCE] if batch else new[MAINTENANCE].drop(*added), batch)
+
+    Progress(spark, table.folder).catch_up({MAINTENANCE: events}, append, [cutoff])
     return table.read().select(*events.columns)
 
 
@@ -88,10 +96,10 @@ def utilization_incremental_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Store the utilization fact as of `cutoff`, merge the later rows, and say what changed."""
-    tables = Zone(spark, data_dir).read_all(ACTIVITY_TABLES)
-    stored = IncrementalUtilization(spark, f"{work_folder(spark, work_dir)}/utilization")
-    stored.merge(all_recorded(tables, before=cutoff), 0)
-    stored.merge(all_recorded(tables, since=cutoff), 1)
+    tables = Zone(spark, data_dir, BOOKKEEPING_COLUMNS).read_all(ACTIVITY_TABLES)
+    folder = f"{work_folder(spark, work_dir)}/utilization"
+    stored = IncrementalUtilization(spark, folder)
+    Progress(spark, folder).catch_up(tables, stored.merge, [cutoff])
     fact = stored.fact
     return label_changes(fact.read(through=0), fact.read(), fact.keys).drop("previous")
 
@@ -104,7 +112,7 @@ def logbook_month_backfill(
     months: Sequence[str] = DEFAULT_BACKFILL_MONTHS,
 ) -> DataFrame:
     """Store the logbook fact as of `cutoff`, then rebuild `months` from the whole logbook."""
-    logbook = Zone(spark, data_dir).read(LOGBOOK)
+    logbook = Zone(spark, data_dir, ["recordedat"]).read(LOGBOOK)
     fact = MonthlyLogbookFact(spark, f"{work_folder(spark, work_dir)}/logbook_by_month")
     fact.build(recorded(logbook, before=cutoff))
     fact.backfill(logbook, months)
@@ -116,10 +124,11 @@ def replay_rejected_facts(
 ) -> DataFrame:
     """Stage the utilization fact as of `cutoff`, then retry its rejects with today's dimensions."""
     tables = Zone(spark, data_dir).read_all(ACTIVITY_TABLES)
-    earlier = all_recorded(tables, before=cutoff)
     staging = Staging(spark, work_dir)
-    stage_fact(UTILIZATION, earlier, dimension_ids(earlier), staging)
-    return replay_rejects(UTILIZATION, dimension_ids(tables), staging)
+    with scratch_scope(spark):
+        earlier = summarized(all_recorded(tables, before=cutoff))
+        stage_fact(UTILIZATION, earlier, dimension_ids(earlier), staging)
+        return replay_rejects(UTILIZATION, dimension_ids(summarized(tables)), staging)
 
 
 def aircraft_lookup_history(

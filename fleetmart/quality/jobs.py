@@ -25,6 +25,7 @@ from fleetmart.schemas import (
     WORK_ORDERS,
     WORK_PACKAGES,
 )
+from fleetmart.session import for_each
 from fleetmart.sources.zones import Staging, Zone, read_tables
 from fleetmart.star import facts
 
@@ -84,13 +85,14 @@ def unique_attachments(
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rule that each source record breaks, so that its owner can fix all at once."""
-    tables, rules = Zone(spark, data_dir).read_all(OPERATIONAL_TABLES), rulebook()
-    return union_all(violations(name, tables, rules) for name in tables)
+    tables = Zone(spark, data_dir, needs=["src_seq"]).read_all(OPERATIONAL_TABLES)
+    rules = rulebook()
+    return union_all(for_each(spark, tables, lambda name: violations(name, tables, rules)).values())
 
 
 def flight_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every flight rule per month, each on the raw rows, so that none hides another."""
-    return flights.monthly_rule_scores(*read_tables(spark, data_dir, FLIGHTS))
+    return flights.monthly_rule_scores(*read_tables(spark, data_dir, FLIGHTS, needs=["src_seq"]))
 
 
 def flight_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +102,13 @@ def flight_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what keeping each flight id's first row loses: the columns in which its rows differ."""
-    return flights.key_conflicts(*read_tables(spark, data_dir, FLIGHTS), key="flightid")
+    rows = Zone(spark, data_dir, needs=["src_seq"]).read(FLIGHTS)
+    return flights.key_conflicts(rows, key="flightid")
 
 
 def duplicate_flight_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records that describe one flight, even after it was retimed and renumbered."""
-    return flights.duplicate_clusters(*read_tables(spark, data_dir, FLIGHTS))
+    return flights.duplicate_clusters(*read_tables(spark, data_dir, FLIGHTS, needs=["src_seq"]))
 
 
 def interruption_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +143,7 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late the sources store their rows, to size the reach of a backfill."""
-    return profiles.recording_lags(Zone(spark, data_dir).read_all(ACTIVITY_TABLES))
+    return profiles.recording_lags(Zone(spark, data_dir, ["recordedat"]).read_all(ACTIVITY_TABLES))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +166,7 @@ def validation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def _validated(
     spark: SparkSession, data_dir: str, work_dir: str | None, table: str, *consulted: str
 ) -> DataFrame:
-    tables = Zone(spark, data_dir).read_all([table, *consulted])
+    tables = Zone(spark, data_dir, needs=["src_seq"]).read_all([table, *consulted])
     return validate_table(table, tables, rulebook(), Staging(spark, work_dir))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import any_of, present
 from fleetmart.operators.rows import as_rows, sums
 from fleetmart.records import Tables
-from fleetmart.schemas import FLIGHTS, LOGBOOK, MAINTENANCE
+from fleetmart.schemas import LOGBOOK
 from fleetmart.sources.reject_files import FAILED_KEY
 from fleetmart.star import facts, measures
 from fleetmart.star.dimensions import dimension_ids
@@ -15,7 +15,8 @@ from fleetmart.star.model import REPORTING, UTILIZATION, Field, StarTable
 
 def measure_totals(tables: Tables) -> DataFrame:
     """Each measure's total at the source, and after null keys, key checks, rounding and caps."""
-    days = measures.as_measures(measures.daily_totals(tables[FLIGHTS], tables[MAINTENANCE]))
+    tables = measures.summarized(tables)
+    days = measures.as_measures(measures.daily_totals(tables))
     checked = facts.check_keys(days, UTILIZATION, dimension_ids(tables))
     reports = measures.report_totals(tables[LOGBOOK])
     return _totals(checked, UTILIZATION, accepted=~present(FAILED_KEY)).unionByName(
@@ -58,7 +59,7 @@ def _totals(rows: DataFrame, fact: StarTable, accepted: Column) -> DataFrame:
             "keyed_total": total(present(*fact.key_names), value, "double"),
             "accepted_total": total(accepted, value, "double"),
             "rounded_total": total(accepted, facts.rounded(measure), "long"),
-            "stored_total": total(accepted, facts.stored(measure), "long"),
+            "stored_total": total(accepted, facts.stored(measure, fact), "long"),
         }
 
     return rows.agg(as_rows(map(line, fact.measures)))

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.errors import SchemaError
 from fleetmart.functions.logic import is_true, present
 from fleetmart.functions.times import plus_seconds, wall_clock
 from fleetmart.operators.dedup import first_per_id
+from fleetmart.schemas import OPERATIONAL_TABLES
 
 Tables = Mapping[str, DataFrame]
 
@@ -72,9 +74,7 @@ def downtimes(events: DataFrame) -> DataFrame:
 
 
 def recorded(rows: DataFrame, since: str | None = None, before: str | None = None) -> DataFrame:
-    """The rows that their source stored in a period. Tables that do not say when stay whole."""
-    if "recordedat" not in rows.columns:
-        return rows
+    """The rows that their source stored in a period."""
     if since is not None:
         rows = rows.where(F.col("recordedat") >= wall_clock(since))
     if before is not None:
@@ -83,5 +83,9 @@ def recorded(rows: DataFrame, since: str | None = None, before: str | None = Non
 
 
 def all_recorded(tables: Tables, since: str | None = None, before: str | None = None) -> Tables:
-    """`recorded` applied to every table."""
-    return {name: recorded(rows, since, before) for name, rows in tables.items()}
+    """`recorded` applied to every operational table. Lookups have no such time and stay whole."""
+    timed = {name: rows for name, rows in tables.items() if name in OPERATIONAL_TABLES}
+    for name, rows in timed.items():
+        if (since or before) and "recordedat" not in rows.columns:
+            raise SchemaError(f"Table {name} lacks the columns: recordedat")
+    return {**tables, **{name: recorded(rows, since, before) for name, rows in timed.items()}}

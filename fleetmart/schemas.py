@@ -5,6 +5,8 @@ Operational tables carry two bookkeeping columns: `src_seq`, the row's place in
 that share it are identical copies), and `recordedat`, when the source stored the row.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -27,6 +29,7 @@ ATTACHMENTS = "attachments"
 AIRCRAFT_LOOKUP = "aircraft_lookup"
 PERSONNEL_LOOKUP = "personnel_lookup"
 LOOKUP_FILES = "lookup_files"
+SERVICE_PERIODS = "aircraft_service_periods"
 
 ACTIVITY_TABLES = (FLIGHTS, MAINTENANCE, LOGBOOK)
 OPERATIONAL_TABLES = (*ACTIVITY_TABLES, INTERRUPTIONS, WORK_PACKAGES, WORK_ORDERS, ATTACHMENTS)
@@ -35,6 +38,9 @@ STAR_INPUTS = (*ACTIVITY_TABLES, *LOOKUP_TABLES)
 
 BOOKKEEPING_COLUMNS = ("src_seq", "recordedat")
 
+# Columns that the star schema has no use for. Only an extract for validation takes them.
+EXTRA_COLUMNS = {MAINTENANCE: ("airport", "mel"), AIRCRAFT_LOOKUP: ("manufacturer_serial_number",)}
+
 _TEXT = StringType()
 _LONG = LongType()
 _TIME = TimestampNTZType()
@@ -94,4 +100,11 @@ SOURCE_SCHEMAS = {
     ),
     PERSONNEL_LOOKUP: _table(reporteurid=_TEXT, airport=_TEXT),
     LOOKUP_FILES: _table(filename=_TEXT, lookupname=_TEXT, deliveredat=_TIME, content=_TEXT),
+    SERVICE_PERIODS: _table(aircraftregistration=_TEXT, entrydate=_DATE, retirementdate=_DATE),
 }
+
+
+def required_columns(table: str, needs: Collection[str] = ()) -> list[str]:
+    """The columns that a source must have: bookkeeping and extra ones only if among `needs`."""
+    optional = {*BOOKKEEPING_COLUMNS, *EXTRA_COLUMNS.get(table, ())}.difference(needs)
+    return [name for name in SOURCE_SCHEMAS[table].names if name not in optional]

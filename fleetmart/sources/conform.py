@@ -9,12 +9,13 @@ from pyspark.sql.types import (
     DayTimeIntervalType,
     FractionalType,
     LongType,
+    StringType,
     StructField,
     TimestampType,
 )
 
 from fleetmart.errors import SchemaError
-from fleetmart.functions.times import from_micros
+from fleetmart.functions.times import from_micros, interval_seconds
 from fleetmart.schemas import SOURCE_SCHEMAS
 
 
@@ -25,18 +26,16 @@ def conform(
 
     Names match in any letter case. A missing `required` column raises at once; a value that
     cannot be converted fails the job that reads it, whether or not the session is in ANSI mode.
+    A duration may be a number of seconds, an interval, or an interval spelled as text.
     """
     found = {field.name.lower(): field for field in rows.schema}
     missing = [name for name in required if name not in found]
     if missing:
         raise SchemaError(f"Table {table} lacks the columns: {', '.join(missing)}")
-    return rows.select(
-        *(
-            _converted(found[field.name], field.dataType, table).alias(field.name)
-            for field in SOURCE_SCHEMAS[table]
-            if field.name in found and field.name not in omit
-        )
-    )
+    kept = [f for f in SOURCE_SCHEMAS[table] if f.name in found and f.name not in omit]
+    if rows.schema.fields == kept:
+        return rows
+    return rows.select(*(_converted(found[f.name], f.dataType, table).alias(f.name) for f in kept))
 
 
 def _converted(found: StructField, wanted: DataType, table: str) -> Column:
@@ -49,6 +48,8 @@ def _converted(found: StructField, wanted: DataType, table: str) -> Column:
     if isinstance(found.dataType, DayTimeIntervalType):
         return F.call_function("div", value, F.expr("INTERVAL 1 SECOND")).cast(wanted)
     converted = value.try_cast(wanted)
+    if found.name.lower() == "duration" and isinstance(found.dataType, StringType):
+        converted = F.coalesce(converted, interval_seconds(value))
     lost = value.isNotNull() & converted.isNull()
     if isinstance(found.dataType, FractionalType) and isinstance(wanted, LongType):
         lost |= converted != value

@@ -1,13 +1,15 @@
 """Folders of Parquet tables, and the staging area that is made of them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetmart.schemas import SOURCE_SCHEMAS
+from fleetmart.schemas import required_columns
+from fleetmart.session import for_each
 from fleetmart.sources import filesystem
+from fleetmart.sources.conform import conform
 from fleetmart.sources.reject_files import RejectFiles
 from fleetmart.sources.scratch import work_folder
 
@@ -23,19 +25,26 @@ class Zone:
 
     spark: SparkSession
     folder: str
+    needs: Collection[str] = ()
+    """Columns that sources may usually lack, but that the reader of this zone cannot do without."""
 
     def has(self, name: str) -> bool:
         """Whether anything is stored under the table's name."""
         return filesystem.exists(self.spark, table_path(self.folder, name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table with the given schema, by default the one declared for that source."""
-        declared = schema or SOURCE_SCHEMAS[name]
-        return self.spark.read.schema(declared).parquet(table_path(self.folder, name))
+        """Read a source table, or with its `schema` a table that the library wrote.
+
+        A source has the declared columns that its files hold, in the declared types. If it lacks a
+        required one, or one that the zone `needs`, a `SchemaError` names the table and the column.
+        """
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+        return conform(self.read_as_stored(name), name, required_columns(name, self.needs))
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Read several source tables, each with its declared schema."""
-        return {name: self.read(name) for name in names}
+        """Read several source tables."""
+        return for_each(self.spark, names, self.read)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """Read a table with whatever columns and types its files hold."""
@@ -51,9 +60,11 @@ class Zone:
         rows.write.mode("append").parquet(table_path(self.folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Source tables from a folder, in the order asked for, with their declared schemas."""
-    return [Zone(spark, folder).read(name) for name in names]
+def read_tables(
+    spark: SparkSession, folder: str, *names: str, needs: Collection[str] = ()
+) -> list[DataFrame]:
+    """Source tables from a folder, in the order asked for. See `Zone.read`."""
+    return list(Zone(spark, folder, needs).read_all(names).values())
 
 
 class Staging:

@@ -4,23 +4,24 @@ Dimensions show the sources as they are: a repeated lookup key or a person in tw
 repeated id. `constraints` reports such rows and keeps them out of a strict warehouse.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import first_label, present
 from fleetmart.functions.times import day_ceiling, day_of, month_key
 from fleetmart.operators.joins import lookup_join, salted_join
 from fleetmart.operators.rows import union_all
-from fleetmart.records import REPORTER_ROLES, Tables, event_end
-from fleetmart.schemas import AIRCRAFT_LOOKUP, FLIGHTS, LOGBOOK, MAINTENANCE, PERSONNEL_LOOKUP
+from fleetmart.records import REPORTER_ROLES, Tables
+from fleetmart.schemas import AIRCRAFT_LOOKUP, LOGBOOK, PERSONNEL_LOOKUP
+from fleetmart.star.measures import activity
 from fleetmart.star.model import AIRCRAFT, DAYS, MONTHS, PEOPLE
 
 UNKNOWN = "UNK"
 
 
-def observed_aircraft(flights: DataFrame, logbook: DataFrame) -> DataFrame:
+def observed_aircraft(tables: Tables) -> DataFrame:
     """The distinct registrations that flew or were reported on. Maintenance does not count."""
-    return _registrations(flights, logbook).distinct()
+    return _mentions(tables).select("id").distinct()
 
 
 def listed_aircraft(aircraft_lookup: DataFrame) -> DataFrame:
@@ -32,11 +33,9 @@ def listed_aircraft(aircraft_lookup: DataFrame) -> DataFrame:
     )
 
 
-def aircraft(
-    flights: DataFrame, logbook: DataFrame, lookup: DataFrame, unknown: str | None = UNKNOWN
-) -> DataFrame:
+def aircraft(tables: Tables, unknown: str | None = UNKNOWN) -> DataFrame:
     """Every observed aircraft with model and manufacturer, `unknown` where the lookup has none."""
-    described = _described(observed_aircraft(flights, logbook), listed_aircraft(lookup))
+    described = _described(observed_aircraft(tables), listed_aircraft(tables[AIRCRAFT_LOOKUP]))
     return described if unknown is None else described.fillna(unknown, ["model", "manufacturer"])
 
 
@@ -58,30 +57,16 @@ def people(logbook: DataFrame, personnel_lookup: DataFrame) -> DataFrame:
     return described.fillna(UNKNOWN, ["airport"]).select("id", "airport", "role")
 
 
-def calendar_bounds(flights: DataFrame, events: DataFrame, logbook: DataFrame) -> DataFrame:
+def calendar_bounds(tables: Tables) -> DataFrame:
     """One row: the day on which the first activity starts, and the midnight after the last ends."""
-
-    def spans(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        return rows.select(start.alias("start"), end.alias("end"))
-
-    reported = F.col("reportingdate").cast("timestamp_ntz")
-    departure = F.least("scheduleddeparture", "actualdeparture")
-    arrival = F.greatest("scheduledarrival", "actualarrival")
-    activity = union_all(
-        [
-            spans(flights, departure, arrival),
-            spans(events, F.col("starttime"), event_end()),
-            spans(logbook, reported, reported),
-        ]
-    )
-    return activity.agg(
+    return activity(tables).agg(
         day_of(F.min("start")).alias("first_day"), day_ceiling(F.max("end")).alias("last_day")
     )
 
 
-def days(flights: DataFrame, events: DataFrame, logbook: DataFrame) -> DataFrame:
+def days(tables: Tables) -> DataFrame:
     """Every day within the `calendar_bounds`, with its month. Empty if they span nothing."""
-    return days_within(calendar_bounds(flights, events, logbook))
+    return days_within(calendar_bounds(tables))
 
 
 def days_within(bounds: DataFrame) -> DataFrame:
@@ -103,9 +88,9 @@ def months(day_dimension: DataFrame) -> DataFrame:
 
 def dimension_ids(tables: Tables) -> Tables:
     """The `id` values of each dimension, by its name. The lookups have no part in these."""
-    calendar = days(tables[FLIGHTS], tables[MAINTENANCE], tables[LOGBOOK])
+    calendar = days(tables)
     return {
-        AIRCRAFT.name: observed_aircraft(tables[FLIGHTS], tables[LOGBOOK]),
+        AIRCRAFT.name: observed_aircraft(tables),
         MONTHS.name: months(calendar),
         DAYS.name: calendar,
         PEOPLE.name: _reporters(tables[LOGBOOK]),
@@ -120,7 +105,7 @@ def lookup_misses(tables: Tables) -> DataFrame:
     """
 
     def misses(name: str, ids: DataFrame, lookup: DataFrame, attribute: str) -> DataFrame:
-        seen = ids.groupBy("id").agg(F.count("*").alias("source_rows"))
+        seen = ids.groupBy("id").agg(F.sum("mentions").alias("source_rows"))
         listed = lookup.groupBy("id").agg(F.bool_and(present(attribute)).alias("complete"))
         reason = first_label({"absent": ~present("complete"), "null_attribute": ~F.col("complete")})
         return (
@@ -129,11 +114,11 @@ def lookup_misses(tables: Tables) -> DataFrame:
             .where(present("reason"))
         )
 
-    registrations = _registrations(tables[FLIGHTS], tables[LOGBOOK])
+    reporters = _reporters(tables[LOGBOOK]).withColumn("mentions", F.lit(1))
     fleet = listed_aircraft(tables[AIRCRAFT_LOOKUP])
     staff = listed_people(tables[PERSONNEL_LOOKUP])
-    return misses("aircraft", registrations, fleet, "manufacturer").unionByName(
-        misses("personnel", _reporters(tables[LOGBOOK]), staff, "airport")
+    return misses("aircraft", _mentions(tables), fleet, "manufacturer").unionByName(
+        misses("personnel", reporters, staff, "airport")
     )
 
 
@@ -151,9 +136,9 @@ def with_aircraft_type(rows: DataFrame, fleet: DataFrame) -> DataFrame:
     return lookup_join(rows, types, ["aircraftid"]).fillna(UNKNOWN, ["manufacturer", "model"])
 
 
-def _registrations(flights: DataFrame, logbook: DataFrame) -> DataFrame:
-    registration = F.col("aircraftregistration").alias("id")
-    return flights.select(registration).unionByName(logbook.select(registration))
+def _mentions(tables: Tables) -> DataFrame:
+    mentioned = activity(tables).where(F.col("mentions") > 0)
+    return mentioned.select(F.col("aircraftid").alias("id"), "mentions")
 
 
 def _reporters(logbook: DataFrame) -> DataFrame:

@@ -3,23 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.logic import first_label, present
+from fleetmart.functions.logic import first_label, is_true, present
 from fleetmart.operators.joins import flag_known, lookup_join
 from fleetmart.operators.rows import as_rows
 from fleetmart.records import Tables
-from fleetmart.schemas import FLIGHTS, LOGBOOK, MAINTENANCE
+from fleetmart.schemas import LOGBOOK
 from fleetmart.sources.reject_files import FAILED_KEY
 from fleetmart.star.dimensions import dimension_ids
-from fleetmart.star.measures import daily_measures, monthly_reports
+from fleetmart.star.measures import as_measures, daily_totals, monthly_reports, summarized
 from fleetmart.star.model import AIRCRAFT, DAYS, REPORTING, UTILIZATION, Field, StarTable
 
-_LEAST_INTEGER = -(2**31)
-
 
 def unrounded(fact: StarTable, tables: Tables) -> DataFrame:
     """A fact's rows as the sources give them, before key checks, rounding and caps."""
     if fact == UTILIZATION:
-        return daily_measures(tables[FLIGHTS], tables[MAINTENANCE])
+        return as_measures(daily_totals(tables)).where(present(*fact.key_names))
     return monthly_reports(tables[LOGBOOK])
 
 
@@ -37,24 +35,45 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(~present(FAILED_KEY)).drop(FAILED_KEY)
 
 
+def key_checks(checked: DataFrame, fact: StarTable) -> DataFrame:
+    """For each foreign key: the rows that reached its check, those dropped, and the missing ids."""
+    failed, keys = F.col(FAILED_KEY), [field.name for field in fact.foreign_keys]
+    missing_id = F.coalesce(*(F.when(failed == key, F.col(key).cast("string")) for key in keys))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    def line(place: int) -> dict[str, object]:
+        return {
+            "fact_name": fact.name,
+            "key_name": keys[place],
+            "checked": rows_where(~is_true(failed.isin(keys[:place]))),
+            "dropped": rows_where(failed == keys[place]),
+            "missing_ids": F.count_if(failed == keys[place]),
+        }
+
+    return checked.groupBy(failed, missing_id).count().agg(as_rows(map(line, range(len(keys)))))
+
+
 def rounded(measure: Field) -> Column:
     """A measure rounded half to even."""
     return F.rint(measure.name).cast("long")
 
 
-def stored(measure: Field) -> Column:
+def stored(measure: Field, fact: StarTable) -> Column:
     """A measure as the warehouse holds it: rounded, then capped from above only.
 
-    A negative value that not even an integer can hold becomes the least integer. So one absurd
-    time is left for the constraint audit to find, and does not stop a run or a stream.
+    A negative value that no integer can hold fails the job, in any ANSI mode, and names its row.
     """
     capped = F.least(rounded(measure), F.lit(measure.cap))
-    return F.greatest(capped, F.lit(_LEAST_INTEGER)).cast(measure.kind)
+    row = F.concat_ws(", ", *(F.col(name).cast("string") for name in fact.key_names))
+    complaint = F.format_string(f"{measure.name} of %s is %d, which no integer holds", row, capped)
+    return F.coalesce(capped.try_cast(measure.kind), F.raise_error(complaint))
 
 
 def fit_measures(rows: DataFrame, fact: StarTable) -> DataFrame:
     """Replace each of the fact's measures by its `stored` value."""
-    return rows.withColumns({measure.name: stored(measure) for measure in fact.measures})
+    return rows.withColumns({measure.name: stored(measure, fact) for measure in fact.measures})
 
 
 def utilization(tables: Tables) -> DataFrame:
@@ -62,6 +81,7 @@ def utilization(tables: Tables) -> DataFrame:
 
     It is sparse: an idle day has no row. Aircraft that are seen only in maintenance are left out.
     """
+    tables = summarized(tables)
     known = dimension_ids(tables)
     aircraft = known[AIRCRAFT.name].select(F.col("id").alias("aircraftid"))
     calendar = known[DAYS.name].select(F.col("id").alias("timeid"))

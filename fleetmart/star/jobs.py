@@ -4,8 +4,11 @@ Each reads source tables from `data_dir`. Those that store something do so in th
 under `work_dir`, by default a scratch folder, and return what they stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.operators.rows import union_all
 from fleetmart.records import DEFAULT_CUTOFF, all_recorded
 from fleetmart.schemas import (
     ACTIVITY_TABLES,
@@ -16,19 +19,20 @@ from fleetmart.schemas import (
     MAINTENANCE,
     PERSONNEL_LOOKUP,
 )
+from fleetmart.session import side_by_side
 from fleetmart.sources.scratch import materialize, scratch_scope
 from fleetmart.sources.zones import Staging, Zone, read_tables
 from fleetmart.star import dimensions, facts, measures
-from fleetmart.star.model import AIRCRAFT, DAYS, MONTHS, PEOPLE, REPORTING, UTILIZATION
-from fleetmart.star.staging import read_rejects, stage_accepted, stage_fact
+from fleetmart.star.model import AIRCRAFT, DAYS, FACTS, MONTHS, PEOPLE, REPORTING, UTILIZATION
+from fleetmart.star.staging import key_report_name, read_rejects, stage_accepted, stage_fact
 
 
 def aircraft_dimension(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stage every registration seen in flights or the logbook, with model and manufacturer."""
-    sources = read_tables(spark, data_dir, FLIGHTS, LOGBOOK, AIRCRAFT_LOOKUP)
-    return Staging(spark, work_dir).transformed.write(AIRCRAFT.name, dimensions.aircraft(*sources))
+    tables = Zone(spark, data_dir).read_all([FLIGHTS, LOGBOOK, AIRCRAFT_LOOKUP])
+    return Staging(spark, work_dir).transformed.write(AIRCRAFT.name, dimensions.aircraft(tables))
 
 
 def people_dimension(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -41,13 +45,13 @@ def temporal_dimension(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stage a calendar without gaps that spans all flight, maintenance and logbook activity."""
-    days = dimensions.days(*read_tables(spark, data_dir, *ACTIVITY_TABLES))
+    days = dimensions.days(Zone(spark, data_dir).read_all(ACTIVITY_TABLES))
     return Staging(spark, work_dir).transformed.write(DAYS.name, days)
 
 
 def months_dimension(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage the months of the activity calendar, with their year."""
-    days = dimensions.days(*read_tables(spark, data_dir, *ACTIVITY_TABLES))
+    days = dimensions.days(Zone(spark, data_dir).read_all(ACTIVITY_TABLES))
     return Staging(spark, work_dir).transformed.write(MONTHS.name, dimensions.months(days))
 
 
@@ -57,7 +61,9 @@ def aircraft_utilization_fact(
     """Stage hours, cycles, delays, cancellations and out-of-service events per aircraft and day."""
     tables = Zone(spark, data_dir).read_all(ACTIVITY_TABLES)
     staging = Staging(spark, work_dir)
-    return stage_fact(UTILIZATION, tables, dimensions.dimension_ids(tables), staging)
+    with scratch_scope(spark):
+        tables = measures.summarized(tables)
+        return stage_fact(UTILIZATION, tables, dimensions.dimension_ids(tables), staging)
 
 
 def logbook_reporting_fact(
@@ -89,6 +95,17 @@ def logbook_key_rejects(
     return read_rejects(REPORTING, staging)
 
 
+def key_check_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stage both facts, and report and warn how many rows each check of a foreign key drops."""
+    tables = Zone(spark, data_dir).read_all(ACTIVITY_TABLES)
+    staging = Staging(spark, work_dir)
+    with scratch_scope(spark):
+        tables = measures.summarized(tables)
+        known = dimensions.dimension_ids(tables)
+        side_by_side(spark, [partial(stage_fact, fact, tables, known, staging) for fact in FACTS])
+    return union_all(staging.reports.read_as_stored(key_report_name(fact)) for fact in FACTS)
+
+
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the aircraft without a manufacturer and the reporters without an airport."""
     tables = Zone(spark, data_dir).read_all([FLIGHTS, LOGBOOK, *LOOKUP_TABLES])
@@ -97,7 +114,7 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which measures of the two facts exceed their warehouse columns and get capped."""
-    tables = Zone(spark, data_dir).read_all(ACTIVITY_TABLES)
+    tables = measures.summarized(Zone(spark, data_dir).read_all(ACTIVITY_TABLES))
     days = facts.unrounded(UTILIZATION, tables)
     checked = facts.check_keys(days, UTILIZATION, dimensions.dimension_ids(tables))
     return facts.overflows(facts.accepted(checked), UTILIZATION).unionByName(
@@ -107,12 +124,13 @@ def overflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight's own measures, for drilling down from the daily fact."""
-    return measures.flight_measures(*read_tables(spark, data_dir, FLIGHTS))
+    return measures.flight_measures(*read_tables(spark, data_dir, FLIGHTS, needs=["src_seq"]))
 
 
 def maintenance_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each maintenance event its end, calendar keys and scheduled or unscheduled flag."""
-    return measures.maintenance_event_dates(*read_tables(spark, data_dir, MAINTENANCE))
+    events = Zone(spark, data_dir, needs=["src_seq"]).read(MAINTENANCE)
+    return measures.maintenance_event_dates(events)
 
 
 def daily_measures_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:

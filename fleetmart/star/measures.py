@@ -13,15 +13,21 @@ from fleetmart.functions.times import (
     month_key,
     total_micros,
 )
+from fleetmart.operators.rows import union_all
 from fleetmart.records import (
     SCHEDULED_KINDS,
     UNSCHEDULED_KINDS,
+    Tables,
     event_end,
     is_cancelled,
     is_delayed,
 )
+from fleetmart.schemas import FLIGHTS, LOGBOOK, MAINTENANCE
+from fleetmart.sources.scratch import materialize
 from fleetmart.star.model import REPORTING, UTILIZATION
 
+_SUMMARY = "daily_activity"
+
 
 def flight_measures(flights: DataFrame) -> DataFrame:
     """What each flights row adds to the utilization fact, and on which aircraft and day."""
@@ -46,29 +52,76 @@ def maintenance_event_dates(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(flights: DataFrame, events: DataFrame) -> DataFrame:
-    """Exact totals per aircraft and day, null keys included. Works on streams too.
+def activity(tables: Tables) -> DataFrame:
+    """What the flights, maintenance and logbook tables at hand say about each aircraft and day.
+
+    These are the amounts of the utilization fact, the `start` and `end` of the activity, and the
+    `mentions` of the aircraft in flights and logbook. There is one row per source row, or after
+    `summarized` one per aircraft and day. Null keys are included. Works on streams too.
 
     A whole flight is charged to the day of its scheduled departure, and an event to the day on
-    which it starts. Both sources are summed in one aggregation, which takes one shuffle where
-    two aggregations and an outer join would take more. Times stay in microseconds, so totals of
-    separate batches can be added up with `add_totals` without any loss.
+    which it starts. A report adds to no day.
+    """
+    if _SUMMARY in tables:
+        return tables[_SUMMARY]
+    zeros = {name: F.lit(0) for name in (*_flight_amounts(), *_event_amounts(), "mentions")}
+    reported = F.col("reportingdate").cast("timestamp_ntz")
+    parts = {
+        FLIGHTS: {
+            **_flight_amounts(),
+            "mentions": F.lit(1),
+            "timeid": day_of("scheduleddeparture"),
+            "start": F.least("scheduleddeparture", "actualdeparture"),
+            "end": F.greatest("scheduledarrival", "actualarrival"),
+        },
+        MAINTENANCE: {
+            **_event_amounts(),
+            "timeid": day_of("starttime"),
+            "start": F.col("starttime"),
+            "end": event_end(),
+        },
+        LOGBOOK: {
+            "mentions": F.lit(1),
+            "timeid": F.lit(None).cast("date"),
+            "start": reported,
+            "end": reported,
+        },
+    }
+    aircraft = F.col("aircraftregistration").alias("aircraftid")
+    return union_all(
+        tables[table].select(aircraft, *(value.alias(n) for n, value in (zeros | own).items()))
+        for table, own in parts.items()
+        if table in tables
+    )
+
+
+def summarized(tables: Tables) -> Tables:
+    """The tables together with their `activity`, summed per aircraft and day and stored.
+
+    The utilization fact, the aircraft and the calendar then all come from one scan of the sources.
     """
-    zeros = {name: F.lit(0) for name in (*_flight_amounts(), *_event_amounts())}
+    if _SUMMARY in tables:
+        return tables
+    return {**tables, _SUMMARY: materialize(add_totals(activity(tables)))}
 
-    def contributions(rows: DataFrame, moment: str, amounts: dict[str, Column]) -> DataFrame:
-        columns = [amount.alias(name) for name, amount in (zeros | amounts).items()]
-        return rows.select(*_aircraft_day(moment), *columns)
 
-    flown = contributions(flights, "scheduleddeparture", _flight_amounts())
-    return add_totals(flown.unionByName(contributions(events, "starttime", _event_amounts())))
+def daily_totals(tables: Tables) -> DataFrame:
+    """The exact amounts of the utilization fact per aircraft and day, null keys included.
+
+    All sources are summed in one aggregation, which takes one shuffle where two aggregations and
+    an outer join would take more. Times stay in microseconds, so totals of separate batches can be
+    added up with `add_totals` without any loss.
+    """
+    amounts = activity(tables).drop("mentions", "start", "end")
+    return amounts if _SUMMARY in tables else add_totals(amounts)
 
 
 def add_totals(totals: DataFrame) -> DataFrame:
-    """Combine partial `daily_totals` into one row per aircraft and day."""
+    """Combine `activity` or partial `daily_totals` into one row per aircraft and day."""
 
     def total(name: str) -> Column:
-        return (total_micros(name) if name.endswith("_micros") else F.sum(name)).alias(name)
+        add = total_micros if name.endswith("_micros") else F.sum
+        return {"start": F.min, "end": F.max}.get(name, add)(name).alias(name)
 
     amounts = [name for name in totals.columns if name not in UTILIZATION.key_names]
     return totals.groupBy(*UTILIZATION.key_names).agg(*map(total, amounts))
@@ -81,7 +134,8 @@ def as_measures(totals: DataFrame, *extra: Column) -> DataFrame:
 
 def daily_measures(flights: DataFrame, events: DataFrame, *extra: Column) -> DataFrame:
     """The unrounded measures of every aircraft and day. Rows that lack either are ignored."""
-    return as_measures(daily_totals(flights, events), *extra).where(present(*UTILIZATION.key_names))
+    totals = daily_totals({FLIGHTS: flights, MAINTENANCE: events})
+    return as_measures(totals, *extra).where(present(*UTILIZATION.key_names))
 
 
 def found_in() -> Column:

@@ -125,6 +125,21 @@ LOGBOOK_REPORTING_FACT = f"""
 SELECT * REPLACE (least(counter, 99)::INT AS counter) FROM ({MONTHLY_REPORTS})
 """
 
+KEY_CHECK_REPORT = f"""
+WITH days AS ({CHECKED_DAYS})
+SELECT 'AircraftUtilization' AS fact_name, 'aircraftid' AS key_name, count(*) AS checked,
+       count(*) FILTER (failed_key = 'aircraftid') AS dropped,
+       count(DISTINCT aircraftid) FILTER (failed_key = 'aircraftid') AS missing_ids
+FROM days
+UNION ALL
+SELECT 'AircraftUtilization', 'timeid', count(*), count(failed_key),
+       count(DISTINCT timeid) FILTER (failed_key = 'timeid')
+FROM days WHERE failed_key IS DISTINCT FROM 'aircraftid'
+UNION ALL
+SELECT 'LogBookReporting', unnest(['aircraftid', 'monthid', 'personid']), count(*), 0, 0
+FROM ({MONTHLY_REPORTS})
+"""
+
 # Put before a statement, this makes it see the sources as they were on 1 February 2024.
 EARLIER_SOURCES = """
 WITH flights AS (FROM main.flights WHERE recordedat < '2024-02-01'),

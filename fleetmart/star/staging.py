@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from fleetmart.records import Tables
-from fleetmart.schemas import AIRCRAFT_LOOKUP, FLIGHTS, LOGBOOK, MAINTENANCE, PERSONNEL_LOOKUP
+from fleetmart.schemas import LOGBOOK, PERSONNEL_LOOKUP
 from fleetmart.session import side_by_side
 from fleetmart.sources.scratch import materialize, scratch_scope
 from fleetmart.sources.zones import Staging, Zone
@@ -27,11 +27,10 @@ def read_star(zone: Zone, tables: tuple[StarTable, ...] = LOAD_ORDER) -> Tables:
 
 def stage_dimensions(tables: Tables, staging: Staging) -> Tables:
     """Build and stage the four dimensions, report what the lookups miss, and return the four."""
-    flights, events, logbook = tables[FLIGHTS], tables[MAINTENANCE], tables[LOGBOOK]
     write = staging.transformed.write
 
     def stage_calendar() -> None:
-        days = write(DAYS.name, dimensions.days(flights, events, logbook))
+        days = write(DAYS.name, dimensions.days(tables))
         write(MONTHS.name, dimensions.months(days))
 
     def report_misses() -> None:
@@ -39,8 +38,8 @@ def stage_dimensions(tables: Tables, staging: Staging) -> Tables:
         for lookup, count in misses.groupBy("lookup_name").count().collect():
             log.warning("The %s lookup misses %d ids; see lookup_misses.", lookup, count)
 
-    aircraft = dimensions.aircraft(flights, logbook, tables[AIRCRAFT_LOOKUP])
-    people = dimensions.people(logbook, tables[PERSONNEL_LOOKUP])
+    aircraft = dimensions.aircraft(tables)
+    people = dimensions.people(tables[LOGBOOK], tables[PERSONNEL_LOOKUP])
     side_by_side(
         staging.spark,
         [
@@ -56,20 +55,33 @@ def stage_dimensions(tables: Tables, staging: Staging) -> Tables:
 def stage_fact(fact: StarTable, tables: Tables, known: Tables, staging: Staging) -> DataFrame:
     """Build a fact, check it against the `known` dimensions, stage it and return the staged rows.
 
-    Rows with an unknown key go to the reject files, unrounded. The sources are summed only once.
+    Rows with an unknown key go to the reject files, unrounded, and are counted and warned about.
     """
+
+    def report_drops() -> None:
+        report = staging.reports.write(key_report_name(fact), facts.key_checks(checked, fact))
+        drops = report.where(F.col("dropped") > 0).select("dropped", "fact_name", "key_name")
+        for line in drops.collect():
+            log.warning("Dropped %d rows of %s for an unknown %s.", *line)
+
     with scratch_scope(staging.spark):
         checked = materialize(facts.check_keys(facts.unrounded(fact, tables), fact, known))
-        staged, _ = side_by_side(
+        staged, *_ = side_by_side(
             staging.spark,
             [
                 partial(stage_accepted, fact, facts.accepted(checked), staging),
                 partial(staging.rejects.write, fact.name, fact.key_names, checked),
+                report_drops,
             ],
         )
     return staged
 
 
+def key_report_name(fact: StarTable) -> str:
+    """The name under which `stage_fact` stores the fact's `key_checks` among the reports."""
+    return f"{fact.name}_key_checks"
+
+
 def stage_accepted(fact: StarTable, rows: DataFrame, staging: Staging) -> DataFrame:
     """Fit unrounded rows to the fact's columns, stage them, and report what had to be capped."""
 

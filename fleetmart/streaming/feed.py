@@ -1,17 +1,19 @@
 """Reading source tables as streams, and running a stream into stored tables."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetmart.schemas import SOURCE_SCHEMAS
 from fleetmart.sources import filesystem
 from fleetmart.sources.batch_tables import BatchTable, KeyedTable
-from fleetmart.sources.zones import table_path
+from fleetmart.sources.zones import Zone, table_path
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -24,14 +26,28 @@ _STATE_SETTINGS = {
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    max_files_per_batch: int = 1000,
+    needs: Collection[str] = (),
 ) -> DataFrame:
-    """A source table as a stream of its Parquet files, with its declared schema."""
+    """A source table as a stream of its Parquet files.
+
+    It has the columns that `Zone.read` finds, or all declared ones while no file has arrived.
+    """
+    try:
+        columns = Zone(spark, folder, needs).read(table).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        columns = SOURCE_SCHEMAS[table].names
+    schema = StructType([SOURCE_SCHEMAS[table][name] for name in columns])
     path = table_path(folder, table)
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = _GLOB_CHARACTER.sub(r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    reader = spark.readStream.schema(schema)
     # By default Spark would pass over a new file whose date is a week behind the others.
     return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d").parquet(path)
 

@@ -7,7 +7,7 @@ Tables and checkpoints are kept under `work_dir`, by default a scratch folder. W
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.quality.rules import FAILED_RULE
-from fleetmart.schemas import FLIGHTS, INTERRUPTIONS, LOGBOOK, MAINTENANCE
+from fleetmart.schemas import BOOKKEEPING_COLUMNS, FLIGHTS, INTERRUPTIONS, LOGBOOK, MAINTENANCE
 from fleetmart.sources.scratch import work_folder
 from fleetmart.streaming import checks, totals
 from fleetmart.streaming.feed import read_stream
@@ -27,7 +27,7 @@ def stream_logbook_counts(
 ) -> DataFrame:
     """Keep the monthly logbook fact current from a stream that may repeat reports."""
     folder = f"{work_folder(spark, work_dir)}/logbook_counts"
-    return totals.logbook_counts(read_stream(spark, data_dir, LOGBOOK), folder).catch_up()
+    return totals.logbook_counts(_numbered(spark, data_dir, LOGBOOK), folder).catch_up()
 
 
 def stream_unique_flights(
@@ -35,7 +35,7 @@ def stream_unique_flights(
 ) -> DataFrame:
     """Keep one row per flight id: the first in its source, whatever the order of arrival."""
     folder = f"{work_folder(spark, work_dir)}/unique_flights"
-    return totals.unique_flights(read_stream(spark, data_dir, FLIGHTS), folder).catch_up()
+    return totals.unique_flights(_numbered(spark, data_dir, FLIGHTS), folder).catch_up()
 
 
 def stream_aircraft_position(
@@ -43,7 +43,7 @@ def stream_aircraft_position(
 ) -> DataFrame:
     """Keep a live board of where and when each aircraft last landed."""
     folder = f"{work_folder(spark, work_dir)}/aircraft_positions"
-    return totals.aircraft_positions(read_stream(spark, data_dir, FLIGHTS), folder).catch_up()
+    return totals.aircraft_positions(_numbered(spark, data_dir, FLIGHTS), folder).catch_up()
 
 
 def stream_airport_delay_windows(
@@ -51,7 +51,7 @@ def stream_airport_delay_windows(
 ) -> DataFrame:
     """Watch each airport for disruption over sliding three-hour periods."""
     folder = f"{work_folder(spark, work_dir)}/airport_disruption"
-    return totals.airport_disruption(read_stream(spark, data_dir, FLIGHTS), folder).catch_up()
+    return totals.airport_disruption(_numbered(spark, data_dir, FLIGHTS), folder).catch_up()
 
 
 def stream_flight_quarantine(
@@ -59,7 +59,7 @@ def stream_flight_quarantine(
 ) -> DataFrame:
     """Route arriving flights to a clean table or a quarantine, and list the quarantined ones."""
     folder = f"{work_folder(spark, work_dir)}/checked_flights"
-    quarantine = checks.flight_quarantine(read_stream(spark, data_dir, FLIGHTS), folder).catch_up()
+    quarantine = checks.flight_quarantine(_numbered(spark, data_dir, FLIGHTS), folder).catch_up()
     return quarantine.select("src_seq", "flightid", FAILED_RULE)
 
 
@@ -67,6 +67,13 @@ def stream_interruption_match(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Flag the interruptions that no delayed flight confirms within two days."""
-    sources = (read_stream(spark, data_dir, name) for name in (INTERRUPTIONS, FLIGHTS))
+    sources = (
+        read_stream(spark, data_dir, name, needs=BOOKKEEPING_COLUMNS)
+        for name in (INTERRUPTIONS, FLIGHTS)
+    )
     folder = f"{work_folder(spark, work_dir)}/interruption_matches"
     return checks.interruption_matches(*sources, folder).catch_up()
+
+
+def _numbered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_stream(spark, data_dir, table, needs=["src_seq"])

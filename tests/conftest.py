@@ -5,7 +5,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetmart.operators.skew import MIN_HOT_ROWS_SETTING
 from fleetmart.session import start_session
@@ -79,16 +79,39 @@ def scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iter
     assert plans and not [plan for plan in plans if UNSCALABLE.search(plan)]
 
 
+@pytest.fixture
+def scans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[str], int]:
+    """A function that tells how often the tables written so far have scanned a source table."""
+    frame_type, sources = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def noting(rows: DataFrame) -> DataFrameWriter:
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                sources.append(leaf.relation().location().rootPaths().head().getName())
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noting))
+    return lambda name: sources.count(f"{name}.parquet")
+
+
+def _samples(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic source tables with about 15,000 flights."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Realistic source tables with enough flights to measure the accuracy of a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -11,9 +11,17 @@ from fleetmart.errors import SchemaError
 from fleetmart.incremental import jobs
 from fleetmart.incremental.facts import IncrementalUtilization, MonthlyLogbookFact, replay_rejects
 from fleetmart.incremental.lookups import AircraftHistory, PersonnelLookup
+from fleetmart.incremental.progress import Progress
 from fleetmart.incremental.raw import IncrementalExtract, LatestVersions, WideningTable
 from fleetmart.operators.rows import no_rows
-from fleetmart.schemas import ACTIVITY_TABLES, FLIGHTS, LOGBOOK, LOOKUP_FILES, SOURCE_SCHEMAS
+from fleetmart.schemas import (
+    ACTIVITY_TABLES,
+    FLIGHTS,
+    LOGBOOK,
+    LOOKUP_FILES,
+    MAINTENANCE,
+    SOURCE_SCHEMAS,
+)
 from fleetmart.sources.batch_tables import BatchTable
 from fleetmart.sources.reject_files import RejectFiles
 from fleetmart.sources.zones import Staging, Zone
@@ -24,7 +32,17 @@ from fleetmart.star.staging import read_rejects, stage_fact
 from tests.compare import assert_rows
 from tests.deliveries import parse_deliveries
 from tests.faults import stopping_at
-from tests.rows import AIRCRAFT_ID, at, event, flight, read_rows, report, table, tables
+from tests.rows import (
+    AIRCRAFT_ID,
+    at,
+    event,
+    flight,
+    read_rows,
+    report,
+    table,
+    tables,
+    write_tables,
+)
 
 every_folder = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 
@@ -85,6 +103,45 @@ def test_merged_increments_equal_a_rebuild(spark, awkward_dir, tmp_path):
     assert_rows(stored.fact.read(), facts.utilization(sources))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.flights_latest_upsert, jobs.staging_schema_update, jobs.utilization_incremental_merge],
+)
+def test_a_later_call_takes_in_new_rows_and_equals_a_rebuild(spark, tmp_path, job):
+    def deliver(*days: int) -> str:
+        stored = [{"recordedat": at(24 * day)} for day in days]
+        flights = [flight(flightid="F", **time) for time in stored]
+        events = [event(**time) for time in stored]
+        return write_tables(tmp_path / "data", {FLIGHTS: flights, MAINTENANCE: events})
+
+    job(spark, deliver(0, 40), str(tmp_path / "work"))
+    data_dir = deliver(40, 50)
+    assert_rows(job(spark, data_dir, str(tmp_path / "work")), job(spark, data_dir))
+
+
+def test_a_stopped_increment_keeps_its_rows_and_backdating_is_reported(spark, tmp_path, caplog):
+    first, tied, later = (flight(recordedat=at(hour)) for hour in (5, 5, 6))
+    applied = []
+
+    class Target:
+        def apply(self, new, number):
+            applied.append((number, sorted(row.src_seq for row in new[FLIGHTS].collect())))
+
+    def catch_up(*rows):
+        source = {FLIGHTS: table(spark, FLIGHTS, rows)}
+        Progress(spark, str(tmp_path)).catch_up(source, Target().apply, ["2030-01-01"])
+
+    catch_up(first)
+    with stopping_at(Target, "apply"):
+        catch_up(first, tied)
+    catch_up(first, tied, later)
+    assert not caplog.messages
+    catch_up(first, tied, later, flight(recordedat=at(1)))
+    ids = [[row["src_seq"]] for row in (first, tied, later)]
+    assert applied == [(0, ids[0]), (1, []), (2, ids[1]), (3, ids[2])]
+    assert caplog.messages == ["1 rows of flights are backdated and need a rebuild."]
+
+
 def test_a_backfill_touches_only_its_months_and_can_empty_one(spark, tmp_path):
     december, january = report(reportingdate=date(2023, 12, 1)), report()
     february = report(reportingdate=date(2024, 2, 29))

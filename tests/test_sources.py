@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from fleetmart.errors import ConfigError, SchemaError, TableError
 from fleetmart.plans.extract import extract_table
 from fleetmart.schemas import AIRCRAFT_LOOKUP, FLIGHTS, LOGBOOK, MAINTENANCE, PERSONNEL_LOOKUP
-from fleetmart.sources import scratch
+from fleetmart.sources import filesystem, scratch
 from fleetmart.sources.batch_tables import BatchTable, KeyedTable
 from fleetmart.sources.conform import conform
 from fleetmart.sources.jdbc import Database, embedded_database
@@ -22,6 +22,7 @@ from fleetmart.sources.reject_files import RejectFiles
 from fleetmart.sources.zones import Staging, Zone
 from tests.compare import assert_rows
 from tests.deliveries import parse_deliveries
+from tests.faults import stopping_at
 from tests.rows import at, write_tables
 
 
@@ -80,7 +81,14 @@ def test_foreign_names_and_types_are_conformed(spark):
     assert_rows(conform(reports, LOGBOOK), [(12, date(2024, 1, 31))])
 
 
-@pytest.mark.parametrize("duration", ["'two hours'", "1.5"])
+def test_durations_may_be_spelled_as_intervals(spark):
+    seconds = {"02:00:00": 7200, "-00:45:00": -2700, "1 day": 86_400, "3 days 04:05:06": 273_906}
+    seconds |= {"-1 days -02:00:00": -93_600, "-1 days +02:00:00": -79_200, "90": 90, None: None}
+    events = spark.createDataFrame([(text, text) for text in seconds], ["kind", "duration"])
+    assert_rows(conform(events, MAINTENANCE).select("kind", "duration"), seconds.items())
+
+
+@pytest.mark.parametrize("duration", ["'two hours'", "1.5", "'1 mon'", "'00:61:00'", "''"])
 def test_a_value_that_cannot_be_converted_stops_the_extract(spark, settings, tmp_path, duration):
     settings({"spark.sql.ansi.enabled": False})
     columns = "'M1' maintenanceid, 'X' aircraftregistration, '2024-01-05' starttime, 'Delay' kind"
@@ -114,6 +122,19 @@ def test_database_extracts_are_exact_however_they_are_split(spark, awkward_dir,
             extract_table(FLIGHTS, QueryOrigin(database, "SELECT * FROM elsewhere"), raw)
 
 
+@pytest.mark.parametrize("column", ["moment", "number", "name"])
+def test_one_stray_value_leaves_the_ranges_of_a_database_read_balanced(spark, column):
+    rows = [(at(n), 10**12 + n, f"XY-{n * 7:05d}") for n in range(1600)]
+    rows.append((datetime(1970, 1, 1), 0, "A"))
+    with embedded_database(spark) as database:
+        create = "CREATE TABLE t (moment TIMESTAMP, number BIGINT, name VARCHAR(9))"
+        inserts = [f"INSERT INTO t VALUES ('{time}', {n}, '{name}')" for time, n, name in rows]
+        database.execute(spark, [create, *inserts, *["INSERT INTO t (name) VALUES NULL"] * 150])
+        read = database.read(spark, "SELECT * FROM t", split_by=column)
+        sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1751 and max(sizes) < 1.5 * sum(sizes) / database.connections
+
+
 def test_database_times_do_not_move_with_the_zone_of_the_machine(spark):
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
@@ -206,3 +227,29 @@ def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path):
     assert_rows(table.read(), [("a", 2), ("b", 3), (None, 4)])
     assert_rows(table.read(through=2), [("a", 2), (None, 1)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_a_merge_of_batches_survives_a_stop_and_takes_late_batches(spark, tmp_path):
+    def reopened() -> BatchTable:
+        return BatchTable(spark, str(tmp_path), spark.range(0).schema)
+
+    def assert_holds(batches: list[int], folders: int) -> None:
+        rows = reopened().read_numbered()
+        assert_rows(rows, [(batch, batch) for batch in batches])
+        assert len({Path(file).parent for file in rows.inputFiles()}) == folders
+
+    reopened().append(spark.range(1), 0)
+    table = reopened()
+    table.append_numbered(spark.range(2, 12, 4).withColumn("batch", F.col("id")))
+    with stopping_at(filesystem, "touch"):
+        table.compact(lambda batch: batch // 10)
+    assert_holds([0, 2, 6, 10], folders=4)
+
+    table.compact(lambda batch: batch // 10)
+    for batch in (2, 1):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert_holds([0, 1, 2, 6, 10], folders=3)
+    table.compact(lambda batch: batch // 10)
+    assert_holds([0, 1, 2, 6, 10], folders=2)
+    assert_rows(reopened().read_batch(6), [(6,)])
+    assert sorted(folder.name for folder in tmp_path.glob("batch=*")) == ["batch=0", "batch=10"]

@@ -4,15 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from fleetmart.schemas import (
-    ACTIVITY_TABLES,
-    AIRCRAFT_LOOKUP,
-    FLIGHTS,
-    LOGBOOK,
-    PERSONNEL_LOOKUP,
-)
+from fleetmart.incremental.jobs import utilization_incremental_merge
+from fleetmart.plans.jobs import transform_star_schema
+from fleetmart.plans.transform import transform
+from fleetmart.schemas import FLIGHTS, LOGBOOK, PERSONNEL_LOOKUP
 from fleetmart.sources.zones import Staging
 from fleetmart.star import constraints, dimensions, facts
+from fleetmart.star.jobs import aircraft_utilization_fact
 from fleetmart.star.model import AIRCRAFT, LOAD_ORDER, PEOPLE, REPORTING, UTILIZATION
 from fleetmart.star.staging import read_rejects, stage_fact
 from tests.compare import assert_rows
@@ -65,11 +63,6 @@ NOT_FLOWN = {"actualdeparture": None, "actualarrival": None}
             {"flighthours": 3},
             id="a_microsecond_survives_centuries",
         ),
-        pytest.param(
-            [flight(actualdeparture=datetime(1024, 1, 1), delaycode="41")] * 5,
-            {"delayedminutes": -(2**31)},
-            id="beyond_any_integer",
-        ),
     ],
 )
 def test_utilization_of_one_day(spark, flights, expected):
@@ -77,6 +70,34 @@ def test_utilization_of_one_day(spark, flights, expected):
     assert {name: day[name] for name in expected} == expected
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_measure_that_no_integer_holds_stops_the_job(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    flights = [flight(actualdeparture=datetime(1024, 1, 1), delaycode="41")] * 5
+    with pytest.raises(Exception, match=r"delayedminutes of XY-AAB, 2024-01-05 is -\d{10}"):
+        facts.utilization(tables(spark, flights=flights)).collect()
+
+
+@pytest.mark.parametrize(
+    ("job", "increments"),
+    [
+        (aircraft_utilization_fact, 1),
+        (transform_star_schema, 1),
+        (utilization_incremental_merge, 2),
+    ],
+)
+def test_the_flights_are_scanned_once(spark, awkward_dir, scans, job, increments):
+    job(spark, awkward_dir)
+    assert scans(FLIGHTS) == increments
+
+
+def test_a_transform_warns_of_each_check_that_drops_rows(spark, caplog):
+    strays = [event(aircraftregistration="ZZ-ZZZ", starts=hour) for hour in (1, 2, 25)]
+    transform(tables(spark, flights=[flight()], maintenanceevents=strays), Staging(spark))
+    warnings = [message for message in caplog.messages if message.startswith("Dropped")]
+    assert warnings == ["Dropped 2 rows of AircraftUtilization for an unknown aircraftid."]
+
+
 def test_a_long_event_counts_once_on_its_first_day(spark):
     events = [event("Revision", hours=240), event("unheard of", starts=30)]
     sources = tables(spark, maintenanceevents=events, technicallogbookorders=[report()])
@@ -108,7 +129,7 @@ def test_rejects_are_charged_to_their_first_failed_key_and_never_go_stale(spark,
 )
 def test_the_calendar_ends_at_the_next_midnight(spark, lands, days, months):
     sources = tables(spark, flights=[flight(22, lands, day=date(2024, 1, 30))])
-    calendar = dimensions.days(*map(sources.get, ACTIVITY_TABLES))
+    calendar = dimensions.days(sources)
     assert calendar.count() == days
     assert_rows(dimensions.months(calendar), [(month, 2024) for month in months])
 
@@ -120,11 +141,13 @@ def test_aircraft_get_one_row_per_lookup_row_or_unknown(spark):
         {"aircraft_reg_code": None, "aircraft_model": "V360", "manufacturer": "Velmora"},
         {"aircraft_reg_code": "XY-NEW", "aircraft_model": "V360", "manufacturer": "Velmora"},
     ]
-    dimension = dimensions.aircraft(
-        table(spark, FLIGHTS, [flight(), flight(aircraftregistration=None)]),
-        table(spark, LOGBOOK, [report(), report(aircraftregistration="xy-aab")]),
-        table(spark, AIRCRAFT_LOOKUP, listed),
+    sources = tables(
+        spark,
+        flights=[flight(), flight(aircraftregistration=None)],
+        technicallogbookorders=[report(), report(aircraftregistration="xy-aab")],
+        aircraft_lookup=listed,
     )
+    dimension = dimensions.aircraft(sources)
     known = [(AIRCRAFT_ID, "V220", "UNK"), (AIRCRAFT_ID, "", "Velmora")]
     assert_rows(dimension, [*known, (None, "UNK", "UNK"), ("xy-aab", "UNK", "UNK")])
 
