@@ -6,6 +6,7 @@ The functions that they call take DataFrames, and run on the tables of a loaded
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.analytics import flights, logbook, maintenance, network, utilization
+from fleetmart.operators.rows import no_rows
 from fleetmart.schemas import (
     ACTIVITY_TABLES,
     AIRCRAFT_LOOKUP,
@@ -14,8 +15,11 @@ from fleetmart.schemas import (
     LOGBOOK,
     MAINTENANCE,
     PERSONNEL_LOOKUP,
+    SERVICE_PERIODS,
+    SOURCE_SCHEMAS,
     WORK_ORDERS,
 )
+from fleetmart.sources.scratch import materialize
 from fleetmart.sources.zones import Staging, Zone, read_tables
 from fleetmart.star import dimensions, facts
 
@@ -32,8 +36,12 @@ def dispatch_reliability_monthly(spark: SparkSession, data_dir: str) -> DataFram
 
 def fleet_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each aircraft type's monthly availability, and its hours and cycles per usable day."""
-    fact, downtime = _utilization(spark, data_dir), days_out_of_service(spark, data_dir)
-    return utilization.availability(fact, downtime, _fleet(spark, data_dir))
+    zone, periods = Zone(spark, data_dir), no_rows(spark, SOURCE_SCHEMAS[SERVICE_PERIODS])
+    if zone.has(SERVICE_PERIODS):
+        periods = zone.read(SERVICE_PERIODS)
+    fact = materialize(_utilization(spark, data_dir))
+    downtime = maintenance.daily_downtime(zone.read(MAINTENANCE))
+    return utilization.availability(fact, downtime, periods, _fleet(spark, data_dir))
 
 
 def rolling_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +117,7 @@ def days_out_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintenance_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most aircraft out of service at one time at each airport, for hangar planning."""
-    return maintenance.peak_load(*read_tables(spark, data_dir, MAINTENANCE))
+    return maintenance.peak_load(*read_tables(spark, data_dir, MAINTENANCE, needs=["airport"]))
 
 
 def flights_during_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +132,7 @@ def usage_between_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interruption_event_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each interrupted flight to the nearest unscheduled maintenance event of its aircraft."""
-    sources = read_tables(spark, data_dir, INTERRUPTIONS, FLIGHTS, MAINTENANCE)
+    sources = read_tables(spark, data_dir, INTERRUPTIONS, FLIGHTS, MAINTENANCE, needs=["src_seq"])
     return maintenance.interruption_causes(*sources)
 
 

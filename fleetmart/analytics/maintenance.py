@@ -8,6 +8,7 @@ from fleetmart.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     day_of,
+    days_between,
     from_micros,
     in_hours,
     in_minutes,
@@ -56,6 +57,23 @@ def time_out_of_service(events: DataFrame) -> DataFrame:
     return parts.groupBy("aircraftid", "monthid").agg(*map(days_in, [*kinds, "total_days"]))
 
 
+def daily_downtime(events: DataFrame) -> DataFrame:
+    """The share of each day that an aircraft was `down` for events of a known kind."""
+    is_known = F.col("kind").isin(*SCHEDULED_KINDS, *UNSCHEDULED_KINDS)
+    periods = events.where(is_downtime() & is_known).select(
+        F.col("aircraftregistration").alias("aircraftid"), *_period("starttime", event_end())
+    )
+    days = days_between(day_of(from_micros("start")), day_of(from_micros(F.col("end") - 1)))
+    midnight = to_micros(F.col("timeid").cast("timestamp_ntz"))
+    covered = F.least("end", midnight + MICROS_PER_DAY) - F.greatest("start", midnight)
+    return (
+        disjoint_parts(periods, ["aircraftid"])
+        .withColumn("timeid", F.explode(days))
+        .groupBy("aircraftid", "timeid")
+        .agg((F.sum(covered) / MICROS_PER_DAY).alias("down"))
+    )
+
+
 def peak_load(events: DataFrame) -> DataFrame:
     """Per airport: the aircraft that it served, the most at one time, and when that first was."""
     periods = events.where(is_downtime() & present("airport")).select(

@@ -272,17 +272,44 @@ FROM covered GROUP BY ALL
 """
 
 FLEET_AVAILABILITY = f"""
-WITH used AS ({MONTHLY_USE}), months AS (
-    SELECT *, day(last_day((monthid || '-01')::DATE)) AS month_length
-    FROM used FULL JOIN ({DAYS_OUT_OF_SERVICE}) USING (aircraftid, monthid)
-    WHERE aircraftid IN (SELECT aircraftid FROM used)
+WITH fact AS ({AIRCRAFT_UTILIZATION_FACT}), listed AS (
+    SELECT aircraftregistration AS aircraftid, entrydate,
+           coalesce(retirementdate, 'infinity') AS gone
+    FROM aircraft_service_periods WHERE aircraftid IS NOT NULL AND entrydate <= gone
+), periods AS (
+    FROM listed UNION ALL
+    SELECT aircraftid, min(timeid), max(timeid) FROM fact ANTI JOIN listed USING (aircraftid)
+    GROUP BY ALL
+), members AS (
+    SELECT DISTINCT aircraftid, timeid
+    FROM periods, (SELECT DISTINCT timeid FROM fact WHERE flightcycles + cancellations > 0)
+    WHERE timeid BETWEEN entrydate AND gone
+), clipped AS (
+    SELECT aircraftid, timeid, epoch_us(greatest(starttime, timeid)) AS since,
+           epoch_us(least(endtime, timeid + 1)) AS until
+    FROM members JOIN ({TIMED_EVENTS}) USING (aircraftid)
+    WHERE kind IN ('Maintenance', 'Revision', 'Delay', 'AircraftOnGround', 'Safety')
+      AND since < until
+), gains AS (
+    SELECT aircraftid, timeid, until - greatest(since, max(until) OVER (
+        PARTITION BY aircraftid, timeid ORDER BY since
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS gain
+    FROM clipped
+), downtime AS (
+    SELECT aircraftid, timeid, sum(greatest(gain, 0)) / 864e8 AS down FROM gains GROUP BY ALL
+), types AS (
+    SELECT aircraft_reg_code AS aircraftid,
+           min([coalesce(manufacturer, 'UNK'), coalesce(aircraft_model, 'UNK')]) AS least_type
+    FROM aircraft_lookup GROUP BY ALL
 )
-SELECT manufacturer, model, monthid, count(*) AS aircraft,
-       sum(month_length - coalesce(total_days, 0)) AS days_in_service,
-       days_in_service / sum(month_length) AS availability,
+SELECT coalesce(least_type[1], 'UNK') AS manufacturer, coalesce(least_type[2], 'UNK') AS model,
+       strftime(timeid, '%Y-%m') AS monthid, count(DISTINCT aircraftid) AS aircraft,
+       count(*) - coalesce(sum(down), 0) AS days_in_service,
+       days_in_service / count(*) AS availability,
        coalesce(sum(flighthours), 0) / nullif(days_in_service, 0) AS hours_per_day,
        coalesce(sum(flightcycles), 0) / nullif(days_in_service, 0) AS cycles_per_day
-FROM months JOIN ({AIRCRAFT_TYPES}) USING (aircraftid) GROUP BY manufacturer, model, monthid
+FROM members LEFT JOIN fact USING (aircraftid, timeid) LEFT JOIN downtime USING (aircraftid, timeid)
+LEFT JOIN types USING (aircraftid) GROUP BY 1, 2, 3
 """
 
 MAINTENANCE_PEAK_LOAD = f"""

@@ -7,10 +7,10 @@ calendar, however many flights that aircraft has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions.logic import is_true, ratio
-from fleetmart.functions.times import month_key, year_of_month
+from fleetmart.functions.logic import is_true, present, ratio
+from fleetmart.functions.times import days_between, month_key, year_of_month
 from fleetmart.operators.daily import fill_missing_days
-from fleetmart.operators.joins import salted_join
+from fleetmart.operators.joins import lookup_join, salted_join
 from fleetmart.operators.rows import sums, union_all
 from fleetmart.operators.skew import hot_keys
 from fleetmart.sources.scratch import materialize
@@ -63,30 +63,51 @@ def dispatch_reliability(fact: DataFrame) -> DataFrame:
     return rates.withColumn("previous_delay_rate", F.first("delay_rate").over(month_before))
 
 
-def availability(fact: DataFrame, downtime: DataFrame, fleet: DataFrame) -> DataFrame:
+def availability(
+    fact: DataFrame, downtime: DataFrame, periods: DataFrame, fleet: DataFrame
+) -> DataFrame:
     """Per aircraft type and month: the share of days in service, and the use made of those days.
 
-    `downtime` is the result of `time_out_of_service`. An aircraft counts in the months in which it
-    has a fact row or is out of service, unless it is not in the fact at all.
+    Only observed days count, which are those with a flight of any aircraft in the stored `fact`.
+    An aircraft counts on each such day within its service `periods`, idle or not. One without a
+    valid period counts from its first day in the fact to its last. `downtime` is the result of
+    `daily_downtime`.
     """
-    use = monthly_use(fact).select("aircraftid", "monthid", "flighthours", "flightcycles")
-    amounts = ["flighthours", "flightcycles", "total_days"]
-    month_length = F.dayofmonth(F.last_day(F.concat("monthid", F.lit("-01")).cast("date")))
-    all_days = F.col("aircraft") * month_length
-    in_service = all_days - F.col("total_days")
-    in_fact = F.count("flightcycles").over(Window.partitionBy("aircraftid")) > 0
-    months = union_all([use, downtime]).withColumn("in_fact", in_fact).where("in_fact").fillna(0)
+    keys, amounts = UTILIZATION.key_names, ["flighthours", "flightcycles", "down"]
+    observed = fact.where(F.col("flightcycles") + F.col("cancellations") > 0).select("timeid")
+    first, last = (observed.select(extreme("timeid")).scalar() for extreme in (F.min, F.max))
+    listed = periods.where(F.col("entrydate") <= F.coalesce("retirementdate", "entrydate")).select(
+        F.col("aircraftregistration").alias("aircraftid"), "entrydate", "retirementdate"
+    )
+    seen = fact.groupBy("aircraftid").agg(F.min("timeid"), F.max("timeid"))
+    members = (
+        listed.where(present("aircraftid"))
+        .union(seen.join(listed, "aircraftid", "left_anti"))
+        .select("aircraftid", F.greatest("entrydate", first), F.least("retirementdate", last))
+        .toDF("aircraftid", "first_day", "last_day")
+        .select("aircraftid", F.explode(days_between("first_day", "last_day")).alias("timeid"))
+    )
+    counted = lookup_join(members, observed.distinct(), ["timeid"], "inner")
+    months = (
+        union_all([counted.withColumn("days", F.lit(1)), fact, downtime])
+        .groupBy(*keys)
+        .agg(F.max("days").alias("days"), *sums(amounts))
+        .where(present("days"))
+        .groupBy("aircraftid", month_key("timeid").alias("monthid"))
+        .agg(*sums(["days", *amounts]))
+    )
+    in_service = F.col("days") - F.col("down")
     return (
-        with_aircraft_type(months.groupBy("aircraftid", "monthid").agg(*sums(amounts)), fleet)
+        with_aircraft_type(months.fillna(0), fleet)
         .groupBy("manufacturer", "model", "monthid")
-        .agg(F.count("*").alias("aircraft"), *sums(amounts))
+        .agg(F.count("*").alias("aircraft"), *sums(["days", *amounts]))
         .select(
             "manufacturer",
             "model",
             "monthid",
             "aircraft",
             in_service.alias("days_in_service"),
-            (in_service / all_days).alias("availability"),
+            (in_service / F.col("days")).alias("availability"),
             ratio(F.col("flighthours"), in_service).alias("hours_per_day"),
             ratio(F.col("flightcycles"), in_service).alias("cycles_per_day"),
         )

@@ -46,6 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         schemas.AIRCRAFT_LOOKUP: make.plain(make.listed_aircraft, 9),
         schemas.PERSONNEL_LOOKUP: make.plain(make.listed_person, 18),
         schemas.LOOKUP_FILES: [make.lookup_file(number) for number in range(40)],
+        schemas.SERVICE_PERIODS: make.plain(make.service_period, 6),
     }
 
 
@@ -167,6 +168,11 @@ class _Maker(random.Random):
     def listed_person(self) -> dict:
         return {"reporteurid": self.text(_PEOPLE), "airport": self.text([*_AIRPORTS, "B;CN"])}
 
+    def service_period(self) -> dict:
+        entry, retirement = (self.choice(_DAYS).date() for _ in range(2))
+        aircraft = self.text(_FLEET)
+        return {"aircraftregistration": aircraft, "entrydate": entry, "retirementdate": retirement}
+
     def lookup_file(self, number: int) -> dict:
         lookup, delimiter, make_row = self.choice(
             [("aircraft", ",", self.listed_aircraft), ("personnel", ";", self.listed_person)]
