@@ -36,6 +36,7 @@ class IncrementalUtilization:
         self._spark = spark
         self.fact = KeyedTable(spark, f"{folder}/fact", UTILIZATION.schema, UTILIZATION.key_names)
         nothing = {name: no_rows(spark, SOURCE_SCHEMAS[name]) for name in ACTIVITY_TABLES}
+        nothing = measures.summarized(nothing, store=lambda rows: rows)
         self._ledgers = {
             name: BatchTable(spark, f"{folder}/{name}", rows.schema)
             for name, rows in self._summaries(nothing).items()

@@ -1,5 +1,7 @@
 """The measures of both facts at full precision: per source row, per day and per month."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,14 +97,14 @@ def activity(tables: Tables) -> DataFrame:
     )
 
 
-def summarized(tables: Tables) -> Tables:
+def summarized(tables: Tables, store: Callable[[DataFrame], DataFrame] = materialize) -> Tables:
     """The tables together with their `activity`, summed per aircraft and day and stored.
 
     The utilization fact, the aircraft and the calendar then all come from one scan of the sources.
     """
     if _SUMMARY in tables:
         return tables
-    return {**tables, _SUMMARY: materialize(add_totals(activity(tables)))}
+    return {**tables, _SUMMARY: store(add_totals(activity(tables)))}
 
 
 def daily_totals(tables: Tables) -> DataFrame:
