@@ -9,19 +9,21 @@ That proves the tokens outside stable. A sequence of tokens is the encoding of i
 each two neighbours are the encoding of theirs (Berglund and van der Merwe, "Formalizing BPE
 Tokenization", 2023), and after such a join any two neighbours were already neighbours in the left
 half, the window or the right half.
+
+The pieces that lie wholly inside a leaf are encoded by tiktoken's compiled code. Pieces that the
+tree cuts, which include all long ones, are merged and joined here.
 """
 
 import base64
 import heapq
 from array import array
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,17 @@ from fleetmart.llm.columns import per_text
 # The pieces of the public byte-level vocabularies: contractions, words, numbers, symbols and space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Under that pattern, a piece always ends where white space follows anything else. And white space
+# that ends a piece just before anything else is a piece of one character.
+_LAST_SURE_END = regex.compile(r"(?r)\S(?=\s)")
+_LONE_SPACE = regex.compile(r"\s\S")
+_PIECE = regex.compile(SPLIT_PATTERN)
+
 DEFAULT_LEAF = 1024
 
-_CACHED_PIECES = 200_000
+_CACHED_MERGES, _CACHED_BYTES = 100_000, 16
+
+Span = tuple[int, int]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,24 +53,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_documents(
-    documents: DataFrame,
-    ranks: Mapping[bytes, int],
-    pattern: str = SPLIT_PATTERN,
-    leaf: int = DEFAULT_LEAF,
+    documents: DataFrame, ranks: Mapping[bytes, int], leaf: int = DEFAULT_LEAF
 ) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text, without special tokens or a shuffle.
 
-    The matches of `pattern` must cover every text. Ranges of at most `leaf` characters are encoded
-    directly; the ids do not depend on it. Each row is encoded alone, repeated or not. A null or
-    empty text has no tokens, and bytes that are not UTF-8 are encoded as they are.
+    Ranges of at most `leaf` characters are not halved; the ids do not depend on it. Each row is
+    encoded alone, repeated or not. A null or empty text has no tokens, and bytes that are not
+    UTF-8 are encoded as the replacement character.
     """
     if any(bytes([code]) not in ranks for code in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def start():
-        encoder = TreeEncoder(shared.value, pattern, leaf)
-        return lambda text: np.asarray(encoder.encode(text.decode(errors="surrogateescape")))
+        encoder = TreeEncoder(shared.value, leaf)
+        return lambda text: np.asarray(encoder.encode(text.decode(errors="replace")))
 
     return documents.withColumn("token_ids", per_text(start, "array<int>", "text"))
 
@@ -72,13 +79,14 @@ def decode_documents(
 
     It is null where the ids are null, or hold a null or an id that the vocabulary lacks.
     """
-    tokens = {rank: token for token, rank in ranks.items()}
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
     shared = documents.sparkSession.sparkContext.broadcast(tokens)
 
     def decode_row(ids: pa.ListScalar) -> bytes | None:
         try:
-            return tree_decode(np.asarray(ids.values).tolist(), shared.value, leaf)
-        except KeyError:
+            return tree_decode(ids.values, shared.value, leaf)
+        except IndexError:
             return None
 
     def decode(rows: pa.Array) -> pa.Array:
@@ -87,67 +95,69 @@ def decode_documents(
     return documents.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
-def tree_decode(ids: Sequence[int], tokens: Mapping[int, bytes], leaf: int = DEFAULT_LEAF) -> bytes:
+def tree_decode(ids: pa.Array, tokens: pa.BinaryArray, leaf: int = DEFAULT_LEAF) -> bytes:
     """The bytes of a sequence of ids: those of its first half, followed by those of its second."""
-    if len(ids) <= leaf:
-        return b"".join(map(tokens.__getitem__, ids))
-    middle = len(ids) // 2
-    return tree_decode(ids[:middle], tokens, leaf) + tree_decode(ids[middle:], tokens, leaf)
+    if len(ids) > leaf:
+        middle = len(ids) // 2
+        return tree_decode(ids[:middle], tokens, leaf) + tree_decode(ids[middle:], tokens, leaf)
+    found = tokens.take(ids)
+    if found.null_count:
+        raise IndexError("an id stands for no token")
+    return found.buffers()[-1].slice(0, found.total_values_length).to_pybytes()
 
 
 class TreeEncoder:
-    """Encodes single texts, and remembers the encodings of recent pieces."""
+    """Encodes single texts."""
 
-    def __init__(
-        self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf: int = DEFAULT_LEAF
-    ):
+    def __init__(self, ranks: dict[bytes, int], leaf: int = DEFAULT_LEAF):
         self._ranks = ranks
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
         self._leaf = leaf
-        self._packed_piece = lru_cache(_CACHED_PIECES)(
-            lambda piece: self._whole_piece(_utf8(piece)).tobytes()
-        )
+        self._whole_pieces = tiktoken.Encoding(
+            "leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+        self._cached_merge = lru_cache(_CACHED_MERGES)(lambda data: _merge(data, ranks))
 
     def encode(self, text: str) -> array:
         """The ids of a text."""
-        pieces = self._split(text)
-        edges = [0, *accumulate(map(len, pieces))]
-        if edges[-1] != len(text):
-            raise ValueError("the split pattern must match every character")
-
-        def encode_leaf(start: int, end: int) -> array:
-            first, last = bisect_left(edges, start), bisect_right(edges, end) - 1
-            if first > last:
-                return self._merge(_utf8(text[start:end]))
-            ids = self._merge(_utf8(text[start : edges[first]]))
-            ids.frombytes(b"".join(map(self._packed_piece, pieces[first:last])))
-            return ids + self._merge(_utf8(text[edges[last] : end]))
-
-        def encode_range(start: int, end: int) -> array:
-            if end - start <= self._leaf:
-                return encode_leaf(start, end)
-            middle = (start + end) // 2
-            left, right = encode_range(start, middle), encode_range(middle, end)
-            cut = bisect_right(edges, middle)
-            piece_start, piece_end = edges[cut - 1], edges[cut]
-            if piece_start == middle:
-                return left + right
-            before = _utf8(text[max(start, piece_start) : middle])
-            after = _utf8(text[middle : min(end, piece_end)])
-            return self._join(left, right, before, after, start <= piece_start and piece_end <= end)
-
-        return encode_range(0, len(text))
+        return self._encode_range(text, 0, len(text), (0, 0), (len(text), len(text)))
+
+    def _encode_range(self, text: str, start: int, end: int, first: Span, last: Span) -> array:
+        """The ids of a range whose ends cut the pieces `first` and `last`, which may be empty."""
+        if end - start <= self._leaf:
+            return self._encode_leaf(text, start, end, first[1], last[0])
+        middle = (start + end) // 2
+        cut = _piece_cut_at(text, middle, first, last)
+        left = self._encode_range(text, start, middle, first, cut)
+        right = self._encode_range(text, middle, end, cut, last)
+        if cut[0] == cut[1]:
+            return left + right
+        before, after = text[max(start, cut[0]) : middle], text[middle : min(end, cut[1])]
+        is_whole = start <= cut[0] and cut[1] <= end
+        return self._join(left, right, before.encode(), after.encode(), is_whole)
+
+    def _encode_leaf(self, text: str, start: int, end: int, since: int, until: int) -> array:
+        """The ids of a short range, whose whole pieces lie from `since` to `until`."""
+        if since > until:
+            return self._fragment(text[start:end].encode())
+        lone = until - 1 if since < until and _LONE_SPACE.match(text, until - 1) else until
+        whole = array("i", self._whole_pieces(text[since:lone]))
+        whole.extend(self._whole_pieces(text[lone:until]))
+        head, tail = text[start:since].encode(), text[until:end].encode()
+        return self._fragment(head) + whole + self._fragment(tail)
 
     def _join(self, left: array, right: array, before: bytes, after: bytes, whole: bool) -> array:
-        """Join two halves that cut a piece into `before` and `after`, which may be all of it."""
-        is_one_token = whole and before + after in self._ranks
-        width = len(before) + len(after) if is_one_token else 2
-        encode = self._whole_piece if is_one_token else self._merge
+        """Join two halves that cut a piece into `before` and `after`, which may be all of it.
+
+        A whole piece that the vocabulary holds is one token, even if no merges lead to it.
+        """
+        token = self._ranks.get(before + after) if whole else None
+        width = 2 if token is None else len(before) + len(after)
         while True:
             from_left, head = self._reach(reversed(left), width, len(before))
             from_right, tail = self._reach(right, width, len(after))
-            window = encode(before[-head:] + after[:tail])
+            data = before[-head:] + after[:tail]
+            window = self._fragment(data) if token is None else array("i", [token])
             left_is_stable = head == len(before) or window[0] == left[-from_left]
             right_is_stable = tail == len(after) or window[-1] == right[from_right - 1]
             if left_is_stable and right_is_stable:
@@ -163,28 +173,35 @@ class TreeEncoder:
                 break
         return tokens, size
 
-    def _whole_piece(self, data: bytes) -> array:
-        """A piece that the vocabulary holds is one token, even if no merges lead to it."""
-        return array("i", [self._ranks[data]]) if data in self._ranks else self._merge(data)
-
-    def _merge(self, data: bytes) -> array:
-        """Plain BPE: keep merging the neighbours that form the lowest rank, leftmost first."""
-        size, rank_of = len(data), self._ranks.get
-        end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1)]
-        queue = sorted(pair for pair in pairs if pair[0] is not None)
-        while queue:
-            _, start, end = heapq.heappop(queue)
-            middle = end_of[start]
-            if not 0 < middle < size or end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            if start > 0 and (rank := rank_of(data[start_before[start] : end])) is not None:
-                heapq.heappush(queue, (rank, start_before[start], end))
-            if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
-                heapq.heappush(queue, (rank, start, end_of[end]))
-        return array("i", [rank_of(data[start:end]) for start, end in enumerate(end_of) if end])
-
-
-def _utf8(text: str) -> bytes:
-    return text.encode(errors="surrogateescape")
+    def _fragment(self, data: bytes) -> array:
+        return self._cached_merge(data) if len(data) <= _CACHED_BYTES else _merge(data, self._ranks)
+
+
+def _piece_cut_at(text: str, position: int, first: Span, last: Span) -> Span:
+    """The piece that a position between two cut pieces lies in; empty if a piece starts there."""
+    for start, end in (first, last):
+        if start < position < end:
+            return start, end
+    sure = _LAST_SURE_END.search(text, first[1], position + 1)
+    pieces = _PIECE.finditer(text, sure.end() if sure else first[1])
+    start, end = next(piece.span() for piece in pieces if piece.end() > position)
+    return (start, end) if start < position else (start, start)
+
+
+def _merge(data: bytes, ranks: Mapping[bytes, int]) -> array:
+    """Plain BPE: keep merging the neighbours that form the lowest rank, leftmost first."""
+    size, rank_of = len(data), ranks.get
+    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1)]
+    queue = sorted(pair for pair in pairs if pair[0] is not None)
+    while queue:
+        _, start, end = heapq.heappop(queue)
+        middle = end_of[start]
+        if not 0 < middle < size or end_of[middle] != end:
+            continue
+        end_of[start], end_of[middle], start_before[end] = end, 0, start
+        if start > 0 and (rank := rank_of(data[start_before[start] : end])) is not None:
+            heapq.heappush(queue, (rank, start_before[start], end))
+        if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
+            heapq.heappush(queue, (rank, start, end_of[end]))
+    return array("i", [rank_of(data[start:end]) for start, end in enumerate(end_of) if end])

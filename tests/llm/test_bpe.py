@@ -59,10 +59,11 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, ranks):
     assert bpe.decode_documents(bpe.encode_documents(documents(spark, []), ranks), ranks).isEmpty()
 
 
-def test_bytes_that_are_not_utf8_come_back_unchanged(spark, ranks):
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, ranks):
+    # Deliberately corrupted text, made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62C3")).cast("string").alias("text"))
     decoded = bpe.decode_documents(bpe.encode_documents(broken, ranks, leaf=1), ranks, leaf=1)
-    assert_rows(decoded.select("decoded"), [(b"a\xffb\xc3",)])
+    assert_rows(decoded.select("decoded"), [("a\ufffdb\ufffd".encode(),)])
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
@@ -71,8 +72,6 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark):
     assert [row.decoded for row in decoded.collect()] == [b"ab", None, None, None, None]
 
 
-def test_a_vocabulary_or_pattern_that_would_lose_text_is_refused(spark):
+def test_a_vocabulary_that_would_lose_text_is_refused(spark):
     with pytest.raises(ValueError, match="every byte"):
         bpe.encode_documents(documents(spark, []), {b"a": 0})
-    with pytest.raises(ValueError, match="every character"):
-        bpe.TreeEncoder(BYTES, pattern="a+").encode("ab")
