@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.columns import per_text
+from fleetmart.llm.columns import per_text, with_fields
 
 # The pieces of the public byte-level vocabularies: contractions, words, numbers, symbols and space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,23 +53,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_documents(
-    documents: DataFrame, ranks: Mapping[bytes, int], leaf: int = DEFAULT_LEAF
+    documents: DataFrame, ranks: Mapping[bytes, int], leaf: int = DEFAULT_LEAF, verify: bool = False
 ) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text, without special tokens or a shuffle.
 
     Ranges of at most `leaf` characters are not halved; the ids do not depend on it. Each row is
     encoded alone, repeated or not. A null or empty text has no tokens, and bytes that are not
     UTF-8 are encoded as the replacement character.
+
+    To `verify`, each encoding is decoded again in the same task, and `round_trip` says whether that
+    gave the text. This takes half the Python workers of a following `decode_documents`.
     """
     if any(bytes([code]) not in ranks for code in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def start():
-        encoder = TreeEncoder(shared.value, leaf)
-        return lambda text: np.asarray(encoder.encode(text.decode(errors="replace")))
+        encoder, tokens = TreeEncoder(shared.value, leaf), _tokens_by_id(shared.value)
+
+        def encode(text: bytes) -> tuple:
+            ids = np.asarray(encoder.encode(text.decode(errors="replace")))
+            return (ids, tree_decode(pa.array(ids), tokens, leaf) == text) if verify else (ids,)
+
+        return encode
 
-    return documents.withColumn("token_ids", per_text(start, "array<int>", "text"))
+    fields = "token_ids array<int>, round_trip boolean" if verify else "token_ids array<int>"
+    return with_fields(documents, per_text(start, fields, "text"))
 
 
 def decode_documents(
@@ -79,9 +88,7 @@ def decode_documents(
 
     It is null where the ids are null, or hold a null or an id that the vocabulary lacks.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    shared = documents.sparkSession.sparkContext.broadcast(tokens)
+    shared = documents.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
 
     def decode_row(ids: pa.ListScalar) -> bytes | None:
         try:
@@ -177,6 +184,11 @@ class TreeEncoder:
         return self._cached_merge(data) if len(data) <= _CACHED_BYTES else _merge(data, self._ranks)
 
 
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+
 def _piece_cut_at(text: str, position: int, first: Span, last: Span) -> Span:
     """The piece that a position between two cut pieces lies in; empty if a piece starts there."""
     for start, end in (first, last):

@@ -66,6 +66,13 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark, ranks):
     assert_rows(decoded.select("decoded"), [("a\ufffdb\ufffd".encode(),)])
 
 
+def test_verifying_tells_which_texts_do_not_come_back(spark, ranks):
+    # The last text is deliberately corrupted, made up for the test.
+    texts = spark.sql("SELECT string(unhex(col1)) AS text FROM VALUES ('6162'), (NULL), ('61FF')")
+    encoded = bpe.encode_documents(texts, ranks, verify=True)
+    assert [row.round_trip for row in encoded.select("round_trip").collect()] == [True, True, False]
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
     ids = [([97, 98],), (None,), ([97, None],), ([256],), ([-1],)]
     decoded = bpe.decode_documents(spark.createDataFrame(ids, "token_ids array<int>"), BYTES)
