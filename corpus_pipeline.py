@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.llm import bpe, jobs
-from fleetmart.llm.columns import text_bytes
 from fleetmart.llm.decontamination import decontaminate
 from fleetmart.llm.line_dedup import drop_repeated_lines
 from fleetmart.llm.near_duplicates import drop_near_duplicates
@@ -38,13 +37,9 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and whether they decode to its text."""
-    ranks = jobs.vocabulary()
-    return bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_bytes("text")).alias("round_trip"),
-    )
+    encoded = bpe.encode_documents(docs, jobs.vocabulary(), verify=True)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 STAGES = [
