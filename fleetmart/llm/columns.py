@@ -14,9 +14,9 @@ _BYTES_PER_REPLY = 1 << 20
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `rows` has."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
+    """A name for a working column with which no column name of `rows` begins."""
+    names = (f"_{stem}{number}" for number in count())
+    return next(name for name in names if not any(c.lower().startswith(name) for c in rows.columns))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

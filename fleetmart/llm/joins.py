@@ -5,37 +5,19 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.columns import unused_name
 from fleetmart.operators.joins import lookup_join
-
-# The filter has this many pages of 4 KB, so its broadcast is at most 8 MB however many keys there
-# are. Beyond tens of millions of keys it lets most rows pass, which costs time but loses nothing.
-_FILTER_PAGES = 2048
-_PAGE_BITS = 32768
-
-
-def flag_possible(rows: DataFrame, key: Column, wanted: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`, which is true wherever `key` is among `wanted.key`, and seldom elsewhere."""
-    page, bits = unused_name(rows, "page"), unused_name(rows, "bits")
-    wanted_page, wanted_bit = _place(F.col("key"))
-    pages = wanted.groupBy(wanted_page.alias(page)).agg(
-        F.bitmap_construct_agg(wanted_bit).alias(bits)
-    )
-    own_page, own_bit = _place(key)
-    byte = F.conv(F.hex(F.substring(bits, F.shiftright(own_bit, 3) + 1, 1)), 16, 10).cast("int")
-    is_set = F.coalesce(F.getbit(byte, own_bit % 8) == 1, F.lit(False))
-    paged = rows.join(F.broadcast(pages), own_page == F.col(page), "left")
-    return paged.withColumn(flag, is_set).drop(page, bits)
+from fleetmart.operators.key_filter import flag_possible, key_filter
 
 
 def possible_matches(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """All rows whose `key` is among `wanted.key`, and a few others. No row is shuffled."""
-    flag = unused_name(rows, "possible")
-    return flag_possible(rows, key, wanted, flag).where(F.col(flag)).drop(flag)
+    flag, pages = unused_name(rows, "possible"), key_filter(wanted, F.col("key"))
+    return flag_possible(rows, key, pages, flag).where(F.col(flag)).drop(flag)
 
 
 def attach(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> DataFrame:
     """Add as `name` the `note` that a stored table holds for each row's `key`, or else null."""
     flag, joined_on = unused_name(rows, "possible"), unused_name(rows, "key")
-    flagged = flag_possible(rows, key, notes, flag)
+    flagged = flag_possible(rows, key, key_filter(notes, F.col("key")), flag)
     noted = lookup_join(
         flagged.where(F.col(flag)).withColumn(joined_on, key),
         notes.select(F.col("key").alias(joined_on), F.col("note").alias(name)),
@@ -43,10 +25,3 @@ def attach(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> DataFra
     )
     others = flagged.where(~F.col(flag)).withColumn(name, F.lit(None))
     return noted.drop(joined_on).union(others).drop(flag)
-
-
-def _place(key: Column) -> tuple[Column, Column]:
-    """The page of a key, and its bit in that page."""
-    hashed = F.xxhash64(key)
-    page = F.pmod(F.shiftright(hashed, 32), F.lit(_FILTER_PAGES))
-    return page, F.pmod(hashed, F.lit(_PAGE_BITS)).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Names that the operators use for working columns, and names that are awkward to refer to.
 CLASHING_NAMES = (
     "key", "note", "block", "chunk", "count", "label", "node", "_row", "_fields0", "_hits0",
-    "_removed0", "_possible0", "_page0", "_bits0", "_key0", "_original0", "a.b", "two words",
+    "_removed0", "_possible0", "_possible1_bits", "_key0", "_original0", "a.b", "two words",
 )
 
 ODD_TEXTS = (None, "", " \t\r\n", "\n\n\n", "\x00", "one", "😀 İ ß \xa0\u2028\x1c\x85 x")
