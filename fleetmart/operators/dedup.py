@@ -49,15 +49,17 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     Only hashes of keys are counted, and rows whose key occurs once are never shuffled. The others
     are stored with numbers, by which even identical copies are told apart and evenly spread.
     """
-    hashes = rows.groupBy(key_hash(keys).alias("hash")).count()
-    repeated = materialize(key_filter(hashes.where(F.col("count") > 1), F.col("hash")))
-    marked = flag_possible(rows, key_hash(keys), repeated, flag)
-    numbered = marked.where(flag).withColumn("_number", F.monotonically_increasing_id())
-    suspects = materialize(numbered)
+    key = key_hash(keys)
+    repeated = rows.groupBy(key.alias("hash")).count().where(F.col("count") > 1)
+    suspects = flag_possible(rows, key, key_filter(repeated, F.col("hash")), flag).where(flag)
+    suspects = materialize(suspects.withColumn("_number", F.monotonically_increasing_id()))
+    # The suspects set exactly the same bits again, and are cheaper to read than the counts.
+    singles = flag_possible(rows, key, key_filter(suspects, key), flag).where(~F.col(flag))
+
     first = F.min_by("_number", F.struct(source_order(rows), "_number")).alias("_first")
     firsts = suspects.groupBy(*keys).agg(first).select("_first")
     judged = suspects.join(firsts, F.col("_number") == F.col("_first"), "left")
-    return marked.where(~F.col(flag)).union(judged.select(*rows.columns, F.isnull("_first")))
+    return singles.union(judged.select(*rows.columns, F.isnull("_first")))
 
 
 def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
