@@ -34,7 +34,7 @@ class TensoredBands:
         return (seeds | 1).astype(np.uint32)[:, np.newaxis]
 
     def half_keys(self, shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
-        """The left and the right collection of a set, as two rows."""
+        """The half keys of a set: first the left ones, which are even, then the odd right ones."""
         short = shingles.astype(np.uint32)
         least = np.full(len(permutations), np.iinfo(np.uint32).max, np.uint32)
         for first in range(0, len(short), _SHINGLES_AT_ONCE):
@@ -42,7 +42,7 @@ class TensoredBands:
             np.minimum(least, permuted.min(axis=1), out=least)
         numbered = np.arange(len(least), dtype=np.uint64) << 32 | least
         keys = run_hashes(numbered, np.arange(0, len(least), self.rows), self.rows)
-        return keys.view(np.int64).reshape(2, self.halves)
+        return keys.view(np.int64) << 1 | np.repeat([0, 1], self.halves)
 
 
 def shingle_set(text: bytes, length: int) -> np.ndarray:

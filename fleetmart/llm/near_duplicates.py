@@ -22,10 +22,10 @@ from fleetmart.llm.columns import per_text, text_bytes, unused_name
 from fleetmart.llm.joins import attach, possible_matches
 from fleetmart.llm.minhash import TensoredBands, shingle_set, similar_groups
 from fleetmart.operators.components import component_roots
-from fleetmart.operators.joins import salted_join, with_group_totals
+from fleetmart.operators.joins import lookup_join
 from fleetmart.sources.scratch import materialize
 
-_DOCUMENTS_PER_TILE = 512
+_DOCUMENTS_PER_TILE = 128
 
 
 @dataclass(frozen=True)
@@ -77,11 +77,11 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
         def sketch(text: bytes) -> tuple:
             shingles = shingle_set(text, similarity.shingle_words)
             halves = similarity.bands.half_keys(shingles, permutations)
-            return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), *halves
+            return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), halves
 
         return sketch
 
-    fields = "n_shingles long, fingerprint binary, lefts array<long>, rights array<long>"
+    fields = "n_shingles long, fingerprint binary, halves array<long>"
     sketched = documents.select(
         F.col("doc_id").cast("long"), per_text(start, fields, "text").alias("sketch")
     )
@@ -91,22 +91,18 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _roots(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document that is not the lowest of its component, as `node`, with that `parent`."""
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    printed = linkable.select("fingerprint", F.col("doc_id").alias("node"))
-    copies = materialize(
-        with_group_totals(printed, ["fingerprint"], min_rows=2, parent=F.min("node"))
-        .where(F.col("node") != F.col("parent"))
-        .select("fingerprint", "node", "parent")
-    )
-    later = copies.select(F.col("node").alias("doc_id"), "fingerprint")
-    pools = _candidate_pools(linkable, later)
+    first = F.min_by(F.struct("doc_id", "n_shingles", "halves"), "doc_id").alias("first")
+    firsts = linkable.groupBy("fingerprint").agg(first)
+    firsts = materialize(firsts.select("fingerprint", "first.*"))
+    originals = firsts.select("fingerprint", F.col("doc_id").alias("parent"))
+    copies = lookup_join(linkable, originals, ["fingerprint"], "inner").select("doc_id", "parent")
 
-    members = pools.select("doc_id")
+    pools = _candidate_pools(firsts)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    texts = possible_matches(texts, F.col("doc_id"), members.toDF("key"))
-    texts = materialize(texts.join(members, "doc_id", "left_semi").distinct())
+    texts = possible_matches(texts, F.col("doc_id"), pools.select(F.col("doc_id").alias("key")))
+    texts = materialize(texts.distinct())
 
-    loaded = with_group_totals(pools, ["pool"], load=F.sum(_load(similarity)))
-    loaded = materialize(loaded.withColumn("tiles", _tiles_for(F.col("load"), similarity)))
+    loaded = _in_company(pools, "pool", tiles=_tiles_for(F.sum(_load(similarity)), similarity))
     deals = F.array_distinct(F.array(*(_dealt(F.col("tiles"), deal) for deal in (0, 1))))
     links = _verify(loaded.withColumn("tile", F.explode(deals)), texts, similarity)
 
@@ -116,30 +112,42 @@ def _roots(documents: DataFrame, sketches: DataFrame, similarity: Similarity) ->
         suspects = _prefix_pools(texts.join(crowded, "doc_id", "left_semi"), similarity)
         tiles = _covering_tiles(suspects, links, similarity)
         links = links.union(_verify(tiles, texts, similarity))
-    return component_roots(links.union(copies.select("node", "parent")))
+    return component_roots(links.union(copies.where(F.col("doc_id") != F.col("parent"))))
+
 
+def _in_company(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """The rows that share their key with another, with the `group_rows` and `totals` of that key.
+
+    Totals are reduced before their shuffle, and the join splits a hot key among tasks.
+    """
+    named = [total.alias(name) for name, total in {"group_rows": F.count("*"), **totals}.items()]
+    groups = rows.groupBy(key).agg(*named).where(F.col("group_rows") > 1)
+    return lookup_join(rows, groups, [key], "inner")
 
-def _candidate_pools(sketches: DataFrame, skipped: DataFrame) -> DataFrame:
+
+def _candidate_pools(sketches: DataFrame) -> DataFrame:
     """Rows of `pool`, `doc_id` and `n_shingles`, such that any two candidates share a pool.
 
-    A left half that no other document has can be in no shared key, so it is not paired.
+    A half that no other document has can be in no shared key, so it is not paired.
     """
-    firsts = sketches.join(skipped, skipped.columns, "left_anti")
-    firsts = materialize(firsts.select("doc_id", "lefts"))
-    halves = firsts.select("doc_id", F.explode("lefts").alias("half"))
-    shared = with_group_totals(halves, ["half"], min_rows=2)
-    shared = shared.groupBy("doc_id").agg(F.collect_set("half").alias("lefts"))
+    member, half = ["doc_id", "n_shingles"], F.col("half")
+    is_left = half % 2 == 0
     keyed = (
-        materialize(sketches.select("doc_id", "n_shingles", "rights").join(shared, "doc_id"))
+        _in_company(sketches.select(*member, F.explode("halves").alias("half")), "half")
+        .groupBy(*member)
+        .agg(
+            F.collect_set(F.when(is_left, half)).alias("lefts"),
+            F.collect_set(F.when(~is_left, half)).alias("rights"),
+        )
         .withColumn("left_half", F.explode("lefts"))
         .withColumn("right_half", F.explode("rights"))
-        .select("doc_id", "n_shingles", F.xxhash64("left_half", "right_half").alias("bucket"))
+        .select(*member, F.xxhash64("left_half", "right_half").alias("bucket"))
     )
-    led = with_group_totals(keyed, ["bucket"], min_rows=2, leader=F.min("doc_id"))
-    led = materialize(led.select("leader", "doc_id", "n_shingles").distinct())
+    led = _in_company(keyed, "bucket", leader=F.min("doc_id"))
+    led = materialize(led.select("leader", *member).distinct())
     homes = led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "pool")
-    pooled = salted_join(led, homes, ["leader"], "inner")
-    return materialize(pooled.select("pool", "doc_id", "n_shingles").distinct())
+    pooled = lookup_join(led, homes, ["leader"], "inner")
+    return materialize(pooled.select("pool", *member).distinct())
 
 
 def _prefix_pools(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,14 +167,13 @@ def _prefix_pools(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("group_rows"), "shingle")
     prefixes = materialize(
-        with_group_totals(shingles, ["shingle"], min_rows=2)
+        _in_company(shingles, "shingle")
         .withColumn("rest", F.row_number().over(common_first).cast("long"))
         .where(100 * rest >= percent * size)
         .drop("group_rows")
     )
-    totals = {"pool": F.min("doc_id"), "least": F.min(size)}
     return (
-        with_group_totals(prefixes, ["shingle"], min_rows=2, **totals)
+        _in_company(prefixes, "shingle", pool=F.min("doc_id"), least=F.min(size))
         .where((100 + percent) * rest >= percent * (size + F.col("least")))
         .select("pool", "doc_id", "n_shingles")
         .distinct()
@@ -198,7 +205,7 @@ def _covering_tiles(pools: DataFrame, roots: DataFrame, similarity: Similarity)
     block = F.when(in_main, outer + _dealt(inner)).otherwise(_dealt(outer))
     partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
     return (
-        salted_join(members, plans, ["pool"], "inner")
+        lookup_join(members, plans, ["pool"], "inner")
         .select("pool", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))

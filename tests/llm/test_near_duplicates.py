@@ -82,6 +82,6 @@ def test_sets_meet_in_a_table_as_often_as_the_formula_says():
         words = random_words(chance, 100, vocabulary=10**9)
         one, other = (shingle_set(" ".join(part).encode(), 1) for part in (words[:90], words[10:]))
         keys = [bands.half_keys(shingles, bands.permutations()) for shingles in (one, other)]
-        misses += not (keys[0] == keys[1]).any(axis=1).all()
+        misses += not (keys[0] == keys[1]).reshape(2, -1).any(axis=1).all()
     assert misses / trials == pytest.approx(bands.miss_chance(0.8), abs=0.02)
     assert TensoredBands().miss_chance(0.8) < 1.2e-6
