@@ -10,12 +10,13 @@
    cannot, and tiles cover every remaining pair. No bucket is capped.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.columns import per_text, text_bytes, unused_name
@@ -26,6 +27,7 @@ from fleetmart.operators.joins import lookup_join
 from fleetmart.sources.scratch import materialize
 
 _DOCUMENTS_PER_TILE = 128
+_COUNTERS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -90,13 +92,7 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _roots(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document that is not the lowest of its component, as `node`, with that `parent`."""
-    linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    first = F.min_by(F.struct("doc_id", "n_shingles", "halves"), "doc_id").alias("first")
-    firsts = linkable.groupBy("fingerprint").agg(first)
-    firsts = materialize(firsts.select("fingerprint", "first.*"))
-    originals = firsts.select("fingerprint", F.col("doc_id").alias("parent"))
-    copies = lookup_join(linkable, originals, ["fingerprint"], "inner").select("doc_id", "parent")
-
+    firsts, copies = _equal_sets(sketches)
     pools = _candidate_pools(firsts)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     texts = possible_matches(texts, F.col("doc_id"), pools.select(F.col("doc_id").alias("key")))
@@ -112,7 +108,18 @@ def _roots(documents: DataFrame, sketches: DataFrame, similarity: Similarity) ->
         suspects = _prefix_pools(texts.join(crowded, "doc_id", "left_semi"), similarity)
         tiles = _covering_tiles(suspects, links, similarity)
         links = links.union(_verify(tiles, texts, similarity))
-    return component_roots(links.union(copies.where(F.col("doc_id") != F.col("parent"))))
+    return component_roots(links.union(copies))
+
+
+def _equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketch of the first document with each set, and links to it from the later ones."""
+    linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
+    first = F.min_by(F.struct("doc_id", "n_shingles", "halves"), "doc_id").alias("first")
+    sets = linkable.groupBy("fingerprint").agg(first, F.count("*").alias("documents"))
+    firsts = materialize(sets.select("fingerprint", "documents", "first.*"))
+    copied = firsts.where("documents > 1").select("fingerprint", F.col("doc_id").alias("parent"))
+    links = lookup_join(linkable, copied, ["fingerprint"], "inner").select("doc_id", "parent")
+    return firsts, materialize(links.where(F.col("doc_id") != F.col("parent")))
 
 
 def _in_company(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
@@ -153,25 +160,22 @@ def _candidate_pools(sketches: DataFrame) -> DataFrame:
 def _prefix_pools(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows like those of `_candidate_pools`, such that any two similar texts share a pool.
 
-    With shingles ordered from rare to common, two texts can have in common only the `rest` of their
-    shingles from the first common one on. A text is listed under those whose rest is long enough.
+    With shingles in one fixed order, two texts can have in common only the `rest` of their shingles
+    from the first common one on. A text is listed under those whose rest is long enough. Any order
+    gives the same links, and rare shingles first gives the smallest pools.
     """
     percent, size, rest = similarity.percent, F.col("n_shingles"), F.col("rest")
+    counters = texts.sparkSession.sparkContext.broadcast(_shingle_counters(texts, similarity))
 
-    def start():
-        return lambda text: shingle_set(text, similarity.shingle_words).view(np.int64)
+    def prefix(text: bytes) -> list[tuple]:
+        shingles = shingle_set(text, similarity.shingle_words).view(np.int64)
+        rare_first = shingles[np.argsort(counters.value[shingles % _COUNTERS], kind="stable")]
+        rests = range(len(shingles), (percent * len(shingles) - 1) // 100, -1)
+        return [(len(shingles), *entry) for entry in zip(rare_first.tolist(), rests, strict=False)]
 
-    sets = materialize(texts.select("doc_id", per_text(start, "array<long>", "text").alias("set")))
-    shingles = sets.withColumn("n_shingles", F.size("set").cast("long")).select(
-        "doc_id", "n_shingles", F.explode("set").alias("shingle")
-    )
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("group_rows"), "shingle")
-    prefixes = materialize(
-        _in_company(shingles, "shingle")
-        .withColumn("rest", F.row_number().over(common_first).cast("long"))
-        .where(100 * rest >= percent * size)
-        .drop("group_rows")
-    )
+    entries = "array<struct<n_shingles:long,shingle:long,rest:long>>"
+    prefixes = texts.select("doc_id", per_text(lambda: prefix, entries, "text").alias("prefix"))
+    prefixes = materialize(prefixes.select("doc_id", F.inline("prefix")))
     return (
         _in_company(prefixes, "shingle", pool=F.min("doc_id"), least=F.min(size))
         .where((100 + percent) * rest >= percent * (size + F.col("least")))
@@ -180,6 +184,20 @@ def _prefix_pools(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _shingle_counters(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """Roughly how common each shingle is, in a fixed number of counters that shingles share."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(_COUNTERS, np.int64)
+        for text in (text.as_py() for batch in batches for text in batch[0]):
+            own[shingle_set(text, similarity.shingle_words) % _COUNTERS] += 1
+        yield pa.record_batch({"counter": np.flatnonzero(own > 1), "count": own[own > 1]})
+
+    counted = texts.select(text_bytes("text")).mapInArrow(count, "counter long, count long")
+    places, totals = map(np.asarray, counted.groupBy("counter").sum("count").toArrow().columns)
+    return np.bincount(places, totals, _COUNTERS)
+
+
 def _covering_tiles(pools: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles that bring together each two members of a pool, unless both are in its main component.
 
