@@ -20,11 +20,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     passes = Succession(links.sparkSession)
     links = passes.store(links.distinct())
     while not _are_stars(links):
-        links = passes.store_result(_contract, links)
+        links = passes.store_result(_flatten, links)
     return links
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _flatten(links: DataFrame) -> DataFrame:
     return _small_star(materialize(_large_star(links)))
 
 
