@@ -96,10 +96,12 @@ def test_one_copy_of_each_first_row_is_no_repeat(spark, position):
     assert_rows(dedup.first_per_key(table, ["key"]), firsts)
 
 
-def test_flagging_repeats_shuffles_whole_rows_once(spark):
+def test_flagging_repeats_aggregates_keys_and_never_whole_rows(spark):
     places = spark.range(9000).selectExpr("least(id, 100) AS src_seq")
     rows = materialize(places.selectExpr("src_seq", "src_seq % 7 AS key", "'x' AS note"))
-    assert "ReusedExchange" in final_plan(dedup.flag_repeats(rows, ["key"], "is_repeat"))
+    plan = final_plan(dedup.flag_repeats(rows, ["key"], "is_repeat"))
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not [line for line in aggregates if "note" in line]
 
 
 def test_many_copies_are_made_by_many_tasks(spark):
