@@ -18,7 +18,7 @@ import base64
 import heapq
 from array import array
 from collections.abc import Iterable, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # that ends a piece just before anything else is a piece of one character.
 _LAST_SURE_END = regex.compile(r"(?r)\S(?=\s)")
 _LONE_SPACE = regex.compile(r"\s\S")
-_PIECE = regex.compile(SPLIT_PATTERN)
 
 DEFAULT_LEAF = 1024
 
+_BYTES = {bytes([code]): code for code in range(256)}
 _CACHED_MERGES, _CACHED_BYTES = 100_000, 16
 
 Span = tuple[int, int]
@@ -64,7 +64,7 @@ def encode_documents(
     To `verify`, each encoding is decoded again in the same task, and `round_trip` says whether that
     gave the text. This takes half the Python workers of a following `decode_documents`.
     """
-    if any(bytes([code]) not in ranks for code in range(256)):
+    if any(byte not in ranks for byte in _BYTES):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
 
@@ -195,11 +195,30 @@ def _piece_cut_at(text: str, position: int, first: Span, last: Span) -> Span:
         if start < position < end:
             return start, end
     sure = _LAST_SURE_END.search(text, first[1], position + 1)
-    pieces = _PIECE.finditer(text, sure.end() if sure else first[1])
+    pieces = _piece_pattern().finditer(text, sure.end() if sure else first[1])
     start, end = next(piece.span() for piece in pieces if piece.end() > position)
     return (start, end) if start < position else (start, start)
 
 
+@cache
+def _piece_pattern() -> regex.Pattern:
+    """The split pattern with tiktoken's letters and digits, whose Unicode version may differ."""
+    pattern = SPLIT_PATTERN
+    for category in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(category, _spelled_out(category))
+    return regex.compile(pattern, regex.VERSION1)
+
+
+def _spelled_out(category: str) -> str:
+    """A set of the ranges that tiktoken counts to a category. It skips what a pattern misses."""
+    sieve = tiktoken.Encoding("sieve", pat_str=category, mergeable_ranks=_BYTES, special_tokens={})
+    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    members = sieve.decode(sieve.encode_ordinary(everything))
+    codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
 def _merge(data: bytes, ranks: Mapping[bytes, int]) -> array:
     """Plain BPE: keep merging the neighbours that form the lowest rank, leftmost first."""
     size, rank_of = len(data), ranks.get

@@ -34,6 +34,16 @@ def test_the_ids_do_not_depend_on_where_a_text_is_halved(ranks, leaf):
         assert list(encoder.encode(text)) == expected(text)
 
 
+def test_cuts_follow_the_unicode_version_of_the_leaves():
+    # One token for each two bytes, so that any wrong end of a piece changes the ids.
+    pairs = (bytes([first, second]) for first in range(256) for second in range(256))
+    ranks = BYTES | {pair: 256 + n for n, pair in enumerate(pairs)}
+    encoder, expected = bpe.TreeEncoder(ranks, leaf=1), library_encoder(ranks)
+    for recent in "\u088f\u1c89\ua7cb\ua7ce\U00010d40\U00011de0\U0002ebf0\U000323b0":
+        for text in (f"a{recent}a", f"1{recent}1", f"!{recent}!"):
+            assert list(encoder.encode(text)) == expected(text)
+
+
 def test_windows_grow_as_far_as_any_vocabulary_makes_a_change_travel():
     chance = random.Random(2)
     for _ in range(60):
