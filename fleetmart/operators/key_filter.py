@@ -1,33 +1,41 @@
-"""Telling, without a shuffle, which rows cannot have one of a set of keys."""
+"""Telling, without a shuffle, which rows cannot have one of a set of keys.
+
+The filter is a Bloom filter in which all bits of a key lie in one 64-bit word (Putze et al.,
+"Cache-, Hash- and Space-Efficient Bloom Filters", 2007). Only words that hold a bit have a row, so
+a few keys make a small filter.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A filter has this many pages of 4 KB, so its broadcast stays under 8 MB however many keys there
-# are. Beyond tens of millions of keys it lets most rows pass, which costs time but loses nothing.
-_PAGES = 2000
-_PAGE_BITS = 32768
+# A filter has at most this many rows of two numbers, which bounds its broadcast however many keys
+# there are. Beyond tens of millions of keys it lets most rows pass: that costs time, but no rows.
+MAX_WORDS = 1 << 20
+_BITS_PER_KEY = 3
 
 
 def key_filter(rows: DataFrame, key: Column) -> DataFrame:
-    """A bitmap with one bit set for the hash of each row's key."""
-    page, bit = _place(key)
-    return rows.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    """The words of a filter that holds each row's key."""
+    word, bits = _place(key)
+    return rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
 
 
-def flag_possible(rows: DataFrame, key: Column, pages: DataFrame, flag: str) -> DataFrame:
+def flag_possible(rows: DataFrame, key: Column, words: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: true for every key of a `key_filter`, which has the same type, and few others."""
-    page, bit = _place(key)
-    page_name, bits_name = f"{flag}_page", f"{flag}_bits"
-    byte = F.conv(F.hex(F.substring(bits_name, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-    is_set = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
-    named = F.broadcast(pages.toDF(page_name, bits_name))
-    paged = rows.join(named, page == F.col(page_name), "left")
-    return paged.withColumn(flag, is_set).drop(page_name, bits_name)
+    word, bits = _place(key)
+    word_name, bits_name = f"{flag}_word", f"{flag}_bits"
+    named = F.broadcast(words.toDF(word_name, bits_name))
+    joined = rows.join(named, word == F.col(word_name), "left")
+    are_set = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
+    return joined.withColumn(flag, are_set).drop(word_name, bits_name)
 
 
 def _place(key: Column) -> tuple[Column, Column]:
-    """The page of a key, and its bit in that page."""
-    hashed = F.xxhash64(key)
-    page = F.pmod(F.shiftright(hashed, 32), F.lit(_PAGES))
-    return page, F.pmod(hashed, F.lit(_PAGE_BITS)).cast("int")
+    """The word of a key, and its bits in that word."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    word = F.shiftright(hashed, 32).bitwiseAND(MAX_WORDS - 1)
+    return word, reduce(lambda both, bit: both.bitwiseOR(bit), bits)
