@@ -15,6 +15,10 @@ from fleetmart.operators.rows import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.fleetmart.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 20_000
 
+# Session setting: about how many rows make a key hot, however few tasks a shuffle has.
+MAX_WHOLE_ROWS_SETTING = "spark.fleetmart.maxWholeKeyRows"
+_DEFAULT_MAX_WHOLE_ROWS = 4_000_000
+
 MAX_SAMPLES = 200_000
 
 # A key is hot from half the rows that a task gets in an even shuffle.
@@ -32,13 +36,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> list[Row
 
     About `MAX_SAMPLES` rows at most are sampled. `rows` is read twice and should be a stored table.
     """
-    setting = rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))
     row_count = rows.count()
-    samples = min(
+
+    def samples_to_find(setting: str, default: int) -> int:
+        key_rows = int(rows.sparkSession.conf.get(setting, str(default)))
+        return _SAMPLES_OF_A_HOT_KEY * row_count // max(key_rows, _SAMPLES_OF_A_HOT_KEY)
+
+    needed = max(
         _SAMPLES_PER_TASK * shuffle_partitions(rows),
-        _SAMPLES_OF_A_HOT_KEY * row_count // max(int(setting), _SAMPLES_OF_A_HOT_KEY),
-        MAX_SAMPLES,
+        samples_to_find(MAX_WHOLE_ROWS_SETTING, _DEFAULT_MAX_WHOLE_ROWS),
     )
+    samples = min(needed, samples_to_find(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS), MAX_SAMPLES)
     if samples < _SAMPLES_OF_A_HOT_KEY:
         return []
     return (

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetmart.operators import dedup, first_come, intervals, joins, ordering
+from fleetmart.operators import dedup, first_come, intervals, joins, key_filter, ordering
 from fleetmart.operators.components import component_roots
 from fleetmart.operators.first_come import first_come_first_served
 from fleetmart.operators.pagerank import pagerank
 from fleetmart.operators.rows import label_changes, repeat_rows
+from fleetmart.operators.skew import MAX_WHOLE_ROWS_SETTING
 from fleetmart.sources.scratch import materialize, scratch_scope
 from tests.compare import assert_rows
 
@@ -79,6 +80,14 @@ def test_a_hot_key_is_cut_even_when_all_its_rows_share_a_time(spark):
     assert len({size.key for size in sizes if size.key >= 0}) == sum(s.key >= 0 for s in sizes)
 
 
+@pytest.mark.parametrize("size", [50_000, 500_000])
+def test_pieces_do_not_grow_with_the_table(spark, settings, size):
+    settings({MAX_WHOLE_ROWS_SETTING: 4000, "spark.sql.shuffle.partitions": 2})
+    rows = spark.range(size).withColumn("key", F.col("id") % 2)
+    pieces = ordering.Ordering(rows, ["key"], ["id"]).pieces()
+    assert pieces.groupBy("key", ordering.PIECE).count().agg(F.max("count")).first()[0] < 5000
+
+
 def test_without_hot_keys_a_scan_is_one_plain_window(spark):
     rows = materialize(spark.range(5000).withColumn("key", F.col("id") % 1000))
     scanned = ordering.Ordering(rows, ["key"], ["id"]).scan(total=ordering.running_sum("id"))
@@ -104,6 +113,16 @@ def test_flagging_repeats_aggregates_keys_and_never_whole_rows(spark):
     assert aggregates and not [line for line in aggregates if "note" in line]
 
 
+@pytest.mark.parametrize(("keys", "most_strangers"), [(0, 0), (1000, 0), (3_000_000, 600)])
+def test_a_key_filter_is_bounded_and_passes_its_keys_but_few_others(spark, keys, most_strangers):
+    words = materialize(key_filter.key_filter(spark.range(keys), F.col("id")))
+    assert words.count() <= min(keys, key_filter.MAX_WORDS)
+    flagged = key_filter.flag_possible(spark.range(-100_000, keys), F.col("id"), words, "passes")
+    passed = flagged.where("passes").selectExpr("count_if(id >= 0)", "count_if(id < 0)")
+    own, strangers = passed.first()
+    assert own == keys and strangers <= most_strangers
+
+
 def test_many_copies_are_made_by_many_tasks(spark):
     counts = [("hot", 400_001), ("one", 1), ("none", 0)]
     copies = repeat_rows(spark.createDataFrame(counts, "key string, n long"), F.col("n"))
