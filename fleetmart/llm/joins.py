@@ -1,4 +1,4 @@
-"""Joining short notes to wide rows without shuffling the rows that have no note."""
+"""Joins that spare wide rows a shuffle, and that spread the documents of a large group."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,9 @@ from fleetmart.llm.columns import unused_name
 from fleetmart.operators.joins import lookup_join
 from fleetmart.operators.key_filter import flag_possible, key_filter
 
+# One for each bit of the number in which a group notes the salts that it uses.
+_SALTS = 64
+
 
 def possible_matches(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """All rows whose `key` is among `wanted.key`, and a few others. No row is shuffled."""
@@ -25,3 +28,23 @@ def attach(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> DataFra
     )
     others = flagged.where(~F.col(flag)).withColumn(name, F.lit(None))
     return noted.drop(joined_on).union(others).drop(flag)
+
+
+def in_company(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """The rows that share their key with another, with the `group_rows` and `totals` of that key.
+
+    Totals are reduced before their shuffle. Rows are salted by their `doc_id`, and a group's totals
+    are sent to just the salts that it has, so hot keys are divided without a pass to find them.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int"))
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt")))
+    named = [total.alias(name) for name, total in {"group_rows": F.count("*"), **totals}.items()]
+    groups = (
+        salted.groupBy(key)
+        .agg(*named, used.alias("_salts"))
+        .where(F.col("group_rows") > 1)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.getbit("_salts", "_salt") == 1)
+        .drop("_salts")
+    )
+    return lookup_join(salted, groups, [key, "_salt"], "inner").drop("_salt")

@@ -8,6 +8,8 @@
    Whatever may still link to another component is then found exactly: prefix filtering (Xiao et
    al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) sets aside documents that
    cannot, and tiles cover every remaining pair. No bucket is capped.
+
+Every join of documents to their set, bucket or pool is salted, since any of these may be huge.
 """
 
 from collections.abc import Iterator
@@ -20,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.columns import per_text, text_bytes, unused_name
-from fleetmart.llm.joins import attach, possible_matches
+from fleetmart.llm.joins import attach, in_company, possible_matches
 from fleetmart.llm.minhash import TensoredBands, shingle_set, similar_groups
 from fleetmart.operators.components import component_roots
-from fleetmart.operators.joins import lookup_join
+from fleetmart.operators.joins import salted_join
 from fleetmart.sources.scratch import materialize
 
 _DOCUMENTS_PER_TILE = 128
@@ -98,7 +100,7 @@ def _roots(documents: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     texts = possible_matches(texts, F.col("doc_id"), pools.select(F.col("doc_id").alias("key")))
     texts = materialize(texts.distinct())
 
-    loaded = _in_company(pools, "pool", tiles=_tiles_for(F.sum(_load(similarity)), similarity))
+    loaded = in_company(pools, "pool", tiles=_tiles_for(F.sum(_load(similarity)), similarity))
     deals = F.array_distinct(F.array(*(_dealt(F.col("tiles"), deal) for deal in (0, 1))))
     links = _verify(loaded.withColumn("tile", F.explode(deals)), texts, similarity)
 
@@ -118,20 +120,10 @@ def _equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = linkable.groupBy("fingerprint").agg(first, F.count("*").alias("documents"))
     firsts = materialize(sets.select("fingerprint", "documents", "first.*"))
     copied = firsts.where("documents > 1").select("fingerprint", F.col("doc_id").alias("parent"))
-    links = lookup_join(linkable, copied, ["fingerprint"], "inner").select("doc_id", "parent")
+    links = salted_join(linkable, copied, ["fingerprint"], "inner").select("doc_id", "parent")
     return firsts, materialize(links.where(F.col("doc_id") != F.col("parent")))
 
 
-def _in_company(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """The rows that share their key with another, with the `group_rows` and `totals` of that key.
-
-    Totals are reduced before their shuffle, and the join splits a hot key among tasks.
-    """
-    named = [total.alias(name) for name, total in {"group_rows": F.count("*"), **totals}.items()]
-    groups = rows.groupBy(key).agg(*named).where(F.col("group_rows") > 1)
-    return lookup_join(rows, groups, [key], "inner")
-
-
 def _candidate_pools(sketches: DataFrame) -> DataFrame:
     """Rows of `pool`, `doc_id` and `n_shingles`, such that any two candidates share a pool.
 
@@ -140,7 +132,7 @@ def _candidate_pools(sketches: DataFrame) -> DataFrame:
     member, half = ["doc_id", "n_shingles"], F.col("half")
     is_left = half % 2 == 0
     keyed = (
-        _in_company(sketches.select(*member, F.explode("halves").alias("half")), "half")
+        in_company(sketches.select(*member, F.explode("halves").alias("half")), "half")
         .groupBy(*member)
         .agg(
             F.collect_set(F.when(is_left, half)).alias("lefts"),
@@ -150,10 +142,10 @@ def _candidate_pools(sketches: DataFrame) -> DataFrame:
         .withColumn("right_half", F.explode("rights"))
         .select(*member, F.xxhash64("left_half", "right_half").alias("bucket"))
     )
-    led = _in_company(keyed, "bucket", leader=F.min("doc_id"))
+    led = in_company(keyed, "bucket", leader=F.min("doc_id"))
     led = materialize(led.select("leader", *member).distinct())
     homes = led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "pool")
-    pooled = lookup_join(led, homes, ["leader"], "inner")
+    pooled = salted_join(led, homes, ["leader"], "inner")
     return materialize(pooled.select("pool", *member).distinct())
 
 
@@ -177,7 +169,7 @@ def _prefix_pools(texts: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = texts.select("doc_id", per_text(lambda: prefix, entries, "text").alias("prefix"))
     prefixes = materialize(prefixes.select("doc_id", F.inline("prefix")))
     return (
-        _in_company(prefixes, "shingle", pool=F.min("doc_id"), least=F.min(size))
+        in_company(prefixes, "shingle", pool=F.min("doc_id"), least=F.min(size))
         .where((100 + percent) * rest >= percent * (size + F.col("least")))
         .select("pool", "doc_id", "n_shingles")
         .distinct()
@@ -223,7 +215,7 @@ def _covering_tiles(pools: DataFrame, roots: DataFrame, similarity: Similarity)
     block = F.when(in_main, outer + _dealt(inner)).otherwise(_dealt(outer))
     partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
     return (
-        lookup_join(members, plans, ["pool"], "inner")
+        salted_join(members, plans, ["pool"], "inner")
         .select("pool", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
