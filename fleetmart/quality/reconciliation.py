@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import any_of, present
-from fleetmart.operators.rows import as_rows, sums
+from fleetmart.operators.rows import as_rows, shuffle_partitions, sums
 from fleetmart.records import Tables
 from fleetmart.schemas import LOGBOOK
 from fleetmart.sources.reject_files import FAILED_KEY
@@ -33,9 +33,13 @@ def validation_effect(raw: DataFrame, validated: DataFrame) -> DataFrame:
 
     names = UTILIZATION.measure_names
     changed = any_of(F.col(name) != 0 for name in names)
+    # A shuffle of its own keeps the comparison out of the tasks that build the two facts. Its
+    # partition count is given, or Spark would merge partitions by their compressed size, which for
+    # these rows of small numbers is a fraction of the memory that their groups take.
     return (
         signed(validated, 1)
         .unionByName(signed(raw, -1))
+        .repartition(shuffle_partitions(raw), *UTILIZATION.key_names)
         .groupBy(*UTILIZATION.key_names)
         .agg(F.bool_or("survives").alias("survives"), *sums(names))
         .where(~F.col("survives") | changed)

@@ -9,6 +9,7 @@ from fleetmart.operators.rows import as_rows
 from fleetmart.records import Tables
 from fleetmart.schemas import LOGBOOK
 from fleetmart.sources.reject_files import FAILED_KEY
+from fleetmart.sources.scratch import materialize
 from fleetmart.star.dimensions import dimension_ids
 from fleetmart.star.measures import as_measures, daily_totals, monthly_reports, summarized
 from fleetmart.star.model import AIRCRAFT, DAYS, REPORTING, UTILIZATION, Field, StarTable
@@ -83,10 +84,11 @@ def utilization(tables: Tables) -> DataFrame:
     """
     tables = summarized(tables)
     known = dimension_ids(tables)
-    aircraft = known[AIRCRAFT.name].select(F.col("id").alias("aircraftid"))
+    # Unless they are stored, Spark takes the aircraft to be as many as their days, and shuffles
+    # and sorts the whole fact to join a list that it could broadcast.
+    aircraft = materialize(known[AIRCRAFT.name].select(F.col("id").alias("aircraftid")))
     calendar = known[DAYS.name].select(F.col("id").alias("timeid"))
-    # No aircraft has more rows than the calendar has days, so a plain join is safe. It leaves the
-    # rows partitioned by aircraft, as most reports need them.
+    # No aircraft has more rows than the calendar has days, so a plain join is safe.
     days = unrounded(UTILIZATION, tables).join(aircraft, "aircraftid")
     return fit_measures(lookup_join(days, calendar, ["timeid"], "inner"), UTILIZATION)
 

@@ -1,6 +1,6 @@
 """Dimensions, facts and constraints on cases that were worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -91,6 +91,14 @@ def test_the_flights_are_scanned_once(spark, awkward_dir, scans, job, increments
     assert scans(FLIGHTS) == increments
 
 
+def test_the_days_of_a_small_fleet_are_not_shuffled_to_find_their_aircraft(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    flights = [flight(day=DAY + timedelta(days=n)) for n in range(3000)]
+    fact = facts.utilization(tables(spark, flights=flights))
+    assert "hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert fact.count() == len(flights)
+
+
 def test_a_transform_warns_of_each_check_that_drops_rows(spark, caplog):
     strays = [event(aircraftregistration="ZZ-ZZZ", starts=hour) for hour in (1, 2, 25)]
     transform(tables(spark, flights=[flight()], maintenanceevents=strays), Staging(spark))
